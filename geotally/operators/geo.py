@@ -89,21 +89,29 @@ def box_cells(boxes: DataFrame) -> DataFrame:
     return spread.select("box", "cell_x", F.explode(F.sequence("lat_lo", "lat_hi")).alias("cell_y"))
 
 
-def cell_table(boxes: DataFrame) -> DataFrame:
-    """(cell_x, cell_y, boxes): the boxes touching each grid cell."""
-    return box_cells(boxes).groupBy("cell_x", "cell_y").agg(F.collect_list("box").alias("boxes"))
+def cell_table(boxes: DataFrame, single_partition: bool = False) -> DataFrame:
+    """(cell_x, cell_y, boxes): the boxes touching each grid cell.
+
+    With ``single_partition`` (for a table of checked, bounded size) the cells
+    are grouped in one task, which needs no shuffle.
+    """
+    cells = box_cells(boxes)
+    if single_partition:
+        cells = cells.coalesce(1)
+    return cells.groupBy("cell_x", "cell_y").agg(F.collect_list("box").alias("boxes"))
 
 
 def _join_cells(df: DataFrame, boxes: DataFrame, lon: str, lat: str) -> DataFrame:
     """Attach the candidate boxes of each row's cell (null when none)."""
     cx, cy = point_cell(F.col(lon), F.col(lat))
     keyed = df.withColumn("_cx", cx).withColumn("_cy", cy)
-    cells = cell_table(boxes).withColumnRenamed("cell_x", "_cx").withColumnRenamed("cell_y", "_cy")
     # The region table is a dimension: broadcast it when its size is within
     # the bound, so the fact side is never shuffled. A larger table falls back
     # to a shuffled equi-join on the cell, which adaptive execution can split
     # when a few cells hold most points.
-    if is_bounded(boxes, MAX_BROADCAST_BOXES):
+    small = is_bounded(boxes, MAX_BROADCAST_BOXES)
+    cells = cell_table(boxes, single_partition=small).withColumnRenamed("cell_x", "_cx").withColumnRenamed("cell_y", "_cy")
+    if small:
         cells = F.broadcast(cells)
     joined = keyed.join(cells, on=["_cx", "_cy"], how="left")
     return joined.drop("_cx", "_cy")
@@ -149,20 +157,22 @@ def assign_country(
     """Add ``country`` and ``ordinal`` of the nearest containing box.
 
     ``how='left'`` keeps unmatched rows with nulls; ``how='inner'`` drops them.
+    The winner is wrapped in an array of zero or one element and exploded,
+    so the lookup is evaluated once per row and an unmatched row is dropped
+    (or kept, with ``explode_outer``) without a filter that would repeat it.
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
     with_matches = with_box_matches(df, boxes, lon, lat, out="_matches")
     eligible = F.filter(F.col("_matches"), lambda m: m["dist"] < F.lit(_MAX_DOUBLE))
-    best = F.array_min(eligible)
-    out = with_matches.withColumn("_best", best).select(
+    winner = F.filter(F.array(F.array_min(eligible)), lambda m: m.isNotNull())
+    gen = F.explode(winner) if how == "inner" else F.explode_outer(winner)
+    out = with_matches.select(*df.columns, gen.alias("_best"))
+    return out.select(
         *df.columns,
         F.col("_best.country").alias("country"),
         F.col("_best.ordinal").alias("ordinal"),
     )
-    if how == "inner":
-        out = out.where(F.col("country").isNotNull())
-    return out
 
 
 def box_overlaps(boxes: DataFrame) -> DataFrame:

@@ -59,8 +59,12 @@ def located_records(dump: DataFrame, boxes: DataFrame, extra: list[str] | None =
     ``extra`` names further raw fields to carry (``user_tags`` is always kept).
     """
     names = ["photo_id", "user_tags", "lon", "lat"] + [n for n in (extra or []) if n not in ("photo_id", "user_tags", "lon", "lat")]
-    recs = geotagged(dump_fields(dump, names, value))
-    return assign_country(recs, boxes, how="inner")
+    recs = dump_fields(dump, names, value)
+    parsed = recs.withColumn("lon", java_double("lon")).withColumn("lat", java_double("lat"))
+    # Unparsed coordinates fall in no grid cell, so the inner lookup drops
+    # them; no separate filter is needed (it would be pushed below the
+    # projection and re-split every line).
+    return assign_country(parsed, boxes, how="inner")
 
 
 def tag_occurrences(dump: DataFrame, boxes: DataFrame, extra: list[str] | None = None, value: str = "value") -> DataFrame:

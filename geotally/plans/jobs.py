@@ -102,7 +102,8 @@ def top_k_from_counts_job(count_lines: DataFrame, output: str, k: int) -> JobRes
     line = F.concat(
         F.col("country"), F.lit("\t"), F.replace(F.col("tag"), F.lit("\t"), F.lit(":")), F.lit(":"), F.col("cnt").cast("string")
     )
-    write_lines(ranked.withColumn("_line", line), output, F.col("_line"), partitions=1, order_by=["country", "rank"])
+    # At most K rows per country: a small result.
+    write_lines(ranked.withColumn("_line", line), output, F.col("_line"), partitions=1, order_by=["country", "rank"], bounded=True)
     return JobResult(ranked, output, {})
 
 
@@ -121,7 +122,8 @@ def top_tags_pruned(dump_lines: DataFrame, boxes: DataFrame, k: int, shard: str
 def top_tags_job(dump: DataFrame, boxes: DataFrame, output: str, k: int) -> JobResult:
     """Packed top K per country from raw records, pruned per source file."""
     packed = top_tags_pruned(dump, boxes, effective_k(k))
-    write_lines(packed, output, F.concat(F.col("country"), F.lit("\t"), F.col("top_tags")), partitions=1, order_by=["country"])
+    # One row per country: a small result.
+    write_lines(packed, output, F.concat(F.col("country"), F.lit("\t"), F.col("top_tags")), partitions=1, order_by=["country"], bounded=True)
     return JobResult(packed, output, {})
 
 
@@ -158,5 +160,5 @@ def top_tags_two_stage_job(
         line = F.concat(
             F.col("country"), F.lit("\t"), F.replace(F.col("tag"), F.lit("\t"), F.lit(":")), F.lit(":"), F.col("cnt").cast("string")
         )
-        write_lines(ranked.withColumn("_line", line), output, F.col("_line"), partitions=1, order_by=["country", "rank"])
+        write_lines(ranked.withColumn("_line", line), output, F.col("_line"), partitions=1, order_by=["country", "rank"], bounded=True)
     return JobResult(ranked, output or done, {"stage_1_ran": ran_stage_1, "counts": done})

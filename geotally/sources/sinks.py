@@ -20,18 +20,25 @@ def write_lines(
     partitions: int = 1,
     order_by: Sequence[Column | str] | None = None,
     partition_by: Sequence[Column | str] | None = None,
+    bounded: bool = False,
 ) -> None:
     """Write one text line per row into ``partitions`` files.
 
     With one file, rows are sorted globally by ``order_by`` with a
-    distributed range sort and streamed into a single writer. With several
+    distributed range sort and streamed into a single writer; when the
+    caller knows the result is small (``bounded``, e.g. a few rows per
+    group) it is gathered and sorted in the writer task directly. With several
     files, rows are hash-partitioned by ``partition_by`` and each file is
     sorted by ``order_by`` on its own, like reducer outputs.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in (order_by or [])]
     if partitions < 1:
         raise ValueError("partitions must be at least 1")
-    if partitions == 1:
+    if partitions == 1 and bounded:
+        staged = df.repartition(1)
+        if order:
+            staged = staged.sortWithinPartitions(*order)
+    elif partitions == 1:
         staged = df.orderBy(*order) if order else df
         staged = staged.coalesce(1)
     else:

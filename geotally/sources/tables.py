@@ -60,10 +60,34 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Tables of raw lines whose per-row work (splitting, decoding) is heavy.
+_LINE_TABLES = {"photo_dump", "corpus_lines", "count_lines", "documents"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a landed table, with its declared schema when it has one."""
+    """Read a landed table, with its declared schema when it has one.
+
+    A line table whose files split into fewer scan tasks than the cluster
+    runs at once is spread over the cores (see :func:`spread_small_input`).
+    """
     reader = spark.read
     schema = _SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread_small_input(df) if name in _LINE_TABLES else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a few-split input over the default parallelism.
+
+    A small table stored as one row group is scanned by one task, and every
+    narrow step after it (splitting lines, decoding tags) would run there
+    too. When the scan has fewer partitions than the cluster's default
+    parallelism, one cheap shuffle of the raw rows lets all cores share that
+    work. A large input already has that many splits and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
