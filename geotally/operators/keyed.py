@@ -2,15 +2,18 @@
 
 A :class:`VersionedTable` lives in one folder of shared storage::
 
-    <root>/data/v=<n>-<token>/   the table at version n (Parquet)
+    <root>/data/v=<n>-<token>/   data written by the merge of version n (Parquet)
     <root>/log/v=<n>/            the commit record of version n (JSON)
 
-A merge writes the new data folder first and the commit record last, so a
-merge stopped at any point leaves the previous version as the current one.
-The record lists every batch merged so far, which makes re-applying a batch
-a no-op. Readers always read the newest committed version, so the table
-stays readable between merges. Each merge rewrites the table from the
-previous version and the new rows in one distributed job (copy-on-write).
+A merge writes its data folder first and the commit record last, so a merge
+stopped at any point leaves the previous version as the current one. The
+record names the data folders making up the version and every batch merged
+so far, which makes re-applying a batch a no-op. Readers always read the
+newest committed version, so the table stays readable between merges.
+
+A keyed merge rewrites the table from the previous version and the new rows
+in one distributed job (copy-on-write). An append-only table (``append``)
+writes only the new rows and lists the new folder next to the old ones.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import types as T
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
-        T.StructField("data", T.StringType()),
+        T.StructField("parts", T.ArrayType(T.StringType())),
         T.StructField("batches", T.ArrayType(T.StringType())),
     ]
 )
@@ -58,12 +61,16 @@ class VersionedTable:
         spark: SparkSession,
         root: str,
         schema: T.StructType,
-        combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+        combine: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
+        append: bool = False,
     ) -> None:
+        if combine is None and not append:
+            raise ValueError("a keyed table needs a combine function")
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.combine = combine
+        self.append = append
 
     def _log(self) -> list[dict]:
         path = f"{self.root}/log"
@@ -88,9 +95,9 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The current table (empty before the first merge)."""
         head = self.head()
-        if head is None:
+        if head is None or not head["parts"]:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(head["data"])
+        return self.spark.read.schema(self.schema).parquet(*head["parts"])
 
     def merge(self, rows: DataFrame, batch_col: str, batch_ids: Sequence[str]) -> bool:
         """Merge the rows of ``batch_ids`` not merged yet; True if a commit was made.
@@ -104,12 +111,18 @@ class VersionedTable:
         if not todo:
             return False
         new_rows = rows.where(F.col(batch_col).cast("string").isin(todo))
-        current = self.spark.read.schema(self.schema).parquet(head["data"]) if head else None
+        parts = list(head["parts"]) if head else []
         version = (head["version"] + 1) if head else 0
         data_path = f"{self.root}/data/v={version}-{uuid.uuid4().hex[:12]}"
-        nxt = self.combine(current, new_rows)
+        if self.append:
+            nxt = new_rows if self.combine is None else self.combine(None, new_rows)
+            parts = parts + [data_path]
+        else:
+            current = self.spark.read.schema(self.schema).parquet(*parts) if parts else None
+            nxt = self.combine(current, new_rows)
+            parts = [data_path]
         nxt.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(data_path)
-        record = {"version": version, "data": data_path, "batches": sorted(done | set(todo))}
+        record = {"version": version, "parts": parts, "batches": sorted(done | set(todo))}
         log_df = self.spark.createDataFrame([(json.dumps(record),)], "value string")
         log_df.coalesce(1).write.mode("errorifexists").text(os.path.join(self.root, "log", f"v={version}"))
         return True

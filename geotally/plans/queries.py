@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from geotally.functions.parse import java_double
 from geotally.functions.tags import decode_tag_field, normalise_tag_items, tag_array
 from geotally.operators import geo, ranking, sketches, words
+from geotally.operators.audit import REASONS as _REASONS
+from geotally.operators.audit import line_reasons
 from geotally.operators.keyed import latest_per_key
 from geotally.operators.tags import (
     dump_fields,
@@ -216,37 +218,6 @@ def ambiguous_assignments(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
-_REASONS = ["empty_line", "short_line", "bad_coordinates", "no_country", "no_tags", "bad_escape", "no_kept_tag", "kept"]
-
-
-def line_reasons(dump: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Every raw line with the first tag-counting check it fails, or 'kept'."""
-    f = fields_of("value")
-    staged = dump.select(
-        *[c for c in dump.columns if c != "value"],
-        (F.col("value") == "").alias("_empty"),
-        (F.size(f) >= MIN_FIELDS).alias("_record"),
-        java_double(F.get(f, FIELD_INDEX["lon"])).alias("lon"),
-        java_double(F.get(f, FIELD_INDEX["lat"])).alias("lat"),
-        F.get(f, FIELD_INDEX["user_tags"]).alias("_tags_raw"),
-    )
-    placed = geo.assign_country(staged, boxes, how="left")
-    decoded = decode_tag_field(F.col("_tags_raw"))
-    with_decoded = placed.withColumn("_decoded", decoded)
-    kept = normalise_tag_items(F.col("_decoded"))
-    reason = (
-        F.when(F.col("_empty"), F.lit("empty_line"))
-        .when(~F.col("_record"), F.lit("short_line"))
-        .when(F.col("lon").isNull() | F.col("lat").isNull(), F.lit("bad_coordinates"))
-        .when(F.col("country").isNull(), F.lit("no_country"))
-        .when(F.col("_tags_raw") == "", F.lit("no_tags"))
-        .when(F.col("_decoded").isNull(), F.lit("bad_escape"))
-        .when(F.size(kept) == 0, F.lit("no_kept_tag"))
-        .otherwise(F.lit("kept"))
-    )
-    return with_decoded.withColumn("reason", reason).drop("_empty", "_record", "_tags_raw", "_decoded")
-
-
 def _reason_rows(counted: DataFrame, keys: list[str]) -> DataFrame:
     stack = "stack(%d, %s) as (reason, lines)" % (
         len(_REASONS),

@@ -1,0 +1,77 @@
+"""Event-time window counts with watermarks, completed at end of input.
+
+A watermarked window aggregation in append mode writes each window once,
+when the watermark passes its end, into an exactly-once file sink. Windows
+close in time order, so after the stream has consumed a bounded input the
+windows it has not emitted yet are exactly those ending after the last
+emitted one; :func:`complete_windows` counts those from the consumed input
+in one batch query and adds them, giving the final result without waiting
+for data that will never come.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+
+def window_counts(df: DataFrame, time_col: str, width: str, keys: Sequence[str], out: str) -> DataFrame:
+    """(window_start, window_end, keys..., out) counts of rows per window."""
+    w = F.window(time_col, width)
+    agg = df.groupBy(w.alias("_w"), *keys).agg(F.count(F.lit(1)).alias(out))
+    return agg.select(
+        F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *keys, out
+    )
+
+
+def start_window_counts(
+    stream: DataFrame,
+    time_col: str,
+    width: str,
+    delay: str,
+    keys: Sequence[str],
+    out: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the watermarked window count writing finished windows to ``sink``."""
+    counted = window_counts(stream.withWatermark(time_col, delay), time_col, width, keys, out)
+    writer = (
+        counted.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start(sink)
+
+
+def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """Rows committed to a file sink (an unwritten sink reads as empty)."""
+    try:
+        return spark.read.schema(schema).parquet(sink)
+    except Exception as exc:  # sink folder not created yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def complete_windows(
+    spark: SparkSession,
+    emitted: DataFrame,
+    consumed: DataFrame,
+    time_col: str,
+    width: str,
+    keys: Sequence[str],
+    out: str,
+) -> DataFrame:
+    """Emitted windows plus the still-open ones counted from the consumed rows."""
+    last_end = emitted.agg(F.max("window_end").alias("m")).collect()[0]["m"]
+    rest = window_counts(consumed, time_col, width, keys, out)
+    if last_end is not None:
+        rest = rest.where(F.col("window_end") > F.lit(last_end))
+    return emitted.unionByName(rest)
