@@ -70,21 +70,25 @@ def line_stats(lines: DataFrame, col: str = "value") -> DataFrame:
     )
 
 
-def corpus_totals(lines: DataFrame, col: str = "value") -> DataFrame:
-    """One row: lines, empty_lines, tokens and distinct_words in one scan.
+def counts_with_line_marks(lines: DataFrame, col: str = "value") -> DataFrame:
+    """(word, n, starts): per-word counts plus what the line totals need.
 
-    Each line becomes its words, or one null word when blank; the first row
-    of every line marks the line. Grouping by word then gives per-word counts
-    (and the blank-line count under the null word), which a second, tiny
-    aggregate folds into the four totals.
+    Each line becomes its words, or one null word when blank; ``starts``
+    counts the lines a word begins. So the null word's ``n`` is the number
+    of blank lines, and ``starts`` summed over all rows is the number of
+    lines. One scan and one aggregate give counts and totals together.
     """
     trimmed = lines.select(java_trim(col).alias("_line"))
     words = F.when(F.col("_line") != "", split_words("_line"))
     exploded = trimmed.select(F.posexplode_outer(words).alias("_pos", "word"))
-    per_word = exploded.groupBy("word").agg(
+    return exploded.groupBy("word").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("_pos").isNull() | (F.col("_pos") == 0)).alias("starts"),
     )
+
+
+def fold_line_marks(per_word: DataFrame) -> DataFrame:
+    """One row of lines, empty_lines, tokens and distinct_words from marks."""
     is_word = F.col("word").isNotNull()
     return per_word.agg(
         F.coalesce(F.sum("starts"), F.lit(0)).cast("bigint").alias("lines"),
@@ -94,6 +98,11 @@ def corpus_totals(lines: DataFrame, col: str = "value") -> DataFrame:
     )
 
 
+def corpus_totals(lines: DataFrame, col: str = "value") -> DataFrame:
+    """One row: lines, empty_lines, tokens and distinct_words in one scan."""
+    return fold_line_marks(counts_with_line_marks(lines, col))
+
+
 def genre_of(path_col: str = "source_file") -> F.Column:
     """The second path component ('news' in 'corpus/news/0000001.txt').
 

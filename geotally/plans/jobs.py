@@ -21,13 +21,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.functions.text import java_trim
 from geotally.operators.ranking import effective_k, pack_ranking, pruned_top_k, top_k
 from geotally.operators.tags import tag_counts, tag_occurrences
-from geotally.operators.words import word_count
+from geotally.operators.words import counts_with_line_marks, fold_line_marks, word_count
 from geotally.sources import storage
 from geotally.sources.counts import load_counts
 from geotally.sources.lines import read_lines, read_value_lines
@@ -59,26 +59,27 @@ def read_boxes(spark: SparkSession, path: str) -> DataFrame:
 def word_count_job(lines: DataFrame, output: str) -> JobResult:
     """Count words, write 'word TAB cnt' into 3 word-sorted files.
 
-    The line and blank-line totals are gathered by an observation in the same
-    pass as the counting; no second scan is made.
+    The counts carry one extra row for blank lines (see
+    :func:`~geotally.operators.words.counts_with_line_marks`); it is kept
+    for the line and blank-line counters and left out of the files. The
+    aggregate is persisted while both are taken from it, so the input is
+    scanned once.
     """
-    obs = Observation("word_count_lines")
-    observed = lines.observe(
-        obs,
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(java_trim("value") == "").alias("empty_lines"),
-    )
-    counts = word_count(observed)
-    write_lines(
-        counts,
-        output,
-        F.concat_ws("\t", F.col("word"), F.col("cnt").cast("string")),
-        partitions=WORD_COUNT_FILES,
-        order_by=["word"],
-        partition_by=["word"],
-    )
-    got = obs.get
-    counters = {"lines": int(got.get("lines", 0) or 0), "empty_lines": int(got.get("empty_lines", 0) or 0)}
+    marked = counts_with_line_marks(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = marked.where(F.col("word").isNotNull()).select("word", F.col("n").alias("cnt"))
+        write_lines(
+            counts,
+            output,
+            F.concat_ws("\t", F.col("word"), F.col("cnt").cast("string")),
+            partitions=WORD_COUNT_FILES,
+            order_by=["word"],
+            partition_by=["word"],
+        )
+        totals = fold_line_marks(marked).collect()[0]
+    finally:
+        marked.unpersist()
+    counters = {"lines": int(totals["lines"]), "empty_lines": int(totals["empty_lines"])}
     return JobResult(word_count(lines), output, counters)
 
 
