@@ -299,6 +299,20 @@ def top_tags_by_country_job(spark: SparkSession, d: str) -> DataFrame:
     return jobs.top_tags_job(_dump(spark, d).select("source_file", "value"), _boxes(spark, d), out, K).result
 
 
+def top_tags_by_country_engine_splits(spark: SparkSession, d: str) -> DataFrame:
+    """One-pass packed top 10 pruned at this engine's own input splits.
+
+    Like the one-pass job, but each scan task (input split) is a shard and
+    keeps only 30 tags per country before the final sum, the way a per-split
+    combiner prunes. The result depends on how the files split into tasks.
+    """
+    dump = read_table(spark, d, "photo_dump", spread=False).select(F.spark_partition_id().alias("split"), "value")
+    occ = tag_occurrences(dump, _boxes(spark, d))
+    per_split = occ.groupBy("split", "country", "tag").agg(F.count(F.lit(1)).alias("cnt"))
+    ranked = ranking.pruned_top_k(per_split, "country", "tag", "split", k=K, factor=3, order="utf16")
+    return ranking.pack_ranking(ranked, "country")
+
+
 def top_tags_two_stage_job(spark: SparkSession, d: str) -> DataFrame:
     """Exact counts stored as text, then ranked (K = 10) from the stored text."""
     root = storage.work_dir(spark, "top_tags_two_stage_job")

@@ -64,18 +64,19 @@ def table_path(data_dir: str, name: str) -> str:
 _LINE_TABLES = {"photo_dump", "corpus_lines", "count_lines", "documents"}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read a landed table, with its declared schema when it has one.
 
     A line table whose files split into fewer scan tasks than the cluster
-    runs at once is spread over the cores (see :func:`spread_small_input`).
+    runs at once is spread over the cores (see :func:`spread_small_input`),
+    unless ``spread`` is false because the scan splits themselves matter.
     """
     reader = spark.read
     schema = _SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(data_dir, name))
-    return spread_small_input(df) if name in _LINE_TABLES else df
+    return spread_small_input(df) if spread and name in _LINE_TABLES else df
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
