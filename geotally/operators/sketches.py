@@ -59,3 +59,21 @@ def approx_top_items(
 def approx_distinct(df: DataFrame, group: Sequence[str], item: str, out: str, rsd: float = 0.01) -> DataFrame:
     """(group..., out): HyperLogLog++ estimate of distinct items per group."""
     return df.groupBy(*group).agg(F.approx_count_distinct(item, rsd).cast("double").alias(out))
+
+
+def distinct_with_total(df: DataFrame, group: str, item: str, out: str, lg_k: int = 14) -> DataFrame:
+    """(scope, group, out): distinct estimates per group and over all rows.
+
+    Rows ``scope='<group>'`` hold one estimate per group value (null
+    included); one row ``scope='corpus'`` with a null group holds the
+    estimate over everything, from the union of the group sketches. The
+    group sketches are aggregated once and reused by both parts.
+    """
+    sketched = df.where(F.col(item).isNotNull()).groupBy(group).agg(F.hll_sketch_agg(item, lg_k).alias("_s"))
+    per = sketched.select(
+        F.lit(group).alias("scope"), F.col(group), F.hll_sketch_estimate("_s").cast("double").alias(out)
+    )
+    total = sketched.agg(F.hll_union_agg("_s").alias("_u")).select(
+        F.lit("corpus").alias("scope"), F.lit(None).cast("string").alias(group), F.hll_sketch_estimate("_u").cast("double").alias(out)
+    )
+    return per.unionByName(total)

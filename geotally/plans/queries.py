@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.functions.parse import java_double
-from geotally.functions.tags import decode_tag_field, normalise_tag_items, tag_array
+from geotally.functions.tags import tag_array
 from geotally.operators import geo, ranking, sketches, words
 from geotally.operators.audit import REASONS as _REASONS
 from geotally.operators.audit import line_reasons
@@ -33,7 +33,7 @@ from geotally.plans import jobs
 from geotally.sources import storage
 from geotally.sources.counts import split_count_lines
 from geotally.sources.lines import select_prefixes
-from geotally.sources.photos import FIELD_INDEX, MIN_FIELDS, PHOTO_FIELDS, fields_of, split_photo_lines
+from geotally.sources.photos import MIN_FIELDS, PHOTO_FIELDS, fields_of, split_photo_lines
 from geotally.sources.tables import read_table
 
 K = 10
@@ -127,14 +127,14 @@ def approx_top_words(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, d: str) -> DataFrame:
-    """HyperLogLog estimates of distinct words per genre and over the corpus."""
+    """HyperLogLog estimates of distinct words per genre and over the corpus.
+
+    One HLL sketch is built per genre in a single scan; the corpus estimate
+    is the union of the genre sketches, so the tokens are not read twice.
+    """
     lines = _corpus(spark, d).select(words.genre_of("source_file").alias("genre"), "value")
     toks = words.explode_words(lines, "value", "word")
-    per = toks.groupBy("genre").agg(F.approx_count_distinct("word", 0.01).cast("double").alias("distinct_words"))
-    total = toks.agg(F.approx_count_distinct("word", 0.01).cast("double").alias("distinct_words"))
-    return per.select(F.lit("genre").alias("scope"), "genre", "distinct_words").unionByName(
-        total.select(F.lit("corpus").alias("scope"), F.lit(None).cast("string").alias("genre"), "distinct_words")
-    )
+    return sketches.distinct_with_total(toks, "genre", "word", "distinct_words")
 
 
 def document_word_count(spark: SparkSession, d: str) -> DataFrame:
@@ -267,7 +267,7 @@ def upsert_photo_table(spark: SparkSession, d: str) -> DataFrame:
     from geotally.plans.tables import merge_photo_days
 
     root = storage.work_dir(spark, "upsert_photo_table")
-    table = merge_photo_days(spark, _dump(spark, d), root)
+    table = merge_photo_days(spark, _dump(spark, d), root, days_per_commit=1)
     return table.read().select("photo_id", "arrived_at", "source_file", "line_no", "value")
 
 
@@ -402,9 +402,17 @@ def top_countries_per_tag(spark: SparkSession, d: str) -> DataFrame:
 
 
 def tag_counts_by_country_dedup(spark: SparkSession, d: str) -> DataFrame:
-    """Per-country tag counts over the latest version of each photo."""
-    latest = latest_photos(_dump(spark, d)).select("value")
-    return tag_counts(tag_occurrences(latest, _boxes(spark, d)))
+    """Per-country tag counts over the latest version of each photo.
+
+    Only the fields the counts use (tags and coordinates) travel through the
+    shuffle that picks each photo's latest delivery, not the whole raw line
+    with its long free-text fields.
+    """
+    recs = dump_fields(_dump(spark, d), ["photo_id", "user_tags", "lon", "lat"]).where(F.col("photo_id") != "")
+    latest = latest_per_key(recs, ["photo_id"], ["arrived_at", "source_file", "line_no"], ["user_tags", "lon", "lat"])
+    parsed = latest.select("user_tags", java_double("lon").alias("lon"), java_double("lat").alias("lat"))
+    placed = geo.assign_country(parsed, _boxes(spark, d), how="inner")
+    return tag_counts(explode_tags(placed.select("country", "user_tags"), "user_tags", "tag"))
 
 
 def approx_top_tags_by_country(spark: SparkSession, d: str) -> DataFrame:
@@ -424,7 +432,7 @@ def incremental_tag_counts(spark: SparkSession, d: str) -> DataFrame:
     from geotally.plans.tables import merge_tag_count_days
 
     root = storage.work_dir(spark, "incremental_tag_counts")
-    table = merge_tag_count_days(spark, _dump(spark, d), _boxes(spark, d), root)
+    table = merge_tag_count_days(spark, _dump(spark, d), _boxes(spark, d), root, days_per_commit=1)
     return table.read().select("country", "tag", "cnt", "last_day")
 
 
