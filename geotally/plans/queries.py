@@ -333,11 +333,15 @@ def pruned_top_k_by_shard(spark: SparkSession, d: str) -> DataFrame:
 
 
 def pruned_top_k_error(spark: SparkSession, d: str) -> DataFrame:
-    """Per country: how far the one-pass pruned top 10 is from the exact one."""
-    counts = country_tag_counts(spark, d)
-    exact = ranking.top_k(counts, "country", "tag", k=K).select("country", "tag")
+    """Per country: how far the one-pass pruned top 10 is from the exact one.
+
+    Exact counts are summed from the same per-file counts the pruning uses,
+    so the dump is scanned once for both rankings.
+    """
     occ = tag_occurrences(_dump(spark, d).select("source_file", "value"), _boxes(spark, d))
     per_shard = occ.groupBy("source_file", "country", "tag").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = per_shard.groupBy("country", "tag").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    exact = ranking.top_k(counts, "country", "tag", k=K).select("country", "tag")
     pruned = ranking.pruned_top_k(per_shard, "country", "tag", "source_file", k=K, factor=3, order="utf16").select(
         "country", "tag", F.col("cnt").alias("pruned_cnt")
     )
@@ -373,19 +377,32 @@ def top_tags_global(spark: SparkSession, d: str) -> DataFrame:
 
 
 def country_summary(spark: SparkSession, d: str) -> DataFrame:
-    """Per region: placed records, tagged ones, tag occurrences and distinct tags."""
+    """Per region: placed records, tagged ones, tag occurrences and distinct tags.
+
+    One pass: each placed record emits a record row (tag null) carrying its
+    counts, and one row per distinct kept tag; grouping by (country, tag)
+    and then by country gives all four figures without a join.
+    """
     located = located_records(_dump(spark, d).select("value"), _boxes(spark, d))
-    per_record = located.select("country", tag_array("user_tags").alias("tags"))
-    records = per_record.groupBy("country").agg(
-        F.count(F.lit(1)).alias("photos"),
-        F.count_if(F.coalesce(F.size("tags"), F.lit(0)) > 0).alias("tagged_photos"),
-        F.coalesce(F.sum(F.size("tags")), F.lit(0)).cast("bigint").alias("occurrences"),
+    tags = F.col("_tags")
+    n = F.coalesce(F.size(tags), F.lit(0))
+    record_row = F.array(F.struct(F.lit(None).cast("string").alias("tag"), F.lit(1).alias("photo"), (n > 0).cast("int").alias("tagged"), n.alias("occ")))
+    tag_rows = F.transform(
+        F.coalesce(F.array_distinct(tags), F.array().cast("array<string>")),
+        lambda t: F.struct(t.alias("tag"), F.lit(0).alias("photo"), F.lit(0).alias("tagged"), F.lit(0).alias("occ")),
+    )
+    rows = located.select("country", tag_array("user_tags").alias("_tags")).select(
+        "country", F.explode(F.concat(record_row, tag_rows)).alias("_r")
+    )
+    per_tag = rows.groupBy("country", F.col("_r.tag").alias("tag")).agg(
+        F.sum("_r.photo").alias("photo"), F.sum("_r.tagged").alias("tagged"), F.sum("_r.occ").alias("occ")
     )
-    distinct = per_record.select("country", F.explode("tags").alias("tag")).groupBy("country").agg(
-        F.count_distinct("tag").alias("distinct_tags")
+    return per_tag.groupBy("country").agg(
+        F.sum("photo").cast("bigint").alias("photos"),
+        F.sum("tagged").cast("bigint").alias("tagged_photos"),
+        F.sum("occ").cast("bigint").alias("occurrences"),
+        F.count_if(F.col("tag").isNotNull()).alias("distinct_tags"),
     )
-    out = records.join(distinct, "country", "left")
-    return out.select("country", "photos", "tagged_photos", "occurrences", F.coalesce("distinct_tags", F.lit(0)).cast("bigint").alias("distinct_tags"))
 
 
 def top_tags_by_user(spark: SparkSession, d: str) -> DataFrame:
