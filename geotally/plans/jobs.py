@@ -25,8 +25,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.operators.ranking import effective_k, pack_ranking, pruned_top_k, top_k
-from geotally.operators.tags import tag_counts, tag_occurrences
+from geotally.operators.ranking import effective_k, top_k
+from geotally.plans.pipelines import tag_counts_by_country, top_tags_by_country
 from geotally.operators.words import counts_with_line_marks, fold_line_marks, word_count
 from geotally.sources import storage
 from geotally.sources.counts import load_counts
@@ -85,7 +85,7 @@ def word_count_job(lines: DataFrame, output: str) -> JobResult:
 
 def tag_count_job(dump_lines: DataFrame, boxes: DataFrame, output: str) -> JobResult:
     """Per-country tag counts written as 'COUNTRY:tag TAB cnt', one sorted file."""
-    counts = tag_counts(tag_occurrences(dump_lines, boxes))
+    counts = tag_counts_by_country(dump_lines, boxes)
     line = F.concat(F.col("country"), F.lit(":"), F.col("tag"), F.lit("\t"), F.col("cnt").cast("string"))
     write_lines(counts.withColumn("_line", line), output, F.col("_line"), partitions=1, order_by=["_line"])
     return JobResult(counts, output, {})
@@ -114,10 +114,7 @@ def top_tags_pruned(dump_lines: DataFrame, boxes: DataFrame, k: int, shard: str
     Empty tags never occur after extraction; the per-shard lists and the
     final ranking order ties by UTF-16 code units, as the one-pass job does.
     """
-    occ = tag_occurrences(dump_lines, boxes)
-    per_shard = occ.groupBy(shard, "country", "tag").agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = pruned_top_k(per_shard, "country", "tag", shard, k=k, factor=3, order=order)
-    return pack_ranking(ranked, "country")
+    return top_tags_by_country(dump_lines, boxes, k=k, shard=shard, order=order)
 
 
 def top_tags_job(dump: DataFrame, boxes: DataFrame, output: str, k: int) -> JobResult:

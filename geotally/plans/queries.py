@@ -29,7 +29,7 @@ from geotally.operators.tags import (
     tag_counts_with_records,
     tag_occurrences,
 )
-from geotally.plans import jobs
+from geotally.plans import jobs, pipelines
 from geotally.sources import storage
 from geotally.sources.counts import split_count_lines
 from geotally.sources.lines import select_prefixes
@@ -279,13 +279,12 @@ def tag_count_by_country_job(spark: SparkSession, d: str) -> DataFrame:
 
 def country_tag_counts(spark: SparkSession, d: str) -> DataFrame:
     """(country, tag, cnt) without writing any output."""
-    return tag_counts(tag_occurrences(_dump(spark, d).select("value"), _boxes(spark, d)))
+    return pipelines.tag_counts_by_country(_dump(spark, d).select("value"), _boxes(spark, d))
 
 
 def top_tags_exact_packed(spark: SparkSession, d: str) -> DataFrame:
     """Exact top 10 tags per country packed as 'tag:n, tag:n'."""
-    ranked = ranking.top_k(country_tag_counts(spark, d), "country", "tag", k=K)
-    return ranking.pack_ranking(ranked, "country")
+    return pipelines.top_tags_by_country(_dump(spark, d).select("value"), _boxes(spark, d), k=K)
 
 
 def exact_top_tags_by_country(spark: SparkSession, d: str) -> DataFrame:

@@ -11,7 +11,7 @@ from geotally.sources.tables import (
 from geotally.sources.lines import read_lines, read_value_lines
 from geotally.sources.photos import PHOTO_FIELDS, load_photos, split_photo_lines
 from geotally.sources.counts import load_counts, split_count_lines
-from geotally.sources.sinks import write_lines
+from geotally.sources.sinks import write_lines, write_table
 
 __all__ = [
     "CORPUS_LINES_SCHEMA",
@@ -28,4 +28,5 @@ __all__ = [
     "load_counts",
     "split_count_lines",
     "write_lines",
+    "write_table",
 ]

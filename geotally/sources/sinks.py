@@ -47,3 +47,32 @@ def write_lines(
         if order:
             staged = staged.sortWithinPartitions(*order)
     staged.select(line.alias("value")).write.mode("errorifexists").text(path)
+
+
+def write_table(
+    df: DataFrame,
+    path: str,
+    key: Column | str,
+    value: Column | str,
+    partitions: int = 1,
+    order_by: Sequence[Column | str] | None = None,
+    bounded: bool = False,
+) -> None:
+    """Write 'key TAB value' lines, sorted by ``order_by`` (the key by default).
+
+    With several files, rows are hash-partitioned by the key and each file
+    is sorted on its own.
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    v = F.col(value) if isinstance(value, str) else value
+    staged = df.withColumn("_key", k.cast("string")).withColumn("_value", v.cast("string"))
+    order = list(order_by) if order_by else ["_key"]
+    write_lines(
+        staged,
+        path,
+        F.concat_ws("\t", F.col("_key"), F.col("_value")),
+        partitions=partitions,
+        order_by=order,
+        partition_by=["_key"],
+        bounded=bounded,
+    )

@@ -102,3 +102,25 @@ def test_cli_word_count_over_text_files(spark, scratch_dir):
     assert counters == {"lines": 6, "empty_lines": 2}
     got = read_lines(spark, os.path.join(scratch_dir, "out")).select(F.split("value", "\t").alias("p"))
     assert sorted((r.p[0], int(r.p[1])) for r in got.collect()) == [("x", 4), ("y", 2)]
+
+
+def test_write_table_layout(spark, scratch_dir):
+    from geotally.sources.sinks import write_table
+
+    df = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "k string, n bigint")
+    out = os.path.join(scratch_dir, "kv")
+    write_table(df, out, "k", "n")
+    assert open(_parts(out)[0], encoding="utf-8").read() == "a\t1\nb\t2\nc\t3\n"
+    with pytest.raises(AnalysisException):
+        write_table(df, out, "k", "n")
+
+
+def test_pipeline_exact_and_sharded(spark, sf001):
+    from geotally.plans import pipelines
+    from geotally.plans import queries as q
+
+    dump, boxes = q._dump(spark, sf001).select("source_file", "value"), q._boxes(spark, sf001)
+    exact = {r.country: r.top_tags for r in pipelines.top_tags_by_country(dump, boxes).collect()}
+    assert exact == {r.country: r.top_tags for r in q.top_tags_exact_packed(spark, sf001).collect()}
+    one_shard = dump.withColumn("s", F.lit(1))
+    assert {r.country: r.top_tags for r in pipelines.top_tags_by_country(one_shard, boxes, shard="s").collect()} == exact
