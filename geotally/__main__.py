@@ -9,6 +9,16 @@
 (or ``python -m geotally ...``). Inputs are text files or folders, or with
 ``--table`` landed Parquet line tables read through their ``value`` column.
 An existing output folder is refused. A non-numeric K is an error.
+
+Streaming jobs read a landing folder of whole Parquet files and keep their
+checkpoints and tables under ROOT; by default they consume what has landed
+and stop, and with ``--continuous`` they keep polling:
+
+    spark-submit -m geotally stream JOB [--boxes BOXES] [--k K] [--files-per-batch N] [--continuous] LANDING ROOT
+
+where JOB is one of ``ingest``, ``tag-counts``, ``word-count``,
+``line-stats``, ``rejects-by-day``, ``merge-counts``, ``upserts``,
+``hourly-photos`` and ``daily-upload-counts``.
 """
 
 from __future__ import annotations
@@ -63,9 +73,54 @@ def _parser() -> argparse.ArgumentParser:
     ts.add_argument("counts")
     ts.add_argument("output")
     ts.add_argument("k", type=_k)
+
+    st = sub.add_parser("stream", help="run a streaming job over a landing folder")
+    st.add_argument("name", choices=sorted(STREAM_JOBS))
+    st.add_argument("--boxes")
+    st.add_argument("--k", type=_k)
+    st.add_argument("--files-per-batch", type=int)
+    st.add_argument("--continuous", action="store_true")
+    st.add_argument("landing")
+    st.add_argument("root")
     return p
 
 
+# Streaming jobs by name, and whether each needs the region table.
+STREAM_JOBS = {
+    "ingest": False,
+    "tag-counts": True,
+    "word-count": False,
+    "line-stats": False,
+    "rejects-by-day": True,
+    "merge-counts": False,
+    "upserts": False,
+    "hourly-photos": True,
+    "daily-upload-counts": True,
+}
+
+
+def _start_stream(spark: SparkSession, args) -> list:
+    from geotally.streaming import jobs as sj
+
+    if STREAM_JOBS[args.name] and not args.boxes:
+        raise SystemExit(f"stream {args.name} needs --boxes")
+    boxes = jobs.read_boxes(spark, args.boxes) if args.boxes else None
+    opts = {"files_per_batch": args.files_per_batch, "available_now": not args.continuous}
+    starters = {
+        "ingest": lambda: sj.start_photo_ingest(spark, args.landing, args.root, **opts),
+        "tag-counts": lambda: sj.start_tag_counts(spark, args.landing, boxes, args.root, k=args.k, **opts),
+        "word-count": lambda: sj.start_word_count(spark, args.landing, args.root, **opts),
+        "line-stats": lambda: sj.start_line_stats(spark, args.landing, args.root, **opts),
+        "rejects-by-day": lambda: sj.start_rejects_by_day(spark, args.landing, boxes, args.root, **opts),
+        "merge-counts": lambda: sj.start_merge_count_shards(spark, args.landing, args.root, **opts),
+        "upserts": lambda: sj.start_photo_upserts(spark, args.landing, args.root, **opts),
+        "hourly-photos": lambda: sj.start_hourly_country_photos(spark, args.landing, boxes, args.root, **opts),
+        "daily-upload-counts": lambda: sj.start_daily_upload_counts(spark, args.landing, boxes, args.root, **opts),
+    }
+    started = starters[args.name]()
+    return started if isinstance(started, list) else [started]
+
+
 def _dump_lines(spark: SparkSession, path: str, table: bool):
     """Photo lines with the file they came from (the one-pass job's shard)."""
     if table:
@@ -77,6 +132,10 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
     """Run one job from command-line arguments; returns its counters."""
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"geotally-{args.job}").getOrCreate()
+    if args.job == "stream":
+        for query in _start_stream(spark, args):
+            query.awaitTermination()
+        return {}
     if args.job == "word-count":
         if len(args.paths) < 2:
             raise SystemExit("word-count needs at least one input and an output folder")
