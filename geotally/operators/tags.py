@@ -22,8 +22,17 @@ def geotagged(records: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFra
 
     There is no range check: 999 and NaN are kept and simply match no box.
     """
-    out = records.withColumn(lon, java_double(lon)).withColumn(lat, java_double(lat))
-    return out.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+    others = [c for c in records.columns if c not in (lon, lat)]
+    parsed = records.select(*others, java_double(lon).alias(lon), java_double(lat).alias(lat))
+    # Keep rows through a zero-or-one-element explode rather than a filter: a
+    # filter on the parsed values would be pushed below the projection, where
+    # every reference re-splits the raw line and re-parses the number.
+    point = F.filter(
+        F.array(F.struct(F.col(lon).alias("x"), F.col(lat).alias("y"))),
+        lambda p: p["x"].isNotNull() & p["y"].isNotNull(),
+    )
+    kept = parsed.select(*others, F.explode(point).alias("_p"))
+    return kept.select(*others, F.col("_p.x").alias(lon), F.col("_p.y").alias(lat)).select(*records.columns)
 
 
 def explode_tags(records: DataFrame, field: str = "user_tags", out: str = "tag", pos: str | None = None) -> DataFrame:
