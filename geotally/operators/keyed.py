@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geotally.sources import storage
+
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -72,20 +74,33 @@ class VersionedTable:
         self.combine = combine
         self.append = append
 
-    def _log(self) -> list[dict]:
-        path = f"{self.root}/log"
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).json(path).collect()
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+    def _versions(self) -> list[tuple[int, str]]:
+        """(version, folder) of every commit-record folder, newest first."""
+        found = []
+        for folder in storage.list_subfolders(self.spark, f"{self.root}/log"):
+            name = folder.rstrip("/").rsplit("/", 1)[-1]
+            if name.startswith("v=") and name[2:].isdigit():
+                found.append((int(name[2:]), folder))
+        return sorted(found, reverse=True)
+
+    def _next_version(self) -> int:
+        """One past every version folder, committed or left unfinished."""
+        versions = self._versions()
+        return versions[0][0] + 1 if versions else 0
 
     def head(self) -> dict | None:
-        """The newest commit record, or None before the first merge."""
-        log = self._log()
-        return log[-1] if log else None
+        """The newest committed record, or None before the first merge.
+
+        Only folder names are listed; the record of the newest version whose
+        write completed is the only one read, so the cost does not grow with
+        the number of past merges.
+        """
+        for _, folder in self._versions():
+            if storage.is_complete(self.spark, folder):
+                rows = self.spark.read.schema(_LOG_SCHEMA).json(folder).collect()
+                if rows:
+                    return rows[0].asDict()
+        return None
 
     def merged_batches(self) -> set[str]:
         """Batch ids already merged into the current version."""
@@ -112,7 +127,7 @@ class VersionedTable:
             return False
         new_rows = rows.where(F.col(batch_col).cast("string").isin(todo))
         parts = list(head["parts"]) if head else []
-        version = (head["version"] + 1) if head else 0
+        version = self._next_version()
         data_path = f"{self.root}/data/v={version}-{uuid.uuid4().hex[:12]}"
         if self.append:
             nxt = new_rows if self.combine is None else self.combine(None, new_rows)
@@ -126,3 +141,21 @@ class VersionedTable:
         log_df = self.spark.createDataFrame([(json.dumps(record),)], "value string")
         log_df.coalesce(1).write.mode("errorifexists").text(os.path.join(self.root, "log", f"v={version}"))
         return True
+
+    def compact(self) -> bool:
+        """Rewrite a table held in several data folders into one new version.
+
+        Append-only tables gain a folder per merge; compacting keeps reads
+        from listing ever more folders. The merged batches are kept, so
+        replays are still recognised. True if a commit was made.
+        """
+        head = self.head()
+        if head is None or len(head["parts"]) <= 1:
+            return False
+        version = self._next_version()
+        data_path = f"{self.root}/data/v={version}-{uuid.uuid4().hex[:12]}"
+        self.read().write.mode("errorifexists").parquet(data_path)
+        record = {"version": version, "parts": [data_path], "batches": list(head["batches"])}
+        log_df = self.spark.createDataFrame([(json.dumps(record),)], "value string")
+        log_df.coalesce(1).write.mode("errorifexists").text(os.path.join(self.root, "log", f"v={version}"))
+        return True

@@ -81,3 +81,31 @@ def test_incremental_counts_by_day(spark, scratch_dir, sf001):
     assert got == {(r.country, r.tag): r.cnt for r in q.country_tag_counts(spark, sf001).collect()}
     days = {str(r.last_day) for r in t.read().collect()}
     assert days <= set(tables.batch_days(dump))
+
+
+def test_compact_append_table(spark, scratch_dir):
+    t = VersionedTable(spark, os.path.join(scratch_dir, "cp"), SCHEMA, append=True)
+    rows = _rows(spark)
+    for b in ["b1", "b2", "b3"]:
+        t.merge(rows, "batch", [b])
+    before = sorted(tuple(r) for r in t.read().collect())
+    assert len(t.head()["parts"]) == 3
+    assert t.compact()
+    assert len(t.head()["parts"]) == 1
+    assert sorted(tuple(r) for r in t.read().collect()) == before
+    assert not t.merge(rows, "batch", ["b2"])
+
+
+def test_unfinished_commit_record_is_ignored(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "uc")
+    t = _summing(spark, root)
+    t.merge(_rows(spark), "batch", ["b1"])
+    # A commit record folder whose write never completed (no _SUCCESS marker).
+    os.makedirs(os.path.join(root, "log", "v=1"))
+    with open(os.path.join(root, "log", "v=1", "part-00000.txt"), "w") as fh:
+        fh.write('{"version": 1, "parts": [], "batches": ["b1", "b2"]}\n')
+    assert t.head()["version"] == 0
+    assert sorted(tuple(r) for r in t.read().collect()) == [("x", 1), ("y", 2)]
+    assert t.merge(_rows(spark), "batch", ["b2"])
+    assert t.head()["version"] == 2
+    assert sorted(tuple(r) for r in t.read().collect()) == [("x", 6), ("y", 2)]
