@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geotally.functions.parse import java_double
@@ -514,3 +514,60 @@ def reference_sql(name: str) -> str:
     if "{stored_counts}" in text:
         text = text.replace("{stored_counts}", reference_sql("stored_counts"))
     return text
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def region_tag_share(spark: SparkSession, d: str) -> DataFrame:
+    """Per region: tag occurrences, those of its top 10 tags, and their share.
+
+    A high share means a few tags dominate the region's vocabulary.
+    """
+    counts = country_tag_counts(spark, d)
+    ranked = counts.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("country").orderBy(F.col("cnt").desc(), F.col("tag").asc()))
+    )
+    per = ranked.groupBy("country").agg(
+        F.sum("cnt").cast("bigint").alias("occurrences"),
+        F.sum(F.when(F.col("_rank") <= K, F.col("cnt")).otherwise(F.lit(0))).cast("bigint").alias("top_occurrences"),
+    )
+    return per.withColumn("top_share", F.col("top_occurrences") / F.col("occurrences"))
+
+
+def user_country_spread(spark: SparkSession, d: str) -> DataFrame:
+    """Per user: placed records, regions reached, and the main region's share.
+
+    Records are counted per (user, region) first, so a user owning a large
+    part of the feed is combined map-side before the per-user totals.
+    """
+    located = located_records(_dump(spark, d).select("value"), _boxes(spark, d), extra=["user_nsid"])
+    per_pair = located.groupBy("user_nsid", "country").agg(F.count(F.lit(1)).alias("n"))
+    per_user = per_pair.groupBy("user_nsid").agg(
+        F.sum("n").cast("bigint").alias("photos"),
+        F.count(F.lit(1)).alias("countries"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("country"))).alias("_top"),
+    )
+    # The main region has the most records; ties go to the lowest code.
+    return per_user.select(
+        "user_nsid",
+        "photos",
+        "countries",
+        F.col("_top.country").alias("main_country"),
+        (-F.col("_top.neg") / F.col("photos")).alias("main_share"),
+    )
+
+
+def tag_first_seen_by_country(spark: SparkSession, d: str) -> DataFrame:
+    """Per (region, tag): the earliest upload time and landing time seen.
+
+    Upload times come from the record's Unix-seconds upload field (records
+    without one still give a landing time). Shows tags spreading between
+    regions over time.
+    """
+    dump = _dump(spark, d).select("arrived_at", "value")
+    located = located_records(dump, _boxes(spark, d), extra=["date_uploaded"])
+    secs = F.when(F.col("date_uploaded").rlike("^[0-9]{1,12}$"), F.col("date_uploaded").cast("bigint"))
+    occ = explode_tags(located.select("arrived_at", "country", secs.alias("_up"), "user_tags"), "user_tags", "tag")
+    agg = occ.groupBy("country", "tag").agg(F.min("_up").alias("_up"), F.min("arrived_at").alias("first_landed"))
+    return agg.select("country", "tag", F.timestamp_seconds("_up").alias("first_uploaded"), "first_landed")

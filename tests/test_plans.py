@@ -13,7 +13,8 @@ BATCH = [
     "country_tag_counts", "top_tags_exact_packed", "pruned_top_k_by_shard", "tag_counts_global", "country_summary",
     "top_tags_by_user", "tag_counts_by_country_dedup", "approx_top_tags_by_country", "approx_distinct_tags_per_country",
     "merge_count_shards", "top_k_from_merged_counts", "stored_counts_unknown_countries", "ambiguous_assignments",
-    "country_box_overlaps", "unassigned_geotag_cells", "top_countries_per_tag",
+    "country_box_overlaps", "unassigned_geotag_cells", "top_countries_per_tag", "region_tag_share",
+    "user_country_spread", "tag_first_seen_by_country", "pruned_top_k_error", "top_tags_by_country_engine_splits",
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF", "AggregateInPandas")
