@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from geotally.functions.parse import java_double
 from geotally.functions.tags import tag_array
+from geotally.functions.text import java_trim, split_words
 from geotally.operators import geo, ranking, sketches, words
 from geotally.operators.audit import REASONS as _REASONS
 from geotally.operators.audit import line_reasons
@@ -571,3 +572,47 @@ def tag_first_seen_by_country(spark: SparkSession, d: str) -> DataFrame:
     occ = explode_tags(located.select("arrived_at", "country", secs.alias("_up"), "user_tags"), "user_tags", "tag")
     agg = occ.groupBy("country", "tag").agg(F.min("_up").alias("_up"), F.min("arrived_at").alias("first_landed"))
     return agg.select("country", "tag", F.timestamp_seconds("_up").alias("first_uploaded"), "first_landed")
+
+
+def corpus_line_length_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Per corpus folder: lines, and line length and words per line (median, 90th percentile, max).
+
+    Lengths are counted in characters of the trimmed line; words as the word
+    count splits them. Percentiles are approximate (a mergeable quantile
+    summary, relative rank error about 1/10,000), maxima exact; sizes the
+    word-count job's per-line work.
+    """
+    lines = _corpus(spark, d).select(words.genre_of("source_file").alias("genre"), java_trim("value").alias("_t"))
+    n_words = F.when(F.col("_t") == "", F.lit(0)).otherwise(F.size(split_words(F.col("_t"))))
+    sized = lines.select("genre", F.length("_t").alias("_chars"), n_words.alias("_words"))
+    return sized.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.percentile_approx("_chars", 0.5, 10000).alias("chars_p50"),
+        F.percentile_approx("_chars", 0.9, 10000).alias("chars_p90"),
+        F.max("_chars").alias("chars_max"),
+        F.percentile_approx("_words", 0.5, 10000).alias("words_p50"),
+        F.percentile_approx("_words", 0.9, 10000).alias("words_p90"),
+        F.max("_words").alias("words_max"),
+    )
+
+
+def late_arrival_profile_by_country(spark: SparkSession, d: str) -> DataFrame:
+    """Per region: placed records by landing delay after upload.
+
+    Delay is landing time minus the Unix-seconds upload field; records
+    without one are left out. Buckets: on time (at most two days), two to
+    twenty days, and later; with the largest delay seen. Helps tune the
+    two-day lateness rule of the daily upload counts.
+    """
+    located = located_records(_dump(spark, d).select("arrived_at", "value"), _boxes(spark, d), extra=["date_uploaded"])
+    up = F.when(F.col("date_uploaded").rlike("^[0-9]{1,12}$"), F.col("date_uploaded").cast("bigint"))
+    delay = (F.unix_micros("arrived_at") - up * F.lit(1_000_000)) / F.lit(1_000_000)
+    timed = located.select("country", delay.alias("_d")).where(F.col("_d").isNotNull())
+    day = 86_400
+    return timed.groupBy("country").agg(
+        F.count(F.lit(1)).alias("photos"),
+        F.count_if(F.col("_d") <= 2 * day).alias("on_time"),
+        F.count_if((F.col("_d") > 2 * day) & (F.col("_d") <= 20 * day)).alias("late_2_to_20_days"),
+        F.count_if(F.col("_d") > 20 * day).alias("later"),
+        F.max("_d").cast("double").alias("max_delay_seconds"),
+    )

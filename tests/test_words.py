@@ -117,3 +117,26 @@ def test_document_lines(spark, data_root):
     tokens = sum(len(brute.words(v)) for v in lines)
     got = q.document_word_count(spark, path)
     assert got.agg({"cnt": "sum"}).collect()[0][0] == tokens
+
+
+def test_line_length_stats(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    rows = pq.read_table(os.path.join(path, "corpus_lines.parquet")).to_pylist()
+    per = {}
+    for r in rows:
+        parts = r["source_file"].split("/")
+        genre = parts[1] if len(parts) >= 3 else None
+        t = brute.jtrim(r["value"])
+        per.setdefault(genre, []).append((len(t), len(brute.words(r["value"]))))
+    got = {r.genre: r for r in q.corpus_line_length_stats(spark, path).collect()}
+    assert got.keys() == per.keys()
+    for g, vals in per.items():
+        r = got[g]
+        chars = sorted(v[0] for v in vals)
+        nwords = sorted(v[1] for v in vals)
+        assert r.lines == len(vals) and r.chars_max == chars[-1] and r.words_max == nwords[-1]
+        for got_v, data, p in ((r.chars_p50, chars, 0.5), (r.chars_p90, chars, 0.9), (r.words_p50, nwords, 0.5), (r.words_p90, nwords, 0.9)):
+            # The approximate value's rank lies within the summary's error of the target rank.
+            lo = sum(1 for x in data if x < got_v) / len(data)
+            hi = sum(1 for x in data if x <= got_v) / len(data)
+            assert lo - 0.01 <= p <= hi + 0.01
