@@ -46,3 +46,9 @@ def test_region_lookup_is_a_broadcast_join(spark, sf001):
 
 def test_ranking_limits_groups_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in _plan(q.exact_top_tags_by_country(spark, sf001))
+
+
+@pytest.mark.parametrize("name", ["top_words", "top_tags_global"])
+def test_global_rankings_take_top_rows_per_partition(spark, sf001, name):
+    plan = _plan(getattr(q, name)(spark, sf001))
+    assert "TakeOrderedAndProject" in plan
