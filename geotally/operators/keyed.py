@@ -159,3 +159,33 @@ class VersionedTable:
         log_df = self.spark.createDataFrame([(json.dumps(record),)], "value string")
         log_df.coalesce(1).write.mode("errorifexists").text(os.path.join(self.root, "log", f"v={version}"))
         return True
+
+
+class SummingTable(VersionedTable):
+    """Running sums per key, kept as an append log of per-batch partial sums.
+
+    A merge writes only the new batches' sums per key, so its cost follows
+    the batch, not the table. A read adds the parts up per key. Once more
+    than ``max_parts`` parts have accumulated, they are folded into one, so
+    reads stay bounded too.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], max_parts: int = 16) -> None:
+        self.keys = list(keys)
+        self.values = [f.name for f in schema.fields if f.name not in self.keys]
+        self.max_parts = max(1, int(max_parts))
+        super().__init__(spark, root, schema, combine=lambda _current, new: self._fold(new), append=True)
+
+    def _fold(self, df: DataFrame) -> DataFrame:
+        summed = df.groupBy(*self.keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in self.values])
+        return summed.select(*self.keys, *self.values)
+
+    def read(self) -> DataFrame:
+        """The current sums, one row per key."""
+        return self._fold(super().read())
+
+    def merge(self, rows: DataFrame, batch_col: str, batch_ids: Sequence[str]) -> bool:
+        committed = super().merge(rows, batch_col, batch_ids)
+        if committed and len(self.head()["parts"]) > self.max_parts:
+            self.compact()
+        return committed

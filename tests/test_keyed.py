@@ -109,3 +109,16 @@ def test_unfinished_commit_record_is_ignored(spark, scratch_dir):
     assert t.merge(_rows(spark), "batch", ["b2"])
     assert t.head()["version"] == 2
     assert sorted(tuple(r) for r in t.read().collect()) == [("x", 6), ("y", 2)]
+
+
+def test_summing_table_appends_and_folds(spark, scratch_dir):
+    from geotally.operators.keyed import SummingTable
+
+    t = SummingTable(spark, os.path.join(scratch_dir, "sum"), SCHEMA, ["k"], max_parts=2)
+    rows = _rows(spark)
+    for b in ["b1", "b2", "b3"]:
+        assert t.merge(rows, "batch", [b])
+    assert not t.merge(rows, "batch", ["b1"])
+    # Three appended parts exceed the limit of two, so they were folded into one.
+    assert len(t.head()["parts"]) == 1
+    assert sorted(tuple(r) for r in t.read().collect()) == [("x", 6), ("y", 2), ("z", 1)]
