@@ -161,31 +161,61 @@ class VersionedTable:
         return True
 
 
-class SummingTable(VersionedTable):
-    """Running sums per key, kept as an append log of per-batch partial sums.
-
-    A merge writes only the new batches' sums per key, so its cost follows
-    the batch, not the table. A read adds the parts up per key. Once more
-    than ``max_parts`` parts have accumulated, they are folded into one, so
-    reads stay bounded too.
+class FoldingTable(VersionedTable):
+    """A keyed table kept as an append log of per-batch parts, folded on read.
+
+    ``fold`` must combine rows of the same key associatively (sums, maxima,
+    latest version): then folding each batch on its own, appending it, and
+    folding all parts on read gives the same table as rewriting it on every
+    merge. A merge therefore writes only the new batches' folded rows, so
+    its cost follows the batch, not the table. Once more than ``max_parts``
+    parts have accumulated they are folded into one, so reads stay bounded.
+    ``prepare`` turns a batch's raw rows into table rows before folding.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], max_parts: int = 16) -> None:
-        self.keys = list(keys)
-        self.values = [f.name for f in schema.fields if f.name not in self.keys]
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        fold: Callable[[DataFrame], DataFrame],
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
+        max_parts: int = 16,
+    ) -> None:
+        self.fold = fold
+        self.prepare = prepare
         self.max_parts = max(1, int(max_parts))
-        super().__init__(spark, root, schema, combine=lambda _current, new: self._fold(new), append=True)
+        super().__init__(spark, root, schema, combine=lambda _current, new: self._batch_rows(new), append=True)
 
-    def _fold(self, df: DataFrame) -> DataFrame:
-        summed = df.groupBy(*self.keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in self.values])
-        return summed.select(*self.keys, *self.values)
+    def _batch_rows(self, new_rows: DataFrame) -> DataFrame:
+        rows = self.prepare(new_rows) if self.prepare is not None else new_rows
+        return self.fold(rows)
 
     def read(self) -> DataFrame:
-        """The current sums, one row per key."""
-        return self._fold(super().read())
+        """The current table: all parts folded, one row per key."""
+        return self.fold(super().read())
 
     def merge(self, rows: DataFrame, batch_col: str, batch_ids: Sequence[str]) -> bool:
         committed = super().merge(rows, batch_col, batch_ids)
         if committed and len(self.head()["parts"]) > self.max_parts:
             self.compact()
         return committed
+
+
+def summing_fold(keys: Sequence[str], values: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A fold adding ``values`` up per ``keys`` as 64-bit integers."""
+
+    def fold(df: DataFrame) -> DataFrame:
+        summed = df.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+        return summed.select(*keys, *values)
+
+    return fold
+
+
+class SummingTable(FoldingTable):
+    """Running sums per key, kept as an append log of per-batch partial sums."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], max_parts: int = 16) -> None:
+        self.keys = list(keys)
+        self.values = [f.name for f in schema.fields if f.name not in self.keys]
+        super().__init__(spark, root, schema, summing_fold(self.keys, self.values), max_parts=max_parts)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geotally.operators.keyed import VersionedTable, latest_per_key
+from geotally.operators.keyed import FoldingTable, latest_per_key
 from geotally.operators.tags import tag_occurrences
 from geotally.sources.photos import MIN_FIELDS, fields_of
 
@@ -52,15 +52,20 @@ def batch_days(dump: DataFrame) -> list[str]:
     return [str(r.day) for r in days]
 
 
-def photo_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The versioned photo table stored under ``root``."""
+def latest_photo(df: DataFrame) -> DataFrame:
+    """One row per photo id: the greatest (arrived_at, source_file, line_no)."""
+    rows = df.select(*[f.name for f in PHOTO_TABLE_SCHEMA.fields])
+    latest = latest_per_key(rows, ["photo_id"], ["arrived_at", "source_file", "line_no"], ["value"])
+    return latest.select(*[f.name for f in PHOTO_TABLE_SCHEMA.fields])
 
-    def combine(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-        fresh = new_rows.select(*[f.name for f in PHOTO_TABLE_SCHEMA.fields])
-        both = fresh if current is None else current.unionByName(fresh)
-        return latest_per_key(both, ["photo_id"], ["arrived_at", "source_file", "line_no"], ["value"])
 
-    return VersionedTable(spark, root, PHOTO_TABLE_SCHEMA, combine)
+def photo_table(spark: SparkSession, root: str) -> FoldingTable:
+    """The versioned photo table stored under ``root``.
+
+    Picking the latest delivery is associative, so each merge appends the
+    batch's latest rows and reads keep the latest over all parts.
+    """
+    return FoldingTable(spark, root, PHOTO_TABLE_SCHEMA, latest_photo)
 
 
 def photo_batches(dump: DataFrame) -> DataFrame:
@@ -88,19 +93,23 @@ def merge_photo_days(spark: SparkSession, dump: DataFrame, root: str, days_per_c
     return table
 
 
-def tag_count_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The versioned per-country tag count table stored under ``root``."""
+def _fold_tag_counts(df: DataFrame) -> DataFrame:
+    return df.groupBy("country", "tag").agg(
+        F.sum("cnt").cast("bigint").alias("cnt"), F.max("last_day").alias("last_day")
+    )
+
+
+def _occurrences_to_counts(occ: DataFrame) -> DataFrame:
+    return occ.select("country", "tag", F.lit(1).cast("bigint").alias("cnt"), F.col("batch").cast("date").alias("last_day"))
+
 
-    def combine(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-        fresh = new_rows.groupBy("country", "tag").agg(
-            F.count(F.lit(1)).alias("cnt"), F.max(F.col("batch").cast("date")).alias("last_day")
-        )
-        both = fresh if current is None else current.unionByName(fresh)
-        return both.groupBy("country", "tag").agg(
-            F.sum("cnt").cast("bigint").alias("cnt"), F.max("last_day").alias("last_day")
-        )
+def tag_count_table(spark: SparkSession, root: str) -> FoldingTable:
+    """The versioned per-country tag count table stored under ``root``.
 
-    return VersionedTable(spark, root, TAG_COUNT_TABLE_SCHEMA, combine)
+    Each merge appends the batch's counts and latest day per (country, tag);
+    reads add counts and keep the latest day over all parts.
+    """
+    return FoldingTable(spark, root, TAG_COUNT_TABLE_SCHEMA, _fold_tag_counts, prepare=_occurrences_to_counts)
 
 
 def merge_tag_count_days(

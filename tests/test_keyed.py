@@ -122,3 +122,22 @@ def test_summing_table_appends_and_folds(spark, scratch_dir):
     # Three appended parts exceed the limit of two, so they were folded into one.
     assert len(t.head()["parts"]) == 1
     assert sorted(tuple(r) for r in t.read().collect()) == [("x", 6), ("y", 2), ("z", 1)]
+
+
+def test_latest_photo_table_folds_parts(spark, scratch_dir):
+    from datetime import datetime, timezone
+
+    from geotally.operators.keyed import FoldingTable
+
+    def ts(h):
+        return datetime(2015, 1, 1, h, tzinfo=timezone.utc)
+
+    rows = spark.createDataFrame(
+        [("d1", "p", ts(1), "f1", 1, "old"), ("d2", "p", ts(3), "f2", 1, "new"), ("d3", "p", ts(2), "f3", 9, "late replay"), ("d3", "q", ts(2), "f3", 1, "q")],
+        "batch string, photo_id string, arrived_at timestamp, source_file string, line_no bigint, value string",
+    )
+    t = FoldingTable(spark, os.path.join(scratch_dir, "ph"), tables.PHOTO_TABLE_SCHEMA, tables.latest_photo, max_parts=1)
+    for b in ["d1", "d2", "d3"]:
+        t.merge(rows, "batch", [b])
+        assert len(t.head()["parts"]) == 1
+    assert {r.photo_id: r.value for r in t.read().collect()} == {"p": "new", "q": "q"}
