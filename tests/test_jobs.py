@@ -124,3 +124,45 @@ def test_pipeline_exact_and_sharded(spark, sf001):
     assert exact == {r.country: r.top_tags for r in q.top_tags_exact_packed(spark, sf001).collect()}
     one_shard = dump.withColumn("s", F.lit(1))
     assert {r.country: r.top_tags for r in pipelines.top_tags_by_country(one_shard, boxes, shard="s").collect()} == exact
+
+
+def _photo_text_line(pid, tags, lon, lat):
+    f = [""] * 23
+    f[0], f[8], f[10], f[11] = pid, tags, lon, lat
+    return "\t".join(f)
+
+
+def test_cli_photo_jobs_over_text_files(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "dump")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.tsv"), "w", encoding="utf-8") as fh:
+        fh.write(_photo_text_line("1", "Paris,paris,caf%C3%A9", "1", "1") + "\n")
+        fh.write(_photo_text_line("2", "paris", "15", "15") + "\n")
+        fh.write("short\tline\n\n")
+    with open(os.path.join(src, "b.tsv"), "w", encoding="utf-8") as fh:
+        fh.write(_photo_text_line("3", "x%2Cparis", "1.5d", " 2 ") + "\n")
+    boxes = os.path.join(scratch_dir, "boxes")
+    spark.createDataFrame(
+        [(0, "AA", 0.0, 0.0, 10.0, 10.0, 5.0, 5.0), (1, "BB", 10.0, 10.0, 20.0, 20.0, 15.0, 15.0)],
+        "ordinal bigint, country string, min_lon double, min_lat double, max_lon double, max_lat double, centre_lon double, centre_lat double",
+    ).write.parquet(boxes)
+    tc = os.path.join(scratch_dir, "tc")
+    cli.run(["tag-count", "--boxes", boxes, src, tc], spark)
+    assert open(_parts(tc)[0], encoding="utf-8").read() == "AA:café\t1\nAA:paris\t3\nAA:x\t1\nBB:paris\t1\n"
+    tt = os.path.join(scratch_dir, "tt")
+    cli.run(["top-tags", "--boxes", boxes, src, tt, "2"], spark)
+    assert open(_parts(tt)[0], encoding="utf-8").read() == "AA\tparis:3, café:1\nBB\tparis:1\n"
+    two = cli.run(["top-tags-two-stage", "--boxes", boxes, src, os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ranked"), "1"], spark)
+    assert two["stage_1_ran"]
+    assert open(_parts(os.path.join(scratch_dir, "ranked"))[0], encoding="utf-8").read() == "AA\tparis:3\nBB\tparis:1\n"
+
+
+def test_text_source_repairs_invalid_utf8(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "bad.txt")
+    with open(path, "wb") as fh:
+        # Made-up bytes for the test: a stray continuation byte inside a word.
+        fh.write(b"ok caf\x80e\n")
+    from geotally.operators.words import word_count
+
+    words = sorted(r.word for r in word_count(read_lines(spark, path)).collect())
+    assert words == ["caf\ufffde", "ok"]
