@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from geotally.functions.parse import java_double, java_int

@@ -1,6 +1,5 @@
 """Plan shape: no Python evaluation, no all-pairs joins, pruned scans."""
 
-import os
 import re
 
 import pytest
