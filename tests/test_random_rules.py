@@ -73,3 +73,50 @@ def test_stored_count_parsing_on_random_lines(spark):
             assert i in rejected and i not in got, repr(v)
         else:
             assert got.get(i) == want and i not in rejected, repr(v)
+
+
+def test_region_lookup_on_random_boxes(spark):
+    from geotally.operators.geo import assign_country
+
+    rng = random.Random(14)
+    boxes = []
+    for o in range(60):
+        kind = rng.random()
+        x0, y0 = rng.uniform(-400, 400), rng.uniform(-200, 200)
+        if kind < 0.1:
+            x1, y1 = x0, y0  # a single point
+        elif kind < 0.2:
+            x1, y1 = x0 - rng.uniform(1, 50), y0 + rng.uniform(1, 50)  # inverted in longitude
+        elif kind < 0.3:
+            x0, x1, y0, y1 = -1000.0, 1000.0, y0, y0 + rng.uniform(1, 30)  # wider than the grid
+        else:
+            x1, y1 = x0 + rng.uniform(0, 90), y0 + rng.uniform(0, 60)
+        cx, cy = (x0 + x1) / 2 + rng.choice([0, 0, 3.5]), (y0 + y1) / 2
+        boxes.append((o, f"C{o:02d}", float(x0), float(y0), float(x1), float(y1), float(cx), float(cy)))
+    # Exact duplicates of one box, so ties go to the lower ordinal.
+    boxes.append((60, "DUP", *boxes[45][2:]))
+    cols = "ordinal bigint, country string, min_lon double, min_lat double, max_lon double, max_lat double, centre_lon double, centre_lat double"
+    pts = [(i, rng.uniform(-500, 500), rng.uniform(-250, 250)) for i in range(3000)]
+    pts += [(3000 + i, b[2], b[3]) for i, b in enumerate(boxes)]
+    pts += [(4000, math.nan, 1.0), (4001, 1.0, math.inf), (4002, -math.inf, 0.0)]
+    df = spark.createDataFrame(pts, "id int, lon double, lat double")
+    got = {r.id: (r.country, r.ordinal) for r in assign_country(df, spark.createDataFrame(boxes, cols)).collect()}
+    keys = ["ordinal", "country", "min_lon", "min_lat", "max_lon", "max_lat", "centre_lon", "centre_lat"]
+    dicts = [dict(zip(keys, b)) for b in boxes]
+    for i, lon, lat in pts:
+        hit = brute.country_at(dicts, lat, lon)
+        assert got[i] == (hit if hit else (None, None)), (lon, lat)
+
+
+def test_word_counts_do_not_depend_on_partitioning(spark):
+    from geotally.operators.words import word_count
+
+    rng = random.Random(15)
+    vocab = ["a", "b", "The", "the", "x\x0by", "ß", "　", "-", "c,"]
+    lines = [" ".join(rng.choice(vocab) for _ in range(rng.randint(0, 9))) for _ in range(2000)]
+    base = spark.createDataFrame([(v,) for v in lines], "value string")
+    results = [
+        sorted(tuple(r) for r in word_count(base.repartition(n)).collect()) for n in (1, 3, 17)
+    ]
+    assert results[0] == results[1] == results[2]
+    assert sum(c for _, c in results[0]) == sum(len(brute.words(v)) for v in lines)
