@@ -30,6 +30,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from geotally.plans import jobs
+from geotally.session import build_session
 
 
 def _k(text: str) -> int:
@@ -131,7 +132,7 @@ def _dump_lines(spark: SparkSession, path: str, table: bool):
 def run(argv: list[str], spark: SparkSession | None = None) -> dict:
     """Run one job from command-line arguments; returns its counters."""
     args = _parser().parse_args(argv)
-    spark = spark or SparkSession.builder.appName(f"geotally-{args.job}").getOrCreate()
+    spark = spark or build_session(f"geotally-{args.job}")
     if args.job == "stream":
         for query in _start_stream(spark, args):
             query.awaitTermination()

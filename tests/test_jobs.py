@@ -166,3 +166,12 @@ def test_text_source_repairs_invalid_utf8(spark, scratch_dir):
 
     words = sorted(r.word for r in word_count(read_lines(spark, path)).collect())
     assert words == ["caf\ufffde", "ok"]
+
+
+def test_session_builder_reuses_the_session_with_its_settings(spark):
+    from geotally.session import build_session
+
+    again = build_session("geotally-tests")
+    assert again is spark or again.sparkContext is spark.sparkContext
+    assert again.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert again.conf.get("spark.sql.session.timeZone") == "UTC"
