@@ -79,16 +79,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     return spread_small_input(df) if spread and name in _LINE_TABLES else df
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a few-split input over the default parallelism.
+# Inputs up to this size (as stored) may be spread with a shuffle; larger
+# ones are left to their own scan splits, since moving them costs more than
+# it saves.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def spread_small_input(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Round-robin a small, few-split input over the default parallelism.
 
     A small table stored as one row group is scanned by one task, and every
     narrow step after it (splitting lines, decoding tags) would run there
     too. When the scan has fewer partitions than the cluster's default
-    parallelism, one cheap shuffle of the raw rows lets all cores share that
-    work. A large input already has that many splits and is left as it is.
+    parallelism and the input is at most ``max_bytes`` (Spark's own size
+    estimate of the scan), one cheap shuffle of the raw rows lets all cores
+    share that work. Larger inputs are left as they are.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(target) if size <= max_bytes else df

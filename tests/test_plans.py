@@ -51,3 +51,12 @@ def test_ranking_limits_groups_before_the_shuffle(spark, sf001):
 def test_global_rankings_take_top_rows_per_partition(spark, sf001, name):
     plan = _plan(getattr(q, name)(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_small_inputs_are_spread_and_large_ones_left(spark, sf001):
+    from geotally.sources.tables import read_table, spread_small_input, table_path
+
+    spread = read_table(spark, sf001, "photo_dump")
+    assert "RoundRobinPartitioning" in _plan(spread)
+    raw = spark.read.parquet(table_path(sf001, "photo_dump"))
+    assert "RoundRobinPartitioning" not in _plan(spread_small_input(raw, max_bytes=10))
