@@ -616,3 +616,49 @@ def late_arrival_profile_by_country(spark: SparkSession, d: str) -> DataFrame:
         F.count_if(F.col("_d") > 20 * day).alias("later"),
         F.max("_d").cast("double").alias("max_delay_seconds"),
     )
+
+
+def photo_edit_history(spark: SparkSession, d: str) -> DataFrame:
+    """Per photo delivered more than once: how its tags and coordinates changed.
+
+    For each photo id (records with a non-empty field 0): deliveries, distinct
+    lines, distinct decoded tag lists and distinct raw coordinate pairs among
+    them, the first and last landing times, and whether the last delivery's
+    tags or coordinates differ from the first's (by arrived_at, source_file,
+    line_no). Everything is an aggregate with a map-side step, so a photo
+    re-sent very many times is combined before the shuffle.
+    """
+    dump = _dump(spark, d)
+    recs = dump.select(
+        "source_file", "line_no", "arrived_at", F.col("value").alias("_line"), fields_of("value").alias("_f")
+    ).where(F.size("_f") >= MIN_FIELDS)
+    f = F.col("_f")
+    staged = recs.select(
+        F.get(f, 0).alias("photo_id"),
+        "arrived_at",
+        F.struct("arrived_at", "source_file", "line_no").alias("_at"),
+        "_line",
+        F.coalesce(tag_array(F.get(f, 8)), F.array().cast("array<string>")).alias("_tags"),
+        F.struct(F.get(f, 10).alias("lon"), F.get(f, 11).alias("lat")).alias("_xy"),
+    ).where(F.col("photo_id") != "")
+    per_photo = staged.groupBy("photo_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("_line").alias("distinct_lines"),
+        F.count_distinct("_tags").alias("tag_versions"),
+        F.count_distinct("_xy").alias("coordinate_versions"),
+        F.min("arrived_at").alias("first_arrived"),
+        F.max("arrived_at").alias("last_arrived"),
+        F.min(F.struct("_at", "_tags", "_xy")).alias("_first"),
+        F.max(F.struct("_at", "_tags", "_xy")).alias("_last"),
+    )
+    return per_photo.where(F.col("deliveries") >= 2).select(
+        "photo_id",
+        "deliveries",
+        "distinct_lines",
+        "tag_versions",
+        "coordinate_versions",
+        "first_arrived",
+        "last_arrived",
+        (F.col("_first._tags") != F.col("_last._tags")).alias("tags_changed"),
+        (F.col("_first._xy") != F.col("_last._xy")).alias("coordinates_changed"),
+    )
