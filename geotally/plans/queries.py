@@ -662,3 +662,33 @@ def photo_edit_history(spark: SparkSession, d: str) -> DataFrame:
         (F.col("_first._tags") != F.col("_last._tags")).alias("tags_changed"),
         (F.col("_first._xy") != F.col("_last._xy")).alias("coordinates_changed"),
     )
+
+
+def tag_trend_by_week(spark: SparkSession, d: str) -> DataFrame:
+    """Per region and upload week: the top 10 tags, their counts and the change from the week before.
+
+    Weeks are Monday-based UTC weeks of the Unix-seconds upload field
+    (records without one are left out). Counts per (region, week, tag) are
+    ranked per (region, week); each kept tag's count in the previous week is
+    attached by an equi-join on (region, tag, week), 0 when it was unused.
+    """
+    dump = _dump(spark, d).select("value")
+    located = located_records(dump, _boxes(spark, d), extra=["date_uploaded"])
+    up = F.when(F.col("date_uploaded").rlike("^[0-9]{1,12}$"), F.col("date_uploaded").cast("bigint"))
+    week = F.date_trunc("week", F.timestamp_seconds(up)).cast("date")
+    occ = explode_tags(located.select("country", week.alias("week"), "user_tags").where(F.col("week").isNotNull()), "user_tags", "tag")
+    counts = occ.groupBy("country", "week", "tag").agg(F.count(F.lit(1)).alias("cnt"))
+    top = ranking.top_k(counts, ["country", "week"], "tag", k=K)
+    previous = counts.select(
+        "country", "tag", F.date_add("week", 7).alias("week"), F.col("cnt").alias("previous_cnt")
+    )
+    joined = top.join(previous, ["country", "week", "tag"], "left")
+    return joined.select(
+        "country",
+        "week",
+        "rank",
+        "tag",
+        "cnt",
+        F.coalesce("previous_cnt", F.lit(0)).cast("bigint").alias("previous_cnt"),
+        (F.col("cnt") - F.coalesce("previous_cnt", F.lit(0))).cast("bigint").alias("change"),
+    )
