@@ -692,3 +692,20 @@ def tag_trend_by_week(spark: SparkSession, d: str) -> DataFrame:
         F.coalesce("previous_cnt", F.lit(0)).cast("bigint").alias("previous_cnt"),
         (F.col("cnt") - F.coalesce("previous_cnt", F.lit(0))).cast("bigint").alias("change"),
     )
+
+
+def country_photo_density(spark: SparkSession, d: str) -> DataFrame:
+    """Per region: placed records, its box area in square degrees, and records per square degree.
+
+    Regions that receive no record are listed with 0; a single-point box has
+    area 0 and no density. Compares coverage between large and small boxes.
+    """
+    located = located_records(_dump(spark, d).select("value"), _boxes(spark, d))
+    per = located.groupBy("country").agg(F.count(F.lit(1)).alias("photos"))
+    boxes = geo.country_table(_boxes(spark, d)).where(~F.col("is_inverted"))
+    area = (F.col("max_lon") - F.col("min_lon")) * (F.col("max_lat") - F.col("min_lat"))
+    regions = geo.bounded_broadcast(boxes.select("country", area.alias("area")))
+    out = regions.join(per, "country", "left").select(
+        "country", F.coalesce("photos", F.lit(0)).cast("bigint").alias("photos"), "area"
+    )
+    return out.withColumn("density", F.when(F.col("area") > 0, F.col("photos") / F.col("area")))

@@ -14,7 +14,7 @@ BATCH = [
     "merge_count_shards", "top_k_from_merged_counts", "stored_counts_unknown_countries", "ambiguous_assignments",
     "country_box_overlaps", "unassigned_geotag_cells", "top_countries_per_tag", "region_tag_share",
     "user_country_spread", "tag_first_seen_by_country", "pruned_top_k_error", "top_tags_by_country_engine_splits",
-    "corpus_line_length_stats", "late_arrival_profile_by_country", "photo_edit_history", "tag_trend_by_week",
+    "corpus_line_length_stats", "late_arrival_profile_by_country", "photo_edit_history", "tag_trend_by_week", "country_photo_density",
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF", "AggregateInPandas")
