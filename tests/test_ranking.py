@@ -120,3 +120,19 @@ def test_top_by_user_and_by_tag(spark, data_root):
     for r in sorted(q.top_countries_per_tag(spark, path).collect(), key=lambda r: (r.tag, r.rank)):
         got2.setdefault(r.tag, []).append((r.country, r.cnt))
     assert got2 == inverse
+
+
+def test_engine_splits_with_one_split_equal_the_exact_ranking(spark, data_root):
+    import pyarrow.parquet as pq
+
+    path = os.path.join(data_root, "sf0.01")
+    dump = pq.read_table(os.path.join(path, "photo_dump.parquet")).to_pylist()
+    boxes = pq.read_table(os.path.join(path, "country_boxes.parquet")).to_pylist()
+    splits = q.read_table(spark, path, "photo_dump", spread=False).rdd.getNumPartitions()
+    if splits != 1:
+        pytest.skip("the table scans in several splits here")
+    counts = brute.tag_counts([r["value"] for r in dump], boxes)
+    exact = brute.top_k(counts, 10, key=lambda t: t.encode("utf-16-be"))
+    want = {c: ", ".join(f"{t}:{n}" for t, n in items) for c, items in exact.items()}
+    got = {r.country: r.top_tags for r in q.top_tags_by_country_engine_splits(spark, path).collect()}
+    assert got == want
