@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import bpe, decontamination, line_frequency, near_duplicates, nearest, secret_scan, sharding, toxicity
+from geotally.llm import bpe, decontamination, line_frequency, near_duplicates, nearest, secret_scan, sharding, suffix_dedup, toxicity
 from geotally.sources.tables import table_path
 
 
@@ -38,6 +38,12 @@ def nearest_embeddings(spark: SparkSession, d: str) -> DataFrame:
     return nearest.nearest_vectors(_table(spark, d, "embeddings"))
 
 
+def repeated_strings(spark: SparkSession, d: str) -> DataFrame:
+    """Every document without the 50-byte strings that earlier documents hold."""
+    kept = suffix_dedup.drop_repeated_strings(_table(spark, d, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def secret_spans(spark: SparkSession, d: str) -> DataFrame:
     """Secrets in every document: counts by kind, and where all of them stand."""
     found = secret_scan.scan_secrets(_table(spark, d, "documents").select("doc_id", "text"))
