@@ -20,9 +20,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     The written table replaces the lineage, so a lost executor costs a reread
     and not the steps before, and Spark knows its size when it plans joins.
+    Spark deletes the shuffle files of a finished step once the driver's JVM
+    has collected its garbage, so that is asked for here; otherwise the files
+    of all steps pile up on the executors' disks.
     """
     path = storage.work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -34,6 +38,15 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def long_rows(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """Hand rows with texts to Python in batches of ``rows``, which then fit in memory.
+
+    This is a setting of the session; Spark's own 10,000 suits short rows.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return df
+
+
 def with_columns(df: DataFrame, inputs: list[str], fields: list[T.StructField], make: Callable[[Iterator[list[pa.Array]]], Iterator[list[pa.Array]]]) -> DataFrame:
     """Add columns that ``make`` computes in Python from Arrow columns.
 
@@ -43,7 +56,7 @@ def with_columns(df: DataFrame, inputs: list[str], fields: list[T.StructField],
     new = {f.name.lower() for f in fields}
     kept = [f for f in df.schema.fields if f.name.lower() not in new]
     hidden = [f"_input_{i}" for i in range(len(inputs))]
-    source = df.select(*[F.col(f"`{f.name}`") for f in kept], *[F.col(f"`{c}`").alias(h) for c, h in zip(inputs, hidden, strict=True)])
+    source = long_rows(df).select(*[F.col(f"`{f.name}`") for f in kept], *[F.col(f"`{c}`").alias(h) for c, h in zip(inputs, hidden, strict=True)])
     names = [f.name for f in [*kept, *fields]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

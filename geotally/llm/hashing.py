@@ -18,7 +18,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15 | 1
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 #: Text handled at once, in bytes; working arrays take about 50 times this.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _random = np.random.Generator(np.random.PCG64(20240229))
 BYTE_CODES = _random.integers(1, 2**64, 256, dtype=np.uint64)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotally.llm.components import connected_components
-from geotally.llm.frames import stored
+from geotally.llm.frames import long_rows, stored
 from geotally.llm.hashing import mix, shingle_sets
 from geotally.llm.shared_keys import shared_keys
 
@@ -30,9 +30,13 @@ COUNTERS = 1 << 18
 LONGEST = 4
 #: Work of verifying a candidate, in rows of the candidate join.
 VERIFY_COST = 20
-#: Bits that tell which sets may be asked for; a fixed 1 MB.
+#: Bits that tell which texts may be asked for; a fixed 1 MB.
 MARKED_BITS = 1 << 23
-SIGNATURE = "doc_id long, n int, node long, need int, b0 long, b1 long, b2 long, b3 long, keys binary"
+#: Bits of the sketch that rules candidates out before their texts are fetched.
+SKETCH_BITS = 2048
+#: The document whose text stands for a set is found by this number.
+PICKED = "coalesce(doc_id, 0L)"
+SIGNATURE = "doc_id long, n int, node long, need int, b0 long, b1 long, b2 long, b3 long, sketch array<long>, keys binary"
 
 
 def _set_hash(shingles: np.ndarray) -> int:
@@ -85,46 +89,70 @@ def _signatures(docs: DataFrame, size: int, percent: int, frequencies: np.ndarra
             rows = []
             for shingles in shingle_sets(batch.column(1), size):
                 keys, need = adaptive_prefix(shingles, shared.value, percent) if len(shingles) else (shingles, 0)
-                odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
-                rows.append((len(shingles), _set_hash(shingles), need, *np.packbits(odd.astype(np.uint8)).view(np.int64).tolist(), keys.tobytes()))
-            types = [pa.int32(), pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.binary()]
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 8, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n", "node", "need", "b0", "b1", "b2", "b3", "keys"])
+                odd = (np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)
+                short = np.bitwise_xor.reduce(odd.reshape(-1, 256))  # the parities of fewer, larger classes
+                rows.append((len(shingles), _set_hash(shingles), need, *np.packbits(short).view(np.int64).tolist(), np.packbits(odd).view(np.int64), keys.tobytes()))
+            types = [pa.int32(), pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.list_(pa.int64()), pa.binary()]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 9, types, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n", "node", "need", "b0", "b1", "b2", "b3", "sketch", "keys"])
 
     return docs.mapInArrow(sign, SIGNATURE)
 
 
-def _asked_sets(docs: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
-    """``(node, shingles)`` of the sets in ``nodes``, and of few others."""
-    bit = F.pmod("node", F.lit(MARKED_BITS))
-    marks = nodes.select(F.floor(bit / 32).cast("int").alias("at"), F.expr(f"shiftleft(1L, int(pmod(node, {MARKED_BITS}) % 32))").alias("bit")).groupBy("at").agg(F.expr("bit_or(bit)").alias("bits")).toPandas()
-    words = np.zeros(MARKED_BITS // 32, dtype=np.int64)
+def _asked_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(picked, text)`` of the documents ``picked`` in ``nodes``, and of few others."""
+    bit = F.pmod("picked", F.lit(MARKED_BITS))
+    marks = nodes.select(F.floor(bit / 32).cast("int").alias("at"), F.expr(f"shiftleft(1L, int(pmod(picked, {MARKED_BITS}) % 32))").alias("bit"))
+    marks = marks.groupBy("at").agg(F.expr("bit_or(bit)").alias("bits")).toPandas()  # MARKED_BITS / 32 rows at most
+    words = np.zeros(MARKED_BITS // 32, dtype=np.uint32)
     words[marks["at"].to_numpy(dtype=np.int64)] = marks["bits"].to_numpy(dtype=np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(words.astype(np.uint32))
+    shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[int, np.ndarray] = {}
-            for shingles in shingle_sets(batch.column(1), size):
-                node = _set_hash(shingles)
-                at = node % MARKED_BITS
-                if len(shingles) and shared.value[at // 32] >> np.uint32(at % 32) & 1:
-                    found[node] = shingles.astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], ["node", "shingles"])
+            at = batch.column(0).to_numpy(zero_copy_only=False) % MARKED_BITS
+            yield batch.filter(pa.array(shared.value[at // 32] >> (at % 32).astype(np.uint32) & 1 == 1))
 
-    return docs.mapInArrow(pick, "node long, shingles array<long>").dropDuplicates(["node"])
+    return docs.select(F.expr(PICKED).alias("picked"), "text").mapInArrow(pick, "picked long, text string")
 
 
 def _similar(overlap: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (a + b - overlap)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough, by their whole sets."""
-    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
-    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
-    overlap = F.size(F.array_intersect("_a", "_b"))
-    return pairs.join(first, "a").join(second, "b").where(_similar(overlap, F.size("_a"), F.size("_b"), percent)).select("a", "b")
+def _may_be_similar(x: str, y: str, percent: int) -> Column:
+    """False for pairs whose sizes, or parities of hashed shingles, rule similarity out."""
+    sizes = F.col(f"{x}.n"), F.col(f"{y}.n")
+    differing = sum((F.bit_count(F.col(f"{x}.b{k}").bitwiseXOR(F.col(f"{y}.b{k}"))) for k in range(4)), F.lit(0))
+    most = F.floor((sizes[0] + sizes[1] - differing) / 2)
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & _similar(most, *sizes, percent)
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes that are similar enough, by their whole texts."""
+    for side in "ab":
+        own = F.struct("picked", "n", "sketch").alias(f"_own_{side}")
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), own), side)
+    differing = F.aggregate(F.zip_with("_own_a.sketch", "_own_b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    most = F.floor((F.col("_own_a.n") + F.col("_own_b.n") - differing) / 2)
+    pairs = pairs.where(_similar(most, F.col("_own_a.n"), F.col("_own_b.n"), percent))
+    pairs = stored(pairs.select("a", "b", F.col("_own_a.picked").alias("_a"), F.col("_own_b.picked").alias("_b")), "candidates")
+    texts = stored(_asked_texts(docs, pairs.select(F.explode(F.array("_a", "_b")).alias("picked"))), "candidate_texts")
+    both = pairs.join(texts.select(F.col("picked").alias("_a"), F.col("text").alias("_ta")), "_a")
+    both = both.join(texts.select(F.col("picked").alias("_b"), F.col("text").alias("_tb")), "_b")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            nodes = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+            for (a, b), x, y in zip(nodes, shingle_sets(batch.column(2), size), shingle_sets(batch.column(3), size), strict=True):
+                overlap = len(np.intersect1d(x, y, assume_unique=True))
+                similar = overlap > 0 and 100 * overlap >= percent * (len(x) + len(y) - overlap)
+                # Rows that repeat an id may bring another text along.
+                near.append(similar and _set_hash(x) == a and _set_hash(y) == b)
+            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+
+    return both.select("a", "b", "_ta", "_tb").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
@@ -135,19 +163,21 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     reach; its id is its smallest document id. Texts with fewer words are one
     shingle; null, empty and blank texts have none and link with nothing.
     """
-    docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    docs = long_rows(docs).select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     signed = stored(_signatures(docs, size, percent, shingle_frequencies(docs.select("text"), size)), "signatures")
-    nodes = signed.where("n > 0").select("node", "n", "need", "b0", "b1", "b2", "b3").dropDuplicates(["node"])
+    own = ("n", "need", "b0", "b1", "b2", "b3", "sketch")
+    nodes = signed.where("n > 0").groupBy("node").agg(F.min(F.expr(PICKED)).alias("picked"), *[F.first(c).alias(c) for c in own])
+    nodes = stored(nodes, "shingle_sets")
     held = shared_keys(signed.where("n > 0").select(F.col("node").alias("owner"), "keys"), buckets)
-    postings = stored(held.select(F.col("owner").alias("node"), "key").distinct().join(nodes, "node"), "postings")
-    sets = stored(_asked_sets(docs, size, postings.select("node")), "shingle_sets")
+    postings = stored(held.select(F.col("owner").alias("node"), "key").distinct().join(nodes.drop("picked", "sketch"), "node"), "postings")
 
     # One candidate for each set: the one that stands for most of its shared shingles.
-    heads = postings.groupBy("key").agg(F.min("node").alias("b"))
-    stars = postings.join(heads, "key").where(F.col("node") != F.col("b")).groupBy(F.col("node").alias("a"), "b").agg(F.count(F.lit(1)).alias("_n"))
+    heads = postings.groupBy("key").agg(F.min(F.struct("node", "n", "b0", "b1", "b2", "b3")).alias("y")).select(F.col("key").alias("_key"), "y.*")
+    stars = postings.alias("x").join(heads.alias("y"), (F.col("x.key") == F.col("y._key")) & (F.col("x.node") != F.col("y.node")) & _may_be_similar("x", "y", percent))
+    stars = stars.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count(F.lit(1)).alias("_n"))
     stars = stars.groupBy("a").agg(F.max_by("b", F.struct("_n", "b")).alias("b"))
-    links = stored(_verified(stars, sets, percent), "star_links")
+    links = stored(_verified(docs, stars, nodes, size, percent), "star_links")
     groups = connected_components(links)
 
     # What is left: pairs of different groups. In each list only sets outside its main group look for partners.
@@ -156,12 +186,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     mixed = sizes.groupBy("key").agg(F.max_by("group", F.struct("_n", "group")).alias("main"), F.count(F.lit(1)).alias("_groups")).where("_groups > 1").drop("_groups")
     labelled = stored(labelled.join(mixed, "key"), "mixed_postings")
     x, y = labelled.where("group != main").alias("x"), labelled.alias("y")
-    differing = sum((F.bit_count(F.col(f"x.b{k}").bitwiseXOR(F.col(f"y.b{k}"))) for k in range(4)), F.lit(0))
-    most = F.floor((F.col("x.n") + F.col("y.n") - differing) / 2)  # no pair can share more
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))) & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & _similar(most, F.col("x.n"), F.col("y.n"), percent))
+    once = (F.col("y.group") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & once & _may_be_similar("x", "y", percent))
     a, b = F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
     pairs = pairs.select(a, b, F.col("x.key").alias("key"), F.least("x.need", "y.need").alias("need")).groupBy("a", "b").agg(F.count_distinct("key").alias("_shared"), F.first("need").alias("need"))
-    more = _verified(pairs.where("_shared >= need").select("a", "b"), sets, percent)
+    more = _verified(docs, pairs.where("_shared >= need").select("a", "b"), nodes, size, percent)
 
     groups = connected_components(links.union(more))
     labelled = signed.select("doc_id", "n", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 PACKED = "bucket int, owners binary, places binary, keys binary, both binary"
+#: Keys that a task packs together.
+KEYS_AT_ONCE = 500_000
 
 
 def short_keys(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -26,10 +28,20 @@ def shared_keys(keyed: DataFrame, buckets: int) -> DataFrame:
     compare the real keys or texts.
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        owners, lists, n = [], [], 0
         for batch in batches:
-            owners = batch.column(0).to_numpy(zero_copy_only=False)
-            lists = [np.frombuffer(k.as_py() or b"", dtype=np.uint64) for k in batch.column(1)]
+            owners.append(batch.column(0).to_numpy(zero_copy_only=False))
+            lists += [np.frombuffer(k.as_py() or b"", dtype=np.uint64) for k in batch.column(1)]
+            n += sum(map(len, lists[-batch.num_rows :])) if batch.num_rows else 0
+            if n >= KEYS_AT_ONCE:
+                yield np.concatenate(owners), lists
+                owners, lists, n = [], [], 0
+        if owners:
+            yield np.concatenate(owners), lists
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owners, lists in gathered(batches):
             keys = short_keys(np.concatenate([np.zeros(0, np.uint64), *lists]), buckets)
             rows = np.repeat(np.arange(len(owners), dtype=np.uint32), [len(k) for k in lists])
             order = np.argsort(keys, kind="stable")

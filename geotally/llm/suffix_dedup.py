@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geotally.llm.frames import stored, with_columns
+from geotally.llm.frames import long_rows, stored, with_columns
 from geotally.llm.hashing import mix, prefix_sums, range_hashes, text_chunks
 from geotally.llm.shared_keys import shared_keys, short_keys
 
@@ -147,7 +147,7 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     from each other.
     """
     last = F.lit((1 << 63) - 1).cast("bigint")
-    docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    docs = long_rows(docs).select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", last).alias("owner"), F.xxhash64("text").alias("text_id"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -160,8 +160,11 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                 keys += [hashes[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary())], ["owner", "keys"])
 
-    shared = shared_keys(docs.select("owner", "text").mapInArrow(keys_of, "owner long, keys binary"), buckets)
-    shared = stored(shared.groupBy("owner").agg(F.collect_set("key").alias("keys")), "shared_anchors")
+    # Of equal texts only the first is looked at; it has all that the others could match.
+    firsts = stored(docs.groupBy("text_id").agg(F.min("owner").alias("owner")), "first_texts")
+    shared = shared_keys(docs.select("text_id", "text").mapInArrow(keys_of, "owner long, keys binary"), buckets)
+    shared = shared.groupBy(F.col("owner").alias("text_id")).agg(F.collect_set("key").alias("keys"))
+    shared = stored(shared.join(firsts, "text_id"), "shared_anchors")
 
     def contexts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,7 +180,7 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                 columns = [owners.take(rows), ids.take(rows), pa.array(starts[kept] - offsets[texts[kept]]), pa.array(anchors[kept] - starts[kept]), pa.array(hashes[kept].astype(np.int64)), context]
                 yield pa.RecordBatch.from_arrays(columns, ["owner", "text_id", "start", "anchor", "key", "context"])
 
-    found = docs.select("owner", "text_id", "text").join(shared, "owner").mapInArrow(contexts_of, "owner long, text_id long, start long, anchor long, key long, context binary")
+    found = docs.select("owner", "text_id", "text").join(shared, ["owner", "text_id"]).select("owner", "text_id", "text", "keys").mapInArrow(contexts_of, "owner long, text_id long, start long, anchor long, key long, context binary")
     found = stored(found.withColumn("context_id", F.xxhash64("context", "anchor")), "contexts")
     distinct = found.groupBy("context_id").agg(F.min("owner").alias("owner"), F.first("anchor").alias("anchor"), F.first("key").alias("key"), F.first("context").alias("context"))
 
@@ -189,6 +192,9 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     runs = distinct.withColumn("bucket", F.pmod("key", F.lit(buckets))).groupBy("bucket").applyInArrow(owners_of, "context_id long, first long, end long, least long")
     spans = found.select("owner", "text_id", "start", "context_id").join(runs, "context_id").where("least < owner")
     spans = spans.groupBy("owner", "text_id").agg(F.flatten(F.collect_list(F.array(F.col("start") + F.col("first"), F.col("start") + F.col("end")))).alias("spans"))
+    later = docs.select("owner", "text_id", F.octet_length("text").cast("bigint").alias("_n")).distinct().join(firsts.withColumnRenamed("owner", "_first"), "text_id")
+    later = later.where((F.col("owner") > F.col("_first")) & (F.col("_n") >= length)).select("owner", "text_id", F.array(F.lit(0).cast("bigint"), F.col("_n")).alias("spans"))
+    spans = stored(spans.union(later), "repeated_spans")
 
     def cut(batches):
         for texts, spans in batches:
