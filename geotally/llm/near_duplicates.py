@@ -173,7 +173,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     postings = stored(held.select(F.col("owner").alias("node"), "key").distinct().join(nodes.drop("picked", "sketch"), "node"), "postings")
 
     # One candidate for each set: the one that stands for most of its shared shingles.
-    heads = postings.groupBy("key").agg(F.min(F.struct("node", "n", "b0", "b1", "b2", "b3")).alias("y")).select(F.col("key").alias("_key"), "y.*")
+    # A list's head is the set that shares the largest part of its shingles: the least edited of near copies.
+    central = postings.groupBy("node").agg((-F.count(F.lit(1)) / F.first("n")).alias("_alone"))
+    heads = postings.join(central, "node").groupBy("key").agg(F.min(F.struct("_alone", "node", "n", "b0", "b1", "b2", "b3")).alias("y"))
+    heads = heads.select(F.col("key").alias("_key"), "y.*")
     stars = postings.alias("x").join(heads.alias("y"), (F.col("x.key") == F.col("y._key")) & (F.col("x.node") != F.col("y.node")) & _may_be_similar("x", "y", percent))
     stars = stars.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count(F.lit(1)).alias("_n"))
     stars = stars.groupBy("a").agg(F.max_by("b", F.struct("_n", "b")).alias("b"))
