@@ -24,10 +24,13 @@ MAX_TRACKED = 1_000_000
 
 
 def tracked_items(error: float) -> int:
-    """Sketch size whose count error stays within ``error * N``."""
-    if not 0 < error < 1:
-        raise ValueError("error must be in (0, 1)")
-    return min(MAX_TRACKED, max(64, math.ceil(3.5 / error)))
+    """Sketch size whose count error stays within ``error * N``.
+
+    An error too small for the largest sketch is refused, not rounded up.
+    """
+    if not 3.5 / MAX_TRACKED <= error < 1:
+        raise ValueError(f"error must be at least {3.5 / MAX_TRACKED} and below 1")
+    return max(64, math.ceil(3.5 / error))
 
 
 def approx_top_items(

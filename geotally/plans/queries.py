@@ -238,27 +238,16 @@ def repeated_photo_records(spark: SparkSession, d: str) -> DataFrame:
     """Photos delivered more than once, with copies and distinct versions."""
     dump = _dump(spark, d)
     recs = dump.select("value", "arrived_at", fields_of("value").alias("_f")).where(F.size("_f") >= MIN_FIELDS)
-    recs = recs.select(F.get(F.col("_f"), 0).alias("photo_id"), "value", "arrived_at").where(F.col("photo_id") != "")
+    recs = recs.select(F.get(F.col("_f"), 0).alias("photo_id"), F.sha2("value", 256).alias("_line"), "arrived_at").where(F.col("photo_id") != "")
     grouped = recs.groupBy("photo_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("value").alias("versions"),
+        F.count_distinct("_line").alias("versions"),
         F.min("arrived_at").alias("first_arrived"),
         F.max("arrived_at").alias("last_arrived"),
     )
     return grouped.where(F.col("copies") >= 2)
 
 
-def _photo_records(dump: DataFrame) -> DataFrame:
-    """Records with a non-empty photo id, provenance and raw line kept."""
-    recs = dump.select("source_file", "line_no", "arrived_at", "value", F.get(fields_of("value"), 0).alias("photo_id"))
-    return recs.where((F.size(fields_of("value")) >= MIN_FIELDS) & (F.col("photo_id") != ""))
-
-
-def latest_photos(dump: DataFrame) -> DataFrame:
-    """One row per photo id: the delivery with the greatest (arrived_at, source_file, line_no)."""
-    return latest_per_key(_photo_records(dump), ["photo_id"], ["arrived_at", "source_file", "line_no"], ["value"])
-
-
 def upsert_photo_table(spark: SparkSession, d: str) -> DataFrame:
     """The photo table keyed by photo id, later deliveries replacing earlier ones.
 
@@ -385,7 +374,7 @@ def country_summary(spark: SparkSession, d: str) -> DataFrame:
     """
     located = located_records(_dump(spark, d).select("value"), _boxes(spark, d))
     tags = F.col("_tags")
-    n = F.coalesce(F.size(tags), F.lit(0))
+    n = F.size(F.coalesce(tags, F.array().cast("array<string>")))
     record_row = F.array(F.struct(F.lit(None).cast("string").alias("tag"), F.lit(1).alias("photo"), (n > 0).cast("int").alias("tagged"), n.alias("occ")))
     tag_rows = F.transform(
         F.coalesce(F.array_distinct(tags), F.array().cast("array<string>")),
@@ -526,13 +515,9 @@ def region_tag_share(spark: SparkSession, d: str) -> DataFrame:
     A high share means a few tags dominate the region's vocabulary.
     """
     counts = country_tag_counts(spark, d)
-    ranked = counts.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("country").orderBy(F.col("cnt").desc(), F.col("tag").asc()))
-    )
-    per = ranked.groupBy("country").agg(
-        F.sum("cnt").cast("bigint").alias("occurrences"),
-        F.sum(F.when(F.col("_rank") <= K, F.col("cnt")).otherwise(F.lit(0))).cast("bigint").alias("top_occurrences"),
-    )
+    totals = counts.groupBy("country").agg(F.sum("cnt").cast("bigint").alias("occurrences"))
+    top = ranking.top_k(counts, "country", "tag", k=K).groupBy("country").agg(F.sum("cnt").cast("bigint").alias("top_occurrences"))
+    per = totals.join(top, "country")
     return per.withColumn("top_share", F.col("top_occurrences") / F.col("occurrences"))
 
 
@@ -568,7 +553,7 @@ def tag_first_seen_by_country(spark: SparkSession, d: str) -> DataFrame:
     """
     dump = _dump(spark, d).select("arrived_at", "value")
     located = located_records(dump, _boxes(spark, d), extra=["date_uploaded"])
-    secs = F.when(F.col("date_uploaded").rlike("^[0-9]{1,12}$"), F.col("date_uploaded").cast("bigint"))
+    secs = F.when(F.col("date_uploaded").rlike("^0*[0-9]{1,12}$"), F.col("date_uploaded").cast("bigint"))
     occ = explode_tags(located.select("arrived_at", "country", secs.alias("_up"), "user_tags"), "user_tags", "tag")
     agg = occ.groupBy("country", "tag").agg(F.min("_up").alias("_up"), F.min("arrived_at").alias("first_landed"))
     return agg.select("country", "tag", F.timestamp_seconds("_up").alias("first_uploaded"), "first_landed")
@@ -605,7 +590,7 @@ def late_arrival_profile_by_country(spark: SparkSession, d: str) -> DataFrame:
     two-day lateness rule of the daily upload counts.
     """
     located = located_records(_dump(spark, d).select("arrived_at", "value"), _boxes(spark, d), extra=["date_uploaded"])
-    up = F.when(F.col("date_uploaded").rlike("^[0-9]{1,12}$"), F.col("date_uploaded").cast("bigint"))
+    up = F.when(F.col("date_uploaded").rlike("^0*[0-9]{1,12}$"), F.col("date_uploaded").cast("bigint"))
     delay = (F.unix_micros("arrived_at") - up * F.lit(1_000_000)) / F.lit(1_000_000)
     timed = located.select("country", delay.alias("_d")).where(F.col("_d").isNotNull())
     day = 86_400
@@ -630,7 +615,7 @@ def photo_edit_history(spark: SparkSession, d: str) -> DataFrame:
     """
     dump = _dump(spark, d)
     recs = dump.select(
-        "source_file", "line_no", "arrived_at", F.col("value").alias("_line"), fields_of("value").alias("_f")
+        "source_file", "line_no", "arrived_at", F.sha2("value", 256).alias("_line"), fields_of("value").alias("_f")
     ).where(F.size("_f") >= MIN_FIELDS)
     f = F.col("_f")
     staged = recs.select(
@@ -669,29 +654,21 @@ def tag_trend_by_week(spark: SparkSession, d: str) -> DataFrame:
 
     Weeks are Monday-based UTC weeks of the Unix-seconds upload field
     (records without one are left out). Counts per (region, week, tag) are
-    ranked per (region, week); each kept tag's count in the previous week is
-    attached by an equi-join on (region, tag, week), 0 when it was unused.
+    ranked per (region, week); each kept tag's count in the previous week comes
+    from the row before it among the weeks of its (region, tag), 0 when unused.
     """
     dump = _dump(spark, d).select("value")
     located = located_records(dump, _boxes(spark, d), extra=["date_uploaded"])
-    up = F.when(F.col("date_uploaded").rlike("^[0-9]{1,12}$"), F.col("date_uploaded").cast("bigint"))
-    week = F.date_trunc("week", F.timestamp_seconds(up)).cast("date")
+    up = F.when(F.col("date_uploaded").rlike("^0*[0-9]{1,12}$"), F.col("date_uploaded").cast("bigint"))
+    # Day 0 was a Thursday, so Mondays are the days 4, 11, 18, ...
+    week = F.date_from_unix_date((F.floor((F.floor(up / 86400) + 3) / 7) * 7 - 3).cast("int"))
     occ = explode_tags(located.select("country", week.alias("week"), "user_tags").where(F.col("week").isNotNull()), "user_tags", "tag")
     counts = occ.groupBy("country", "week", "tag").agg(F.count(F.lit(1)).alias("cnt"))
+    earlier = Window.partitionBy("country", "tag").orderBy("week")
+    before = F.when(F.lag("week").over(earlier) == F.date_sub("week", 7), F.lag("cnt").over(earlier))
+    counts = counts.withColumn("previous_cnt", F.coalesce(before, F.lit(0)).cast("bigint"))
     top = ranking.top_k(counts, ["country", "week"], "tag", k=K)
-    previous = counts.select(
-        "country", "tag", F.date_add("week", 7).alias("week"), F.col("cnt").alias("previous_cnt")
-    )
-    joined = top.join(previous, ["country", "week", "tag"], "left")
-    return joined.select(
-        "country",
-        "week",
-        "rank",
-        "tag",
-        "cnt",
-        F.coalesce("previous_cnt", F.lit(0)).cast("bigint").alias("previous_cnt"),
-        (F.col("cnt") - F.coalesce("previous_cnt", F.lit(0))).cast("bigint").alias("change"),
-    )
+    return top.select("country", "week", "rank", "tag", "cnt", "previous_cnt", (F.col("cnt") - F.col("previous_cnt")).cast("bigint").alias("change"))
 
 
 def country_photo_density(spark: SparkSession, d: str) -> DataFrame:
