@@ -7,9 +7,10 @@ A :class:`VersionedTable` lives in one folder of shared storage::
 
 A merge writes its data folder first and the commit record last, so a merge
 stopped at any point leaves the previous version as the current one. The
-record names the data folders making up the version and every batch merged
-so far, which makes re-applying a batch a no-op. Readers always read the
-newest committed version, so the table stays readable between merges.
+record names the data folders making up the version and what was merged so
+far, which makes re-applying a batch a no-op: the names of the batches, or for
+numbered batches that come in order only the last number. Readers always read
+the newest committed version, so the table stays readable between merges.
 
 A keyed merge rewrites the table from the previous version and the new rows
 in one distributed job (copy-on-write). An append-only table (``append``)
@@ -34,6 +35,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("parts", T.ArrayType(T.StringType())),
         T.StructField("batches", T.ArrayType(T.StringType())),
+        T.StructField("last_number", T.LongType()),
     ]
 )
 
@@ -125,7 +127,23 @@ class VersionedTable:
         todo = [str(b) for b in batch_ids if str(b) not in done]
         if not todo:
             return False
-        new_rows = rows.where(F.col(batch_col).cast("string").isin(todo))
+        self._commit(head, rows.where(F.col(batch_col).cast("string").isin(todo)), batches=sorted(done | set(todo)))
+        return True
+
+    def merge_numbered(self, rows: DataFrame, number: int) -> bool:
+        """Merge batch ``number``, unless it or a later one was merged; True if a commit was made.
+
+        For batches numbered in the order they come, as a stream numbers them.
+        The commit record then keeps one size however many were merged.
+        """
+        head = self.head()
+        if head and head["last_number"] is not None and number <= head["last_number"]:
+            return False
+        self._commit(head, rows, last_number=number)
+        return True
+
+    def _commit(self, head: dict | None, new_rows: DataFrame, **merged) -> None:
+        """Write the next version: its data, then its commit record."""
         parts = list(head["parts"]) if head else []
         version = self._next_version()
         data_path = f"{self.root}/data/v={version}-{uuid.uuid4().hex[:12]}"
@@ -137,10 +155,13 @@ class VersionedTable:
             nxt = self.combine(current, new_rows)
             parts = [data_path]
         nxt.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(data_path)
-        record = {"version": version, "parts": parts, "batches": sorted(done | set(todo))}
+        self._record(head, version, parts, **merged)
+
+    def _record(self, head: dict | None, version: int, parts: list[str], **merged) -> None:
+        before = {"batches": list(head["batches"] or []), "last_number": head["last_number"]} if head else {"batches": [], "last_number": None}
+        record = {"version": version, "parts": parts} | before | merged
         log_df = self.spark.createDataFrame([(json.dumps(record),)], "value string")
         log_df.coalesce(1).write.mode("errorifexists").text(os.path.join(self.root, "log", f"v={version}"))
-        return True
 
     def compact(self) -> bool:
         """Rewrite a table held in several data folders into one new version.
@@ -155,9 +176,7 @@ class VersionedTable:
         version = self._next_version()
         data_path = f"{self.root}/data/v={version}-{uuid.uuid4().hex[:12]}"
         self.read().write.mode("errorifexists").parquet(data_path)
-        record = {"version": version, "parts": [data_path], "batches": list(head["batches"])}
-        log_df = self.spark.createDataFrame([(json.dumps(record),)], "value string")
-        log_df.coalesce(1).write.mode("errorifexists").text(os.path.join(self.root, "log", f"v={version}"))
+        self._record(head, version, [data_path])
         return True
 
 
@@ -196,7 +215,12 @@ class FoldingTable(VersionedTable):
         return self.fold(super().read())
 
     def merge(self, rows: DataFrame, batch_col: str, batch_ids: Sequence[str]) -> bool:
-        committed = super().merge(rows, batch_col, batch_ids)
+        return self._bounded(super().merge(rows, batch_col, batch_ids))
+
+    def merge_numbered(self, rows: DataFrame, number: int) -> bool:
+        return self._bounded(super().merge_numbered(rows, number))
+
+    def _bounded(self, committed: bool) -> bool:
         if committed and len(self.head()["parts"]) > self.max_parts:
             self.compact()
         return committed

@@ -141,3 +141,15 @@ def test_latest_photo_table_folds_parts(spark, scratch_dir):
         t.merge(rows, "batch", [b])
         assert len(t.head()["parts"]) == 1
     assert {r.photo_id: r.value for r in t.read().collect()} == {"p": "new", "q": "q"}
+
+
+def test_numbered_batches_keep_the_record_small(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "numbered")
+    t = _summing(spark, root)
+    sizes = []
+    for number in range(3):
+        assert t.merge_numbered(_rows(spark), number)
+        sizes.append(len(str(t.head()["batches"])))
+    assert not t.merge_numbered(_rows(spark), 2) and not t.merge_numbered(_rows(spark), 0)
+    assert sorted(tuple(r) for r in t.read().collect()) == [("x", 18), ("y", 6), ("z", 3)]
+    assert len(set(sizes)) == 1
