@@ -26,6 +26,8 @@ from geotally.llm.hashing import mix, prefix_sums, range_hashes, text_chunks
 from geotally.llm.shared_keys import shared_keys, short_keys
 
 ANCHOR = 20
+#: Contexts that a task remembers, so that it sends each of them once; about 100 MB.
+REMEMBERED = 1_000_000
 
 
 def anchored_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -167,6 +169,7 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     shared = stored(shared.join(firsts, "text_id"), "shared_anchors")
 
     def contexts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             owners, ids = batch.column(0), batch.column(1)
             for first, data, offsets in text_chunks(batch.column(2)):
@@ -175,14 +178,22 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                 at = np.searchsorted(texts, np.arange(len(offsets)))
                 asked = [np.isin(short[a:b], batch.column(3)[first + i].values.to_numpy()) for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), strict=True))]
                 kept = np.flatnonzero(np.concatenate([np.zeros(0, bool), *asked]))
-                rows, whole = pa.array(first + texts[kept]), data.tobytes()
-                context = pa.array([whole[a : b + length] for a, b in zip(starts[kept].tolist(), ends[kept].tolist(), strict=True)], pa.binary())
-                columns = [owners.take(rows), ids.take(rows), pa.array(starts[kept] - offsets[texts[kept]]), pa.array(anchors[kept] - starts[kept]), pa.array(hashes[kept].astype(np.int64)), context]
-                yield pa.RecordBatch.from_arrays(columns, ["owner", "text_id", "start", "anchor", "key", "context"])
-
-    found = docs.select("owner", "text_id", "text").join(shared, ["owner", "text_id"]).select("owner", "text_id", "text", "keys").mapInArrow(contexts_of, "owner long, text_id long, start long, anchor long, key long, context binary")
-    found = stored(found.withColumn("context_id", F.xxhash64("context", "anchor")), "contexts")
-    distinct = found.groupBy("context_id").agg(F.min("owner").alias("owner"), F.first("anchor").alias("anchor"), F.first("key").alias("key"), F.first("context").alias("context"))
+                starts, ends, anchors, hashes = starts[kept], ends[kept] + length, anchors[kept], hashes[kept]
+                named = mix(range_hashes(prefix_sums(data), starts, ends) + (anchors - starts).astype(np.uint64)).astype(np.int64)
+                rows, whole, context = pa.array(first + texts[kept]), data.tobytes(), []
+                for name, a, b in zip(named.tolist(), starts.tolist(), ends.tolist(), strict=True):
+                    context.append(None if name in seen else whole[a:b])
+                    seen.add(name)
+                if len(seen) > REMEMBERED:
+                    seen.clear()
+                again = np.array([c is None for c in context], bool)
+                columns = [owners.take(rows), ids.take(rows), pa.array(starts - offsets[texts[kept]]), pa.array(named), pa.array(anchors - starts, mask=again), pa.array(hashes.astype(np.int64), mask=again), pa.array(context, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["owner", "text_id", "start", "context_id", "anchor", "key", "context"])
+
+    # A task sees its texts by ascending owner, so the row that brings a context along has the least owner there.
+    found = docs.select("owner", "text_id", "text").join(shared, ["owner", "text_id"]).select("owner", "text_id", "text", "keys").sortWithinPartitions("owner", "text_id")
+    found = stored(found.mapInArrow(contexts_of, "owner long, text_id long, start long, context_id long, anchor long, key long, context binary"), "contexts")
+    distinct = found.where(F.col("context").isNotNull()).groupBy("context_id").agg(F.min("owner").alias("owner"), F.first("anchor").alias("anchor"), F.first("key").alias("key"), F.first("context").alias("context"))
 
     def owners_of(table: pa.Table) -> pa.Table:
         ids, owners, anchors, keys = (table[c].to_numpy() for c in ("context_id", "owner", "anchor", "key"))
