@@ -193,14 +193,18 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     # A task sees its texts by ascending owner, so the row that brings a context along has the least owner there.
     found = docs.select("owner", "text_id", "text").join(shared, ["owner", "text_id"]).select("owner", "text_id", "text", "keys").sortWithinPartitions("owner", "text_id")
     found = stored(found.mapInArrow(contexts_of, "owner long, text_id long, start long, context_id long, anchor long, key long, context binary"), "contexts")
-    distinct = found.where(F.col("context").isNotNull()).groupBy("context_id").agg(F.min("owner").alias("owner"), F.first("anchor").alias("anchor"), F.first("key").alias("key"), F.first("context").alias("context"))
 
     def owners_of(table: pa.Table) -> pa.Table:
+        # Every task may have sent the same context once; the least owner stands for all.
+        order = np.lexsort((table["owner"].to_numpy(), table["context_id"].to_numpy()))
+        ids = table["context_id"].to_numpy()[order]
+        table = table.take(pa.array(order[np.r_[True, ids[1:] != ids[:-1]]]))
         ids, owners, anchors, keys = (table[c].to_numpy() for c in ("context_id", "owner", "anchor", "key"))
         context, first, end, least = first_owners(table["context"].to_pylist(), anchors, keys, owners, length)
         return pa.table({"context_id": ids[context], "first": first, "end": end + length, "least": least})
 
-    runs = distinct.withColumn("bucket", F.pmod("key", F.lit(buckets))).groupBy("bucket").applyInArrow(owners_of, "context_id long, first long, end long, least long")
+    sent = found.where(F.col("context").isNotNull()).select("context_id", "owner", "anchor", "key", "context", F.pmod("key", F.lit(buckets)).alias("bucket"))
+    runs = sent.groupBy("bucket").applyInArrow(owners_of, "context_id long, first long, end long, least long")
     spans = found.select("owner", "text_id", "start", "context_id").join(runs, "context_id").where("least < owner")
     spans = spans.groupBy("owner", "text_id").agg(F.flatten(F.collect_list(F.array(F.col("start") + F.col("first"), F.col("start") + F.col("end")))).alias("spans"))
     later = docs.select("owner", "text_id", F.octet_length("text").cast("bigint").alias("_n")).distinct().join(firsts.withColumnRenamed("owner", "_first"), "text_id")
