@@ -28,6 +28,8 @@ from geotally.llm.shared_keys import shared_keys, short_keys
 ANCHOR = 20
 #: Contexts that a task remembers, so that it sends each of them once; about 100 MB.
 REMEMBERED = 1_000_000
+#: Groups of anchors for each shuffle partition; a task sorts one group at a time.
+GROUPS = 8
 
 
 def anchored_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -203,7 +205,7 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         context, first, end, least = first_owners(table["context"].to_pylist(), anchors, keys, owners, length)
         return pa.table({"context_id": ids[context], "first": first, "end": end + length, "least": least})
 
-    sent = found.where(F.col("context").isNotNull()).select("context_id", "owner", "anchor", "key", "context", F.pmod("key", F.lit(buckets)).alias("bucket"))
+    sent = found.where(F.col("context").isNotNull()).select("context_id", "owner", "anchor", "key", "context", F.pmod("key", F.lit(buckets * GROUPS)).alias("bucket"))
     runs = sent.groupBy("bucket").applyInArrow(owners_of, "context_id long, first long, end long, least long")
     spans = found.select("owner", "text_id", "start", "context_id").join(runs, "context_id").where("least < owner")
     spans = spans.groupBy("owner", "text_id").agg(F.flatten(F.collect_list(F.array(F.col("start") + F.col("first"), F.col("start") + F.col("end")))).alias("spans"))
