@@ -32,7 +32,8 @@ LONGEST = 4
 VERIFY_COST = 20
 #: Bits that tell which texts may be asked for; a fixed 1 MB.
 MARKED_BITS = 1 << 23
-#: Bits of the sketch that rules candidates out before their texts are fetched.
+#: Least bits of the sketch that rules candidates out before their texts are fetched.
+#: A larger set has as many as it has shingles, rounded up to a power of two.
 SKETCH_BITS = 2048
 #: The document whose text stands for a set is found by this number.
 PICKED = "coalesce(doc_id, 0L)"
@@ -89,7 +90,8 @@ def _signatures(docs: DataFrame, size: int, percent: int, frequencies: np.ndarra
             rows = []
             for shingles in shingle_sets(batch.column(1), size):
                 keys, need = adaptive_prefix(shingles, shared.value, percent) if len(shingles) else (shingles, 0)
-                odd = (np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)
+                bits = max(SKETCH_BITS, 1 << len(shingles).bit_length())
+                odd = (np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)
                 short = np.bitwise_xor.reduce(odd.reshape(-1, 256))  # the parities of fewer, larger classes
                 rows.append((len(shingles), _set_hash(shingles), need, *np.packbits(short).view(np.int64).tolist(), np.packbits(odd).view(np.int64), keys.tobytes()))
             types = [pa.int32(), pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.list_(pa.int64()), pa.binary()]
@@ -128,13 +130,26 @@ def _may_be_similar(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & _similar(most, *sizes, percent)
 
 
+def _differing(a: Column, b: Column) -> Column:
+    """Bits in which two sketches differ: no more than the shingles that only one set has.
+
+    A longer sketch is first folded to the length of the shorter one.
+    """
+    words = F.least(F.size(a), F.size(b))
+    none = F.array_repeat(F.lit(0).cast("bigint"), words)
+
+    def folded(sketch: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.size(sketch), words), none, lambda t, at: F.zip_with(t, F.slice(sketch, at, words), lambda x, y: x.bitwiseXOR(y)))
+
+    return F.aggregate(F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes that are similar enough, by their whole texts."""
     for side in "ab":
         own = F.struct("picked", "n", "sketch").alias(f"_own_{side}")
         pairs = pairs.join(nodes.select(F.col("node").alias(side), own), side)
-    differing = F.aggregate(F.zip_with("_own_a.sketch", "_own_b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
-    most = F.floor((F.col("_own_a.n") + F.col("_own_b.n") - differing) / 2)
+    most = F.floor((F.col("_own_a.n") + F.col("_own_b.n") - _differing(F.col("_own_a.sketch"), F.col("_own_b.sketch"))) / 2)
     pairs = pairs.where(_similar(most, F.col("_own_a.n"), F.col("_own_b.n"), percent))
     pairs = stored(pairs.select("a", "b", F.col("_own_a.picked").alias("_a"), F.col("_own_b.picked").alias("_b")), "candidates")
     texts = stored(_asked_texts(docs, pairs.select(F.explode(F.array("_a", "_b")).alias("picked"))), "candidate_texts")
@@ -193,7 +208,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & once & _may_be_similar("x", "y", percent))
     a, b = F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
     pairs = pairs.select(a, b, F.col("x.key").alias("key"), F.least("x.need", "y.need").alias("need")).groupBy("a", "b").agg(F.count_distinct("key").alias("_shared"), F.first("need").alias("need"))
-    more = _verified(docs, pairs.where("_shared >= need").select("a", "b"), nodes, size, percent)
+    more = stored(_verified(docs, pairs.where("_shared >= need").select("a", "b"), nodes, size, percent), "other_links")
 
     groups = connected_components(links.union(more))
     labelled = signed.select("doc_id", "n", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))

@@ -49,6 +49,14 @@ def test_near_duplicates_equal_brute_force(spark, rows):
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
 
 
+def test_near_duplicates_among_long_texts(spark):
+    """Similar sets whose sketches differ in length link; sets of the same size with other words do not."""
+    text = words(3, 4300).split()
+    rows = [(7, " ".join(text)), (3, " ".join(text[:4000])), (5, words(4, 4300)), (9, " ".join([*text[:2000], *words(5, 2300).split()]))]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {7: 3, 3: 3, 5: 5, 9: 9}
+
+
 def test_repeated_strings_equal_brute_force(spark, rows):
     texts = [((1 << 63) - 1 if r[0] is None else r[0], (r[1] or "").encode()) for r in rows]
     first = {}
