@@ -424,7 +424,7 @@ def tag_counts_by_country_dedup(spark: SparkSession, d: str) -> DataFrame:
 def approx_top_tags_by_country(spark: SparkSession, d: str) -> DataFrame:
     """Approximate top 10 tags per country from bounded sketches (e = 0.001)."""
     occ = tag_occurrences(_dump(spark, d).select("value"), _boxes(spark, d))
-    return sketches.approx_top_items(occ, ["country"], "tag", k=K, error=0.001).select("country", "tag", "cnt", "rank")
+    return sketches.approx_top_items(occ, ["country"], "tag", k=K, error=0.001, few_groups=True).select("country", "tag", "cnt", "rank")
 
 
 def approx_distinct_tags_per_country(spark: SparkSession, d: str) -> DataFrame:

@@ -3,6 +3,9 @@
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from geotally.operators.sketches import approx_top_items
 from geotally.plans import queries as q
 
 
@@ -41,6 +44,21 @@ def test_approx_top_tags_by_country(spark, data_root):
         _check_top(rows[c], exact, sum(exact.values()), 10, 0.001)
 
 
+def test_more_equally_frequent_items_than_the_sketch_holds(spark):
+    """All K ranks are filled, within the bounds, for flat counts with and without a heavy item."""
+    flat = spark.range(40_000).select(F.lit("flat").alias("g"), F.format_string("t%05d", F.col("id")).alias("tag"))
+    heavy = flat.select(F.lit("heavy").alias("g"), "tag").union(spark.range(20_000).select(F.lit("heavy"), F.lit("top")))
+    few = spark.createDataFrame([("few", "a"), ("few", "a"), ("few", "b"), (None, "c")], "g string, tag string")
+    rows = {}
+    for r in approx_top_items(flat.union(heavy).union(few), ["g"], "tag", k=10, error=0.01).collect():
+        rows.setdefault(r.g, []).append(r)
+    exact = {f"t{i:05d}": 1 for i in range(40_000)}
+    _check_top(rows["flat"], exact, 40_000, 10, 0.01)
+    _check_top(rows["heavy"], exact | {"top": 20_000}, 60_000, 10, 0.01)
+    assert [(r.tag, r.cnt, r.rank) for r in rows["few"]] == [("a", 2, 1), ("b", 1, 2)]
+    assert [(r.tag, r.cnt, r.rank) for r in rows[None]] == [("c", 1, 1)]
+
+
 def test_approx_distinct(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     exact = Counter()
