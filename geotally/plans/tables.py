@@ -13,6 +13,8 @@ several days in one commit gives the same table as merging them one by one.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +61,16 @@ def latest_photo(df: DataFrame) -> DataFrame:
     return latest.select(*[f.name for f in PHOTO_TABLE_SCHEMA.fields])
 
 
+def landed_between(rows: DataFrame, first: str, last: str) -> DataFrame:
+    """Rows that landed on the UTC days ``first`` to ``last``.
+
+    The range is on ``arrived_at`` itself, so the scan skips files and row
+    groups of other days.
+    """
+    start, end = (datetime.fromisoformat(day).replace(tzinfo=UTC) for day in (first, last))
+    return rows.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end + timedelta(days=1))))
+
+
 def photo_table(spark: SparkSession, root: str) -> FoldingTable:
     """The versioned photo table stored under ``root``.
 
@@ -89,7 +101,7 @@ def merge_photo_days(spark: SparkSession, dump: DataFrame, root: str, days_per_c
     table = photo_table(spark, root)
     rows = photo_batches(dump)
     for group in _commit_groups(batch_days(dump), days_per_commit):
-        table.merge(rows, "batch", group)
+        table.merge(landed_between(rows, group[0], group[-1]), "batch", group)
     return table
 
 
@@ -117,8 +129,8 @@ def merge_tag_count_days(
 ) -> VersionedTable:
     """Merge each landing day's tag occurrences into the count table at ``root``."""
     table = tag_count_table(spark, root)
-    staged = dump.select("value", landing_day().cast("string").alias("batch"))
+    staged = dump.select("value", "arrived_at", landing_day().cast("string").alias("batch"))
     occ = tag_occurrences(staged, boxes)
     for group in _commit_groups(batch_days(dump), days_per_commit):
-        table.merge(occ, "batch", group)
+        table.merge(landed_between(occ, group[0], group[-1]), "batch", group)
     return table

@@ -60,3 +60,15 @@ def test_small_inputs_are_spread_and_large_ones_left(spark, sf001):
     assert "RoundRobinPartitioning" in _plan(spread)
     raw = spark.read.parquet(table_path(sf001, "photo_dump"))
     assert "RoundRobinPartitioning" not in _plan(spread_small_input(raw, max_bytes=10))
+
+
+def test_merging_a_day_reads_only_that_day(spark, sf001):
+    from geotally.operators.tags import tag_occurrences
+    from geotally.plans import tables
+    from geotally.sources.tables import read_table
+
+    dump = read_table(spark, sf001, "photo_dump").select("value", "arrived_at", tables.landing_day().alias("batch"))
+    day = tables.batch_days(dump)[3]
+    occ = tables.landed_between(tag_occurrences(dump, read_table(spark, sf001, "country_boxes")), day, day)
+    assert re.search(r"PushedFilters: \[[^\n]*GreaterThanOrEqual\(arrived_at", _plan(occ))
+    assert [str(r.batch) for r in occ.select("batch").distinct().collect()] == [day]
