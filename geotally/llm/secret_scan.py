@@ -2,9 +2,10 @@
 
 Each text starts a worklist. A layer is scanned; then its URL escapes, Unicode
 escapes, base64 runs and compressed data are unwrapped to new layers, until no
-layer gives a new one. A layer that was seen before in the same text is not
-opened again, so cycles end. Every layer knows where its characters come from,
-and what is found in it is reported at its place in the original text.
+layer gives a new one. Every layer knows where its characters come from, and
+what is found in it is reported at its place in the original text. A layer that
+was seen before at the same place is not opened again, so cycles end, while
+equal layers at different places are all reported.
 """
 
 from __future__ import annotations
@@ -51,6 +52,10 @@ class Layer:
     ends: list[int]
     exact: list[bool]
 
+    def key(self) -> tuple:
+        """Equal for layers with the same text from the same places."""
+        return self.text, tuple(self.starts), tuple(self.origins), tuple(self.ends)
+
     def place(self, start: int, end: int) -> tuple[int, int]:
         """The original's range that holds this layer's ``[start, end)``."""
         a, b = bisect_right(self.starts, start) - 1, bisect_right(self.starts, end - 1) - 1
@@ -144,7 +149,7 @@ def find_secrets(text: str, most: int = 16 << 20) -> tuple[list[Span], list[Span
     compressed piece may unfold to in memory; what lies beyond is not read.
     """
     openly = sorted(scan(text))
-    found, seen = set(openly), {text}
+    found, seen = set(openly), set()
     work = [Layer(text, [0], [0], [len(text)], [True])]
     while work:
         layer = work.pop()
@@ -163,8 +168,8 @@ def find_secrets(text: str, most: int = 16 << 20) -> tuple[list[Span], list[Span
                 start, end = layer.place(*m.span())
                 inner.append(Layer(plain, [0], [start], [end], [False]))
         for new in inner:
-            if new is not None and new.text not in seen:
-                seen.add(new.text)
+            if new is not None and (key := new.key()) not in seen:
+                seen.add(key)
                 work.append(new)
                 for start, kind, end in scan(new.text):
                     if new.decoded(start, end):

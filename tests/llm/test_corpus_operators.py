@@ -100,6 +100,13 @@ def test_secrets_in_nested_layers():
     assert secret_scan.find_secrets("") == ([], [])
 
 
+def test_equal_encoded_secrets_are_all_reported():
+    """The credential is made up for the test."""
+    run = base64.b64encode(b"my password = hunter2222").decode()
+    text = f"first {run} then {run} and %41 {run}"
+    assert [text[a:b] for a, _, b in secret_scan.find_secrets(text)[1]] == [run] * 3
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_bpe_equals_the_tokenizer_library(spark, rows):
     from tokenizers import Tokenizer
