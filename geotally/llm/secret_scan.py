@@ -127,7 +127,7 @@ def _unescaped(layer: Layer, escapes: re.Pattern, decode) -> Layer | None:
 
 
 def _opened(data: bytes, most: int) -> str | None:
-    """Readable text in decoded bytes, decompressed up to ``most`` bytes."""
+    """The text in decoded bytes, decompressed up to ``most`` bytes."""
     for _ in range(32):
         if not data.startswith(COMPRESSED):
             break
@@ -136,10 +136,9 @@ def _opened(data: bytes, most: int) -> str | None:
         except zlib.error:
             break
     try:
-        text = data.decode()
+        return data.decode() or None
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
 
 
 def find_secrets(text: str, most: int = 16 << 20) -> tuple[list[Span], list[Span]]:

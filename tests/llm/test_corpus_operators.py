@@ -107,6 +107,13 @@ def test_equal_encoded_secrets_are_all_reported():
     assert [text[a:b] for a, _, b in secret_scan.find_secrets(text)[1]] == [run] * 3
 
 
+@pytest.mark.parametrize("char", ["\u00a0", "\u3000", "\u00ad", "\u200d", "\ufeff", "\x00"])
+def test_encoded_texts_may_hold_unprintable_characters(char):
+    """The credential is made up for the test."""
+    run = base64.b64encode(f"{char}my password = hunter2222".encode()).decode().rstrip("=")
+    assert secret_scan.find_secrets(run)[1] == [(0, 0, len(run))]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_bpe_equals_the_tokenizer_library(spark, rows):
     from tokenizers import Tokenizer
