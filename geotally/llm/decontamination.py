@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from geotally.llm.frames import broadcast_if_small, stored
 
-#: Word offsets that each mask compares, within windows of 11 words.
-MASKS = ((0, 1, 2, 4, 7, 9, 10), (0, 2, 3, 6, 7, 8, 10))
+#: Word offsets that each mask compares. Wherever 3 of 12 words are replaced, one
+#: mask fits between them; so it does for 3 of 13 and for 2 of 11.
+MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 5, 6, 7), (0, 1, 2, 9, 10, 11), (0, 1, 3, 4, 6, 7), (0, 1, 3, 5, 7, 9), (0, 1, 3, 8, 10, 11), (0, 1, 4, 6, 8, 9))
+#: Items of fewer words are too short to tell from chance.
+LEAST_WORDS = 11
 SPACES = " \t\n\x0b\x0c\r"
 
 
@@ -25,19 +28,19 @@ def word_codes(text: str) -> Column:
 
 
 def _seed_rows(df: DataFrame, key: str) -> DataFrame:
-    """``(key, _at, _seed)``: a 64-bit seed for every mask at every window of ``_words``.
+    """``(key, _at, _seed)``: a 64-bit seed for every mask at every place in ``_words`` where it fits.
 
     The seeds are computed after positions are exploded, in compiled code that
     reads the one word array in place; only rows that the next join keeps are
-    ever written out.
+    ever written out. One short expression serves all masks, since Java leaves
+    long methods uncompiled.
     """
-    last = F.size("_words") - max(m[-1] for m in MASKS)
-    turns = F.when(last > 0, F.sequence(F.lit(0), last * len(MASKS) - 1))
+    turns = F.when(F.size("_words") > 0, F.sequence(F.lit(0), F.size("_words") * len(MASKS) - 1))
     rows = df.select(key, "_words", F.explode(turns).alias("_turn"))
-    at, mask = F.floor(F.col("_turn") / len(MASKS)).cast("int"), F.col("_turn") % len(MASKS)
-    rows = rows.select(key, "_words", at.alias("_at"), mask.alias("_mask"))
-    seeds = [F.when(F.col("_mask") == k, F.xxhash64(F.lit(k), *[F.get(F.col("_words"), F.col("_at") + o) for o in m])) for k, m in enumerate(MASKS)]
-    return rows.select(key, "_at", F.coalesce(*seeds).alias("_seed"))
+    rows = rows.select(key, "_words", F.expr(f"int(_turn div {len(MASKS)})").alias("_at"), (F.col("_turn") % len(MASKS)).alias("_mask"))
+    offsets = [F.get(F.lit([m[k] for m in MASKS]), F.col("_mask")) for k in range(len(MASKS[0]))]
+    rows = rows.where(F.col("_at") + offsets[-1] < F.size("_words"))
+    return rows.select(key, "_at", F.xxhash64("_mask", *[F.get("_words", F.col("_at") + o) for o in offsets]).alias("_seed"))
 
 
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text", window: int = 13, min_equal: float = 0.75) -> DataFrame:
@@ -52,7 +55,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     reported once with its best window.
     """
     items = stored(items.select(F.col(item_id).alias("item_id"), word_codes(text).alias("_words")), "benchmark_words")
-    seeds = stored(_seed_rows(items.dropDuplicates(), "item_id").select("item_id", F.col("_at").alias("_item_at"), "_seed").distinct(), "benchmark_seeds")
+    seeds = stored(_seed_rows(items.where(F.size("_words") >= LEAST_WORDS).dropDuplicates(), "item_id").select("item_id", F.col("_at").alias("_item_at"), "_seed").distinct(), "benchmark_seeds")
     found = _seed_rows(docs.select(F.col(doc_id).alias("doc_id"), word_codes(text).alias("_words")), "doc_id")
     hits = found.join(broadcast_if_small(seeds), "_seed").select("doc_id", "item_id", (F.col("_at") - F.col("_item_at")).alias("_shift"))
     hits = stored(hits.distinct(), "benchmark_hits")

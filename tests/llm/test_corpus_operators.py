@@ -2,6 +2,7 @@
 
 import base64
 import gzip
+import itertools
 import os
 import random
 import urllib.parse
@@ -138,6 +139,21 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert {r.equal_words for r in found if r.doc_id == 1} == {13}
 
 
+@pytest.mark.parametrize(("length", "replaced"), [(11, 2), (12, 3), (13, 3), (15, 4)])
+def test_benchmark_passages_with_words_replaced_anywhere(spark, length, replaced):
+    passage = words(5, length).split()
+    span = min(length, 13)
+    docs, expected = [], {}
+    for i, gone in enumerate(itertools.combinations(range(length), replaced)):
+        docs.append((i, " ".join("other" if k in gone else w for k, w in enumerate(passage))))
+        equal = max(span - sum(a <= k < a + span for k in gone) for a in range(length - span + 1))
+        if equal >= 0.75 * span:
+            expected[i] = equal
+    items = spark.createDataFrame([(7, " ".join(passage))], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {r.doc_id: r.equal_words for r in found} == expected
+
+
 def test_site_boilerplate(spark):
     docs = [(i, f"page {i}\nmenu\n\n", "a", "x") for i in range(20)] + [(30, "menu\nonly here", "b", "x"), (31, None, None, "x")]
     got = {r.doc_id: r for r in line_frequency.drop_site_boilerplate(spark.createDataFrame(docs, DOCS)).collect()}
