@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +37,11 @@ UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 
+#: Decoded data is read in pieces of so many bytes.
+PIECE = 1 << 20
+#: After these no secret and no encoded run goes on, whatever is decoded around them.
+BREAK = re.compile(r"""[^A-Za-z0-9+/_.=\-"'\x20:%\\\r\n]|\n\n|[G-Zg-z]\x20+(?=[A-Za-z0-9])""")
+
 Span = tuple[int, int, int]  # start, number of the kind, end
 
 
@@ -54,7 +62,8 @@ class Layer:
 
     def key(self) -> tuple:
         """Equal for layers with the same text from the same places."""
-        return self.text, tuple(self.starts), tuple(self.origins), tuple(self.ends)
+        digest = hashlib.blake2b(self.text.encode("utf-8", "surrogatepass")).digest()
+        return digest, tuple(self.starts), tuple(self.origins), tuple(self.ends)
 
     def place(self, start: int, end: int) -> tuple[int, int]:
         """The original's range that holds this layer's ``[start, end)``."""
@@ -126,54 +135,111 @@ def _unescaped(layer: Layer, escapes: re.Pattern, decode) -> Layer | None:
     return out
 
 
-def _opened(data: bytes, most: int) -> str | None:
-    """The text in decoded bytes, decompressed up to ``most`` bytes."""
-    for _ in range(32):
-        if not data.startswith(COMPRESSED):
-            break
-        try:
-            data = zlib.decompressobj(wbits=47).decompress(data, most)
-        except zlib.error:
-            break
-    try:
-        return data.decode() or None
-    except UnicodeDecodeError:
-        return None
+def _slices(data: bytes) -> Iterator[bytes]:
+    return (data[i : i + PIECE] for i in range(0, len(data), PIECE))
 
 
-def find_secrets(text: str, most: int = 16 << 20) -> tuple[list[Span], list[Span]]:
+def _unfolded(source: Callable[[], Iterator[bytes]]) -> Iterator[bytes]:
+    """What compressed data unfolds to, over all its members, up to damaged data."""
+    pieces = source()
+    data = next(pieces, b"")
+    try:
+        while data.startswith(COMPRESSED):
+            unzip = zlib.decompressobj(wbits=47)
+            while not unzip.eof:
+                piece = unzip.decompress(data, PIECE)
+                if piece:
+                    yield piece
+                data = unzip.unconsumed_tail
+                if not data and len(piece) < PIECE and not unzip.eof:
+                    data = next(pieces, b"")
+                    if not data:
+                        return
+            data = unzip.unused_data.lstrip(b"\0")
+            while len(data) < 2 and (more := next(pieces, b"")):
+                data = (data + more).lstrip(b"\0")
+    except zlib.error:
+        return
+
+
+def _decoded(source: Callable[[], Iterator[bytes]]) -> Iterator[str]:
+    """The bytes as UTF-8; a character cut off at the very end is left out."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    return (decoder.decode(piece) for piece in source())
+
+
+def _stretches(source: Callable[[], Iterator[bytes]]) -> Iterator[str]:
+    """The text in stretches that can be scanned alone; none if it is not UTF-8."""
+    try:
+        for _ in _decoded(source):
+            pass
+    except UnicodeDecodeError:
+        return
+    held = []
+    for text in _decoded(source):
+        cut = BREAK.search(text, max(len(text) - 4096, 0)) or BREAK.search(text) if len(text) > 4096 else None
+        if cut:
+            yield "".join([*held, text[: cut.end()]])
+            held = [text[cut.end() :]]
+        else:
+            held.append(text)
+    yield "".join(held)
+
+
+def _texts(data: bytes) -> Iterator[str]:
+    """The texts in decoded bytes and in all that they unfold to."""
+    source, seen = partial(_slices, data), set()
+    while True:
+        yield from _stretches(source)
+        first = next(source(), b"")
+        if not first.startswith(COMPRESSED) or first in seen:  # data that unfolds to itself ends here
+            return
+        seen.add(first)
+        source = partial(_unfolded, source)
+        pieces = source()
+        whole = next(pieces, b"")
+        if next(pieces, None) is None:
+            source = partial(_slices, whole)
+
+
+def _inner(layer: Layer) -> Iterator[Layer]:
+    """The layers that one step of decoding gives."""
+    if "%" in layer.text and (new := _unescaped(layer, URL_ESCAPES, _url)):
+        yield new
+    if "\\u" in layer.text and (new := _unescaped(layer, UNICODE_ESCAPES, _unicode)):
+        yield new
+    for m in BASE64_RUN.finditer(layer.text):
+        run = m[0].rstrip("=")
+        if len(run) % 4 != 1:
+            start, end = layer.place(*m.span())
+            for text in _texts(_base64(run)):
+                yield Layer(text, [0], [start], [end], [False])
+
+
+def _base64(run: str) -> bytes:
+    return base64.b64decode(run.translate({45: "+", 95: "/"}) + "=" * (-len(run) % 4))
+
+
+def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Spans that stand openly, and all spans including those in nested layers.
 
-    Both are sorted by start, then kind. ``most`` bounds the bytes that one
-    compressed piece may unfold to in memory; what lies beyond is not read.
+    Both are sorted by start, then kind. Compressed data is read to its end,
+    a piece at a time; memory holds its longest stretch without a ``BREAK``.
     """
     openly = sorted(scan(text))
     found, seen = set(openly), set()
-    work = [Layer(text, [0], [0], [len(text)], [True])]
+    work = [_inner(Layer(text, [0], [0], [len(text)], [True]))]
     while work:
-        layer = work.pop()
-        inner = []
-        if "%" in layer.text:
-            inner.append(_unescaped(layer, URL_ESCAPES, _url))
-        if "\\u" in layer.text:
-            inner.append(_unescaped(layer, UNICODE_ESCAPES, _unicode))
-        for m in BASE64_RUN.finditer(layer.text):
-            run = m[0].rstrip("=")
-            if len(run) % 4 == 1:
-                continue
-            data = base64.b64decode(run.translate({45: "+", 95: "/"}) + "=" * (-len(run) % 4))
-            plain = _opened(data, most)
-            if plain is not None:
-                start, end = layer.place(*m.span())
-                inner.append(Layer(plain, [0], [start], [end], [False]))
-        for new in inner:
-            if new is not None and (key := new.key()) not in seen:
-                seen.add(key)
-                work.append(new)
-                for start, kind, end in scan(new.text):
-                    if new.decoded(start, end):
-                        first, last = new.place(start, end)
-                        found.add((first, kind, last))
+        new = next(work[-1], None)
+        if new is None:
+            work.pop()
+        elif new.text and (key := new.key()) not in seen:
+            seen.add(key)
+            work.append(_inner(new))
+            for start, kind, end in scan(new.text):
+                if new.decoded(start, end):
+                    first, last = new.place(start, end)
+                    found.add((first, kind, last))
     return openly, sorted(found)
 
 

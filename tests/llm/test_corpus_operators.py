@@ -115,6 +115,26 @@ def test_encoded_texts_may_hold_unprintable_characters(char):
     assert secret_scan.find_secrets(run)[1] == [(0, 0, len(run))]
 
 
+def test_compressed_texts_are_read_to_their_end():
+    """The credentials are made up for the test."""
+    secret = b"my password = hunter2222"
+    long = "é, word ".encode() * (2 << 20)
+    deep = secret
+    for _ in range(1500):
+        deep = gzip.compress(deep, 0)
+    for data in (gzip.compress(long + secret), gzip.compress(b"x, " + long) + gzip.compress(secret), gzip.compress(b"first, ") + gzip.compress(secret), deep, b"x^2, " + secret):
+        run = base64.b64encode(data).decode()
+        assert secret_scan.find_secrets(run)[1] == [(0, 0, len(run))]
+
+
+def test_secrets_across_pieces(monkeypatch):
+    """The credentials are made up for the test."""
+    monkeypatch.setattr(secret_scan, "PIECE", 5000)
+    for n in range(4960, 5010, 3):
+        run = base64.b64encode(gzip.compress(b"word " * (n // 5) + b"-" * (n % 5) + b" password%3D hunter2222 and more " + b"word " * 2000)).decode()
+        assert secret_scan.find_secrets(run)[1] == [(0, 0, len(run))]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_bpe_equals_the_tokenizer_library(spark, rows):
     from tokenizers import Tokenizer
