@@ -35,6 +35,9 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 lines joined by single line breaks.
+WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]+)+={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 
 #: Decoded data is read in pieces of so many bytes.
@@ -214,6 +217,42 @@ def _inner(layer: Layer) -> Iterator[Layer]:
             start, end = layer.place(*m.span())
             for text in _texts(_base64(run)):
                 yield Layer(text, [0], [start], [end], [False])
+    for m in WRAPPED.finditer(layer.text) if "\n" in layer.text else ():
+        for data, *span in _unwrapped(layer.text, *m.span()):
+            start, end = layer.place(*span)
+            for text in _texts(data):
+                yield Layer(text, [0], [start], [end], [False])
+
+
+def _unwrapped(text: str, start: int, end: int) -> Iterator[tuple[bytes, int, int]]:
+    """Data that goes on over several of the lines in ``[start, end)``, and where it stands.
+
+    Words alone on a line look like base64 too, so a text ends before the first
+    line that does not continue it as UTF-8, and the next one may start there.
+    """
+    lines = [m.span() for m in LINE.finditer(text, start, end)]
+    at = 0
+    while at < len(lines) - 1:
+        run, last = "", at
+        decoder = codecs.getincrementaldecoder("utf-8")()
+        parts = []
+        for k in range(at, len(lines)):
+            line = text[slice(*lines[k])].rstrip("=")
+            run += line
+            whole = len(run) if k == len(lines) - 1 and len(run) % 4 != 1 else len(run) // 4 * 4
+            data, run = _base64(run[:whole]), run[whole:]
+            if k == at and data.startswith(COMPRESSED):
+                joined = "".join(text[a:b] for a, b in lines[at:]).rstrip("=")
+                yield _base64(joined[: len(joined) - (len(joined) % 4 == 1)]), lines[at][0], end
+            try:
+                decoder.decode(data)
+            except UnicodeDecodeError:
+                break
+            parts.append(data)
+            last = k
+        if last > at:
+            yield b"".join(parts), lines[at][0], lines[last][1]
+        at = max(last, at + 1)
 
 
 def _base64(run: str) -> bytes:

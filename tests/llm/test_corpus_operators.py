@@ -127,6 +127,18 @@ def test_compressed_texts_are_read_to_their_end():
         assert secret_scan.find_secrets(run)[1] == [(0, 0, len(run))]
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_wrapped_base64_is_decoded_together(line_break):
+    """The credentials are made up for the test."""
+    secret = b"x" * 46 + b"password = hunter2222 and what follows it"
+    noise = random.Random(4).randbytes(300).hex().encode()
+    for data in (secret, gzip.compress(noise.replace(b"a", b", ") + b" " + secret)):
+        run = base64.encodebytes(data).decode().strip().replace("\n", line_break)
+        for before, after in (("", ""), ("Certificate-of-the-page" + line_break, ""), ("see: ", " and so on")):
+            text = before + run + after
+            assert (len(before), 0, len(before) + len(run)) in secret_scan.find_secrets(text)[1]
+
+
 def test_secrets_across_pieces(monkeypatch):
     """The credentials are made up for the test."""
     monkeypatch.setattr(secret_scan, "PIECE", 5000)
