@@ -38,6 +38,22 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+#: A key is hot if more than one row in this many holds it, so there are fewer hot keys than this.
+HOT_SHARE = 1000
+
+
+def join_hot_keys(rows: DataFrame, table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with a ``table`` that holds each value of ``key`` once.
+
+    ``keys`` has the number of ``rows`` of each value. The few hot values are
+    joined where their rows lie, so no task gets all rows of one value.
+    """
+    total = keys.agg(F.sum("rows")).first()[0] or 0
+    hot = F.broadcast(keys.where(F.col("rows") * HOT_SHARE > total).select(key))
+    there = rows.join(F.broadcast(table.join(hot, key)), key)
+    return there.unionByName(rows.join(hot, key, "left_anti").join(table, key))
+
+
 def long_rows(df: DataFrame, rows: int = 1000) -> DataFrame:
     """Hand rows with texts to Python in batches of ``rows``, which then fit in memory.
 

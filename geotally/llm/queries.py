@@ -6,10 +6,13 @@ what these produce: checksums and counts instead of long texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import bpe, decontamination, line_frequency, near_duplicates, nearest, secret_scan, sharding, suffix_dedup, toxicity
+from geotally.llm import bpe, decontamination, line_frequency, near_duplicates, nearest, secret_scan, sharding, suffix_dedup, token_counts, toxicity
+from geotally.sources import storage
 from geotally.sources.tables import table_path
 
 
@@ -76,3 +79,11 @@ def byte_shards(spark: SparkSession, d: str) -> DataFrame:
     rows = _table(spark, d, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
     placed = sharding.shard_by_bytes(rows, "size", "text_hash", "doc_id", shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_token_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
+    tokenizer = token_counts.TokenizerFile(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = _table(spark, d, "documents").select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "text")
+    counted = token_counts.count_tokens(docs, tokenizer, storage.work_dir(spark, "token_counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
