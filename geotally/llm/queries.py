@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import bpe, decontamination, line_frequency, near_duplicates, nearest, secret_scan, sharding, suffix_dedup, token_counts, toxicity
+from geotally.llm import bpe, decontamination, line_frequency, near_duplicates, nearest, secret_scan, sharding, suffix_dedup, token_alignment, token_counts, toxicity
 from geotally.sources import storage
 from geotally.sources.tables import table_path
 
@@ -87,3 +87,13 @@ def document_token_counts(spark: SparkSession, d: str) -> DataFrame:
     docs = _table(spark, d, "documents").select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "text")
     counted = token_counts.count_tokens(docs, tokenizer, storage.work_dir(spark, "token_counts"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def document_token_alignment(spark: SparkSession, d: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual these matches are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as first, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as second:
+        aligned = token_alignment.align_tokens(_table(spark, d, "documents").select("doc_id", "text"), first.read(), second.read())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = token_alignment.link_strengths(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
