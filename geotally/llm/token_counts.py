@@ -21,15 +21,17 @@ from geotally.llm.frames import BROADCAST_ROWS, join_hot_keys, stored
 from geotally.sources import storage
 
 COUNTS_SCHEMA = "digest binary, n_tokens long"
-#: Texts that the tokenizer gets at once, and about the characters that it gets of a very long one.
-TEXTS_AT_ONCE, PART = 64, 1_000_000
+TEXTS_AT_ONCE = 200
+#: Distinct words whose counts a task keeps; then it starts anew.
+KEPT_WORDS = 500_000
 
 
 class TokenizerFile:
     """A tokenizer of the tokenizers (``.json``) or sentencepiece (``.model``) library.
 
-    ``joins_blanks`` tells that it reads each run of white space as one space,
-    so texts that differ in nothing else have the same tokens.
+    ``joins_blanks`` tells that it reads each run of white space as one space
+    and drops these between words, so texts that differ in nothing else have the
+    same tokens, and no token depends on the words around it.
     """
 
     def __init__(self, path: str):
@@ -38,24 +40,24 @@ class TokenizerFile:
         self.is_json = path.endswith(".json")
         normalizer = (json.loads(self.content)["normalizer"] or {}) if self.is_json else {}
         steps = normalizer.get("normalizers", [normalizer])
-        self.joins_blanks = any(s.get("pattern") == {"Regex": "\\s+"} and s.get("content") == " " for s in steps)
+        self.joins_blanks = any(s.get("pattern") == {"Regex": "\\s+"} and s.get("content") == " " for s in steps) and self._drops_blanks()
         self.version = hashlib.sha256(self.content).hexdigest()
 
+    def _drops_blanks(self) -> bool:
+        from tokenizers import Tokenizer
+
+        return len(Tokenizer.from_str(self.content.decode()).encode(" ", add_special_tokens=False)) == 0
+
     def normalised(self, text: Column) -> Column:
         """The content whose digest is stored; it has the tokens of ``text``."""
         text = F.coalesce(text, F.lit(""))
         return F.regexp_replace(text, "[ \\t\\r\\n]+", " ") if self.joins_blanks else text
 
-    def parts(self, text: str) -> Iterator[str]:
-        """A text in parts cut before a space, if that changes no token."""
-        at = 0
-        while self.joins_blanks and len(text) - at > PART and (cut := text.find(" ", at + PART)) > 0:
-            yield text[at:cut]
-            at = cut
-        yield text[at:]
-
     def counter(self) -> Callable[[list[str]], list[int]]:
-        """A function that counts the tokens of normalised texts, without begin, end or padding."""
+        """A function that counts the tokens of normalised texts, without begin, end or padding.
+
+        If white space only parts words, each distinct word is encoded once.
+        """
         if not self.is_json:
             import sentencepiece
 
@@ -69,9 +71,19 @@ class TokenizerFile:
         tokenizer.no_padding()
 
         def count(texts: list[str]) -> list[int]:
-            return [sum(len(tokenizer.encode(p, add_special_tokens=False)) for p in self.parts(t)) for t in texts]
+            return [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        known: dict[str, int] = {}
+
+        def count_by_words(texts: list[str]) -> list[int]:
+            if len(known) > KEPT_WORDS:
+                known.clear()
+            split = [t.split(" ") for t in texts]
+            new = list(set().union(*split) - known.keys())
+            known.update(zip(new, count(new), strict=True))
+            return [sum(map(known.__getitem__, words)) for words in split]
 
-        return count
+        return count_by_words if self.joins_blanks else count
 
 
 def stored_counts(spark: SparkSession, cache: str, tokenizer: TokenizerFile) -> DataFrame:

@@ -50,12 +50,12 @@ def test_known_contents_are_not_encoded_again(spark, scratch_dir, path, monkeypa
     assert spark.read.parquet(f"{scratch_dir}/{tokenizer.version}").count() == 4
 
 
-def test_long_texts_in_parts_and_empty_tables(spark, scratch_dir, path, monkeypatch):
-    monkeypatch.setattr(token_counts, "PART", 10)
+def test_long_texts_and_empty_tables(spark, scratch_dir, path, monkeypatch):
+    monkeypatch.setattr(token_counts, "KEPT_WORDS", 3)
     tokenizer = token_counts.TokenizerFile(path)
-    text = "it's a longer text, cut before blanks <|endoftext|> many times over" * 3
-    assert len(list(tokenizer.parts(text))) > 5
-    assert tokenizer.counter()([text]) == expected(path, [text])
+    count = tokenizer.counter()
+    text = "it's a longer text, with ΣΑΣ and<|endoftext|> many times over" * 3000
+    assert count([text]) == expected(path, [text]) == count([text])
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert token_counts.count_tokens(empty, tokenizer, scratch_dir).collect() == []
 
