@@ -10,10 +10,12 @@ composed as a tree.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import pickle
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -33,8 +35,8 @@ RANGE = 1 << 18
 #: Fragments that a task composes at once.
 FAN_IN = 8
 TEXTS_AT_ONCE = 200
-#: About the bytes of alignments that a task remembers.
-MEMORY = 100_000_000
+#: About the bytes of alignments that a Python worker remembers.
+MEMORY = 80_000_000
 #: Id pairs whose counts a task holds at once, 16 bytes each.
 PAIRS_AT_ONCE = 4_000_000
 PAIR = np.dtype("<i8")
@@ -91,6 +93,8 @@ NOTHING = Fragment(NO_TOKENS, None, NO_TOKENS)
 def close(tokens: Tokens) -> Groups:
     """The groups of tokens that start and end together."""
     a, a_ends, b, b_ends = tokens
+    if len(a) == len(b) == 1:
+        return Groups(1, 1, 1, f"{a[0]}|{b[0]}", array("q", [a[0] << 32 | b[0]]).tobytes())
     i = j = a_from = b_from = 0
     links, groups = [], []
     while i < len(a):
@@ -101,7 +105,7 @@ def close(tokens: Tokens) -> Groups:
         if a_end == b_end:
             groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
             a_from, b_from = i, j
-    return Groups(len(a), len(b), len(groups), ";".join(groups), np.array(links, PAIR).tobytes())
+    return Groups(len(a), len(b), len(groups), ";".join(groups), array("q", links).tobytes())
 
 
 def fragment(tokens: Tokens) -> Fragment:
@@ -163,15 +167,18 @@ class Aligner:
     def tokens(self, pieces: list[str], start: int = 0) -> Iterator[Tokens | None]:
         """The tokens of each piece on its own; None if they don't spell it."""
         b_texts = [p.removeprefix(" ") for p in pieces]  # the model puts the space back
-        for piece, text, a, b in zip(pieces, b_texts, self.a.encode_batch(pieces, add_special_tokens=False), self.b.encode(b_texts, num_threads=1), strict=True):
+        for piece, text, a, b in zip(pieces, b_texts, self.a.encode_batch_fast(pieces, add_special_tokens=False), self.b.encode(b_texts, num_threads=1), strict=True):
             if text is piece or text == piece:
                 if b[:1] != [self.space]:
                     yield None
                     continue
                 del b[0]
-            spelt = piece.encode()
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a.ids], [self.b_bytes[i] for i in b]
-            yield Tokens(a.ids, list(accumulate(map(len, a_bytes))), b, list(accumulate(map(len, b_bytes)))) if b"".join(a_bytes) == spelt == b"".join(b_bytes) else None
+            ids = a.ids
+            a_bytes, b_bytes = [self.a_bytes[i] for i in ids], [self.b_bytes[i] for i in b]
+            if b"".join(a_bytes) == piece.encode() == b"".join(b_bytes):
+                yield Tokens(ids, list(accumulate(map(len, a_bytes))), b, list(accumulate(map(len, b_bytes))))
+            else:
+                yield None
 
     def learn(self, pieces: set[str]) -> None:
         """Align pieces that aren't known yet."""
@@ -236,6 +243,17 @@ class Aligner:
         return out
 
 
+_ALIGNERS: dict[str, Aligner] = {}
+
+
+def worker_aligner(version: str, tokenizers: Broadcast) -> Aligner:
+    """The aligner of this Python worker, which keeps what it knows for the tasks that follow."""
+    if version not in _ALIGNERS:
+        _ALIGNERS.clear()
+        _ALIGNERS[version] = Aligner(*tokenizers.value)
+    return _ALIGNERS[version]
+
+
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, links binary"
 
 
@@ -245,21 +263,21 @@ def _columns(found: list[Groups | None]) -> list[pa.Array]:
     return [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, types, strict=True)]
 
 
-def _align_long(docs: DataFrame, tokenizers: Broadcast, schema: T.StructType) -> DataFrame:
+def _align_long(docs: DataFrame, version: str, tokenizers: Broadcast, schema: T.StructType) -> DataFrame:
     """Align texts by byte ranges that any task may read."""
     names = schema.names
 
     def divide(batches):
-        aligner = Aligner(*tokenizers.value)
         for batch in batches:
+            aligner = worker_aligner(version, tokenizers)
             for n, text in enumerate(batch["text"]):
                 for part, (low, high, first, touched) in enumerate(aligner.ranges(text.as_py(), RANGE)):
                     row = batch.slice(n, 1)
                     yield pa.RecordBatch.from_arrays([row["doc"], row["row"], *[pa.array([x]) for x in (part, low, high, first, touched)]], ["doc", "row", "part", "low", "high", "first", "touched"])
 
     def read(batches):
-        aligner = Aligner(*tokenizers.value)
         for batch in batches:
+            aligner = worker_aligner(version, tokenizers)
             found = [aligner.range_fragment(*row.values()) for row in batch.select(["low", "high", "first", "touched"]).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc"], batch["row"], batch["part"], pa.array(map(pickle.dumps, found), pa.binary())], ["doc", "row", "part", "fragment"])
 
@@ -306,16 +324,17 @@ def align_tokens(docs: DataFrame, first: str, second: bytes, text: str = "text")
     rows = docs.select(F.struct(*others, F.lit(0).alias("_filler")).alias("doc"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     schema = T.StructType([rows.schema["doc"], *new])
     tokenizers = docs.sparkSession.sparkContext.broadcast((first, second))
+    version = hashlib.sha256(first.encode() + second).hexdigest()
 
     def run(batches):
-        aligner = Aligner(*tokenizers.value)
         for batch in batches:
+            aligner = worker_aligner(version, tokenizers)
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 yield pa.RecordBatch.from_arrays([part["doc"], *_columns(list(aligner.align(part["text"].to_pylist())))], schema.names)
 
     is_long = F.octet_length("text") > RANGE
-    aligned = rows.where(~is_long).mapInArrow(run, schema).union(_align_long(rows.where(is_long), tokenizers, schema))
+    aligned = rows.where(~is_long).mapInArrow(run, schema).union(_align_long(rows.where(is_long), version, tokenizers, schema))
     return aligned.select("doc.*", *new.names).drop("_filler")
 
 
