@@ -1,28 +1,14 @@
-"""Keyed tables maintained by merging batches: latest versions and running sums.
+"""Keyed results kept by batch: latest versions and running sums.
 
-A :class:`VersionedTable` lives in one folder of shared storage::
-
-    <root>/data/v=<n>-<token>/   data written by the merge of version n (Parquet)
-    <root>/log/v=<n>/            the commit record of version n (JSON)
-
-A merge writes its data folder first and the commit record last, so a merge
-stopped at any point leaves the previous version as the current one. The
-record names the data folders making up the version and what was merged so
-far, which makes re-applying a batch a no-op: the names of the batches, or for
-numbered batches that come in order only the last number. Readers always read
-the newest committed version, so the table stays readable between merges.
-
-A keyed merge rewrites the table from the previous version and the new rows
-in one distributed job (copy-on-write). An append-only table (``append``)
-writes only the new rows and lists the new folder next to the old ones.
+A :class:`BatchTable` keeps what each batch adds as a partition of its own.
+Spark replaces whole partitions, so a batch that comes again takes its own
+place and counts once, other batches stay as they are, and a stopped write
+leaves no part of a batch behind. Reading folds the batches, one row per key.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +16,8 @@ from pyspark.sql import types as T
 
 from geotally.sources import storage
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("parts", T.ArrayType(T.StringType())),
-        T.StructField("batches", T.ArrayType(T.StringType())),
-        T.StructField("last_number", T.LongType()),
-    ]
-)
+# True in the one row of each batch that only says that the batch is there.
+_MARK = "_is_mark"
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -53,193 +33,69 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], valu
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in fields])
 
 
-class VersionedTable:
-    """A keyed table in shared storage, updated by idempotent batch merges.
+def summing_fold(keys: Sequence[str], values: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A fold adding ``values`` up per ``keys`` as 64-bit integers."""
 
-    ``combine(current, new_rows)`` returns the next table from the current
-    one (``None`` before the first merge) and the rows of the new batches.
-    """
+    def fold(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: T.StructType,
-        combine: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
-        append: bool = False,
-    ) -> None:
-        if combine is None and not append:
-            raise ValueError("a keyed table needs a combine function")
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.combine = combine
-        self.append = append
-
-    def _versions(self) -> list[tuple[int, str]]:
-        """(version, folder) of every commit-record folder, newest first."""
-        found = []
-        for folder in storage.list_subfolders(self.spark, f"{self.root}/log"):
-            name = folder.rstrip("/").rsplit("/", 1)[-1]
-            if name.startswith("v=") and name[2:].isdigit():
-                found.append((int(name[2:]), folder))
-        return sorted(found, reverse=True)
-
-    def _next_version(self) -> int:
-        """One past every version folder, committed or left unfinished."""
-        versions = self._versions()
-        return versions[0][0] + 1 if versions else 0
-
-    def head(self) -> dict | None:
-        """The newest committed record, or None before the first merge.
-
-        Only folder names are listed; the record of the newest version whose
-        write completed is the only one read, so the cost does not grow with
-        the number of past merges.
-        """
-        for _, folder in self._versions():
-            if storage.is_complete(self.spark, folder):
-                rows = self.spark.read.schema(_LOG_SCHEMA).json(folder).collect()
-                if rows:
-                    return rows[0].asDict()
-        return None
-
-    def merged_batches(self) -> set[str]:
-        """Batch ids already merged into the current version."""
-        head = self.head()
-        return set(head["batches"]) if head else set()
+    return fold
 
-    def read(self) -> DataFrame:
-        """The current table (empty before the first merge)."""
-        head = self.head()
-        if head is None or not head["parts"]:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*head["parts"])
 
-    def merge(self, rows: DataFrame, batch_col: str, batch_ids: Sequence[str]) -> bool:
-        """Merge the rows of ``batch_ids`` not merged yet; True if a commit was made.
+class BatchTable:
+    """Rows of ``schema`` in a folder of shared storage, partitioned by batch.
 
-        ``rows`` carries ``batch_col`` naming each row's batch. Batches
-        already merged are skipped, so replaying a batch changes nothing.
-        """
-        head = self.head()
-        done = set(head["batches"]) if head else set()
-        todo = [str(b) for b in batch_ids if str(b) not in done]
-        if not todo:
-            return False
-        self._commit(head, rows.where(F.col(batch_col).cast("string").isin(todo)), batches=sorted(done | set(todo)))
-        return True
-
-    def merge_numbered(self, rows: DataFrame, number: int) -> bool:
-        """Merge batch ``number``, unless it or a later one was merged; True if a commit was made.
-
-        For batches numbered in the order they come, as a stream numbers them.
-        The commit record then keeps one size however many were merged.
-        """
-        head = self.head()
-        if head and head["last_number"] is not None and number <= head["last_number"]:
-            return False
-        self._commit(head, rows, last_number=number)
-        return True
-
-    def _commit(self, head: dict | None, new_rows: DataFrame, **merged) -> None:
-        """Write the next version: its data, then its commit record."""
-        parts = list(head["parts"]) if head else []
-        version = self._next_version()
-        data_path = f"{self.root}/data/v={version}-{uuid.uuid4().hex[:12]}"
-        if self.append:
-            nxt = new_rows if self.combine is None else self.combine(None, new_rows)
-            parts = parts + [data_path]
-        else:
-            current = self.spark.read.schema(self.schema).parquet(*parts) if parts else None
-            nxt = self.combine(current, new_rows)
-            parts = [data_path]
-        nxt.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(data_path)
-        self._record(head, version, parts, **merged)
-
-    def _record(self, head: dict | None, version: int, parts: list[str], **merged) -> None:
-        before = {"batches": list(head["batches"] or []), "last_number": head["last_number"]} if head else {"batches": [], "last_number": None}
-        record = {"version": version, "parts": parts} | before | merged
-        log_df = self.spark.createDataFrame([(json.dumps(record),)], "value string")
-        log_df.coalesce(1).write.mode("errorifexists").text(os.path.join(self.root, "log", f"v={version}"))
-
-    def compact(self) -> bool:
-        """Rewrite a table held in several data folders into one new version.
-
-        Append-only tables gain a folder per merge; compacting keeps reads
-        from listing ever more folders. The merged batches are kept, so
-        replays are still recognised. True if a commit was made.
-        """
-        head = self.head()
-        if head is None or len(head["parts"]) <= 1:
-            return False
-        version = self._next_version()
-        data_path = f"{self.root}/data/v={version}-{uuid.uuid4().hex[:12]}"
-        self.read().write.mode("errorifexists").parquet(data_path)
-        self._record(head, version, [data_path])
-        return True
-
-
-class FoldingTable(VersionedTable):
-    """A keyed table kept as an append log of per-batch parts, folded on read.
-
-    ``fold`` must combine rows of the same key associatively (sums, maxima,
-    latest version): then folding each batch on its own, appending it, and
-    folding all parts on read gives the same table as rewriting it on every
-    merge. A merge therefore writes only the new batches' folded rows, so
-    its cost follows the batch, not the table. Once more than ``max_parts``
-    parts have accumulated they are folded into one, so reads stay bounded.
-    ``prepare`` turns a batch's raw rows into table rows before folding.
+    ``fold`` turns the rows of all batches into the table's current state. It
+    must combine rows of a key in any order (sums, maxima, latest versions).
+    Without it the table holds all rows. The column ``batch`` names the batches.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        root: str,
+        path: str,
         schema: T.StructType,
-        fold: Callable[[DataFrame], DataFrame],
-        prepare: Callable[[DataFrame], DataFrame] | None = None,
-        max_parts: int = 16,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        batch: str = "batch",
+        batch_type: T.DataType | None = None,
     ) -> None:
-        self.fold = fold
-        self.prepare = prepare
-        self.max_parts = max(1, int(max_parts))
-        super().__init__(spark, root, schema, combine=lambda _current, new: self._batch_rows(new), append=True)
-
-    def _batch_rows(self, new_rows: DataFrame) -> DataFrame:
-        rows = self.prepare(new_rows) if self.prepare is not None else new_rows
-        return self.fold(rows)
-
-    def read(self) -> DataFrame:
-        """The current table: all parts folded, one row per key."""
-        return self.fold(super().read())
-
-    def merge(self, rows: DataFrame, batch_col: str, batch_ids: Sequence[str]) -> bool:
-        return self._bounded(super().merge(rows, batch_col, batch_ids))
-
-    def merge_numbered(self, rows: DataFrame, number: int) -> bool:
-        return self._bounded(super().merge_numbered(rows, number))
+        self.spark, self.path, self.fold, self.batch = spark, path, fold, batch
+        self.columns = schema.names
+        self.schema = T.StructType([*schema.fields, T.StructField(_MARK, T.BooleanType()), T.StructField(batch, batch_type or T.LongType())])
 
-    def _bounded(self, committed: bool) -> bool:
-        if committed and len(self.head()["parts"]) > self.max_parts:
-            self.compact()
-        return committed
+    def _stored(self) -> DataFrame:
+        if not storage.exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def batches(self) -> set:
+        """The batches that the table holds, those without rows too; read from folder names only."""
+        return {r[0] for r in self._stored().select(self.batch).distinct().collect()}
 
-def summing_fold(keys: Sequence[str], values: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A fold adding ``values`` up per ``keys`` as 64-bit integers."""
+    def replace(self, rows: DataFrame, batches: Iterable) -> None:
+        """Write the ``rows`` of whole ``batches`` in place of what was stored for these.
 
-    def fold(df: DataFrame) -> DataFrame:
-        summed = df.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
-        return summed.select(*keys, *values)
+        ``rows`` has the column that names each row's batch. A batch with very
+        many rows is written by several tasks.
+        """
+        marks = self.spark.createDataFrame([(b,) for b in batches], T.StructType([self.schema[self.batch]])).withColumn(_MARK, F.lit(True))
+        rows = rows.select(*self.columns, F.lit(False).alias(_MARK), self.batch).hint("rebalance", self.batch)
+        both = rows.unionByName(marks.coalesce(1), allowMissingColumns=True)
+        both.write.partitionBy(self.batch).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    return fold
+    def put(self, rows: DataFrame, batch: int) -> None:
+        """Write ``rows`` as batch number ``batch``, in place of an earlier attempt."""
+        self.replace((self.fold(rows) if self.fold else rows).withColumn(self.batch, F.lit(batch).cast(self.schema[self.batch].dataType)), [batch])
 
+    def rows(self) -> DataFrame:
+        """All stored rows with their batch."""
+        return self._stored().where(~F.col(_MARK)).drop(_MARK)
 
-class SummingTable(FoldingTable):
-    """Running sums per key, kept as an append log of per-batch partial sums."""
+    def read(self) -> DataFrame:
+        """The current state, one row per key."""
+        rows = self.rows()
+        return self.fold(rows).select(*self.columns) if self.fold else rows.select(*self.columns)
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], max_parts: int = 16) -> None:
-        self.keys = list(keys)
-        self.values = [f.name for f in schema.fields if f.name not in self.keys]
-        super().__init__(spark, root, schema, summing_fold(self.keys, self.values), max_parts=max_parts)
+    def newest(self) -> DataFrame:
+        """The rows of the greatest batch, for results that each batch states anew."""
+        return self.rows().where(F.col(self.batch) == max(self.batches(), default=None)).select(*self.columns)

@@ -30,7 +30,7 @@ from geotally.operators.tags import (
     tag_counts_with_records,
     tag_occurrences,
 )
-from geotally.plans import jobs, pipelines
+from geotally.plans import jobs, pipelines, tables
 from geotally.sources import storage
 from geotally.sources.counts import split_count_lines
 from geotally.sources.lines import select_prefixes
@@ -249,16 +249,8 @@ def repeated_photo_records(spark: SparkSession, d: str) -> DataFrame:
 
 
 def upsert_photo_table(spark: SparkSession, d: str) -> DataFrame:
-    """The photo table keyed by photo id, later deliveries replacing earlier ones.
-
-    Landing days are merged in day order into a versioned table; the result
-    is the table's newest committed version.
-    """
-    from geotally.plans.tables import merge_photo_days
-
-    root = storage.work_dir(spark, "upsert_photo_table")
-    table = merge_photo_days(spark, _dump(spark, d), root, days_per_commit=1)
-    return table.read().select("photo_id", "arrived_at", "source_file", "line_no", "value")
+    """The photo table keyed by photo id, later deliveries replacing earlier ones."""
+    return tables.fill_photo_table(spark, _dump(spark, d), storage.work_dir(spark, "upsert_photo_table")).read()
 
 
 def tag_count_by_country_job(spark: SparkSession, d: str) -> DataFrame:
@@ -434,12 +426,26 @@ def approx_distinct_tags_per_country(spark: SparkSession, d: str) -> DataFrame:
 
 
 def incremental_tag_counts(spark: SparkSession, d: str) -> DataFrame:
-    """Stored (country, tag, cnt, last_day) kept current by merging landing days."""
-    from geotally.plans.tables import merge_tag_count_days
-
-    root = storage.work_dir(spark, "incremental_tag_counts")
-    table = merge_tag_count_days(spark, _dump(spark, d), _boxes(spark, d), root, days_per_commit=1)
-    return table.read().select("country", "tag", "cnt", "last_day")
+    """Tag counts per country over all stored landing days, with the latest day that added to each."""
+    return tables.total_counts(tables.fill_day_counts(spark, _dump(spark, d), _boxes(spark, d), storage.work_dir(spark, "incremental_tag_counts")))
+
+
+def daily_tag_count_store(spark: SparkSession, d: str, folder: str | None = None) -> DataFrame:
+    """Tag counts per landing day and country, kept in ``folder``; only days that it lacks are counted."""
+    store = tables.fill_day_counts(spark, _dump(spark, d), _boxes(spark, d), folder or storage.work_dir(spark, "daily_tag_count_store"))
+    return store.rows().select("landing_day", "country", "tag", "cnt")
+
+
+def withdraw_photos(spark: SparkSession, d: str) -> DataFrame:
+    """Daily tag counts after all photos whose id ends in 77 were withdrawn from the stored tables."""
+    root = storage.work_dir(spark, "withdraw_photos")
+    dump, boxes = _dump(spark, d), _boxes(spark, d)
+    photos = tables.fill_photo_table(spark, dump, f"{root}/photos")
+    counts = tables.fill_day_counts(spark, dump, boxes, f"{root}/counts")
+    withdrawn = photos.read().select("photo_id").where(F.col("photo_id").endswith("77"))
+    withdrawn.write.parquet(f"{root}/requests")  # the photo table that it is read from changes below
+    tables.withdraw_photos(spark, spark.read.parquet(f"{root}/requests"), dump, boxes, photos.path, counts.path, f"{root}/withdrawn")
+    return counts.rows().select("landing_day", "country", "tag", "cnt")
 
 
 # ---------------------------------------------------------------- stored counts

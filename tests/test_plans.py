@@ -68,7 +68,7 @@ def test_merging_a_day_reads_only_that_day(spark, sf001):
     from geotally.sources.tables import read_table
 
     dump = read_table(spark, sf001, "photo_dump").select("value", "arrived_at", tables.landing_day().alias("batch"))
-    day = tables.batch_days(dump)[3]
-    occ = tables.landed_between(tag_occurrences(dump, read_table(spark, sf001, "country_boxes")), day, day)
+    day = sorted(tables.landing_days(dump))[3]
+    occ = tables.landed_on(tag_occurrences(dump, read_table(spark, sf001, "country_boxes")), [day])
     assert re.search(r"PushedFilters: \[[^\n]*GreaterThanOrEqual\(arrived_at", _plan(occ))
-    assert [str(r.batch) for r in occ.select("batch").distinct().collect()] == [day]
+    assert [r.batch for r in occ.select("batch").distinct().collect()] == [day]
