@@ -4,10 +4,12 @@
     spark-submit -m geotally tag-count [--table] --boxes BOXES IN OUT
     spark-submit -m geotally top-k-from-counts [--table] IN OUT K
     spark-submit -m geotally top-tags [--table] --boxes BOXES IN OUT K
+    spark-submit -m geotally region-photos [--table] --boxes BOXES IN OUT
     spark-submit -m geotally top-tags-two-stage [--table] --boxes BOXES IN COUNTS OUT K
 
 (or ``python -m geotally ...``). Inputs are text files or folders, or with
 ``--table`` landed Parquet line tables read through their ``value`` column.
+BOXES is a region table, as Parquet or as a tab-separated ``.tsv`` or ``.txt`` file.
 An existing output folder is refused. A non-numeric K is an error.
 
 Streaming jobs read a landing folder of whole Parquet files and keep their
@@ -17,7 +19,7 @@ and stop, and with ``--continuous`` they keep polling:
     spark-submit -m geotally stream JOB [--boxes BOXES] [--k K] [--files-per-batch N] [--continuous] LANDING ROOT
 
 where JOB is one of ``ingest``, ``tag-counts``, ``word-count``,
-``line-stats``, ``rejects-by-day``, ``merge-counts``, ``upserts``,
+``line-stats``, ``rejects-by-day``, ``merge-counts``, ``upserts``, ``changes``,
 ``hourly-photos`` and ``daily-upload-counts``.
 """
 
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 
 from geotally.plans import jobs
 from geotally.session import build_session
+from geotally.sources.sinks import write_table
 
 
 def _k(text: str) -> int:
@@ -54,6 +57,12 @@ def _parser() -> argparse.ArgumentParser:
     tc.add_argument("input")
     tc.add_argument("output")
 
+    rp = sub.add_parser("region-photos", help="photos per region, 'CC TAB n'")
+    rp.add_argument("--table", action="store_true")
+    rp.add_argument("--boxes", required=True)
+    rp.add_argument("input")
+    rp.add_argument("output")
+
     tk = sub.add_parser("top-k-from-counts", help="rank stored counts, 'CC TAB tag:n'")
     tk.add_argument("--table", action="store_true")
     tk.add_argument("input")
@@ -95,6 +104,7 @@ STREAM_JOBS = {
     "rejects-by-day": True,
     "merge-counts": False,
     "upserts": False,
+    "changes": True,
     "hourly-photos": True,
     "daily-upload-counts": True,
 }
@@ -115,6 +125,7 @@ def _start_stream(spark: SparkSession, args) -> list:
         "rejects-by-day": lambda: sj.start_rejects_by_day(spark, args.landing, boxes, args.root, **opts),
         "merge-counts": lambda: sj.start_merge_count_shards(spark, args.landing, args.root, **opts),
         "upserts": lambda: sj.start_photo_upserts(spark, args.landing, args.root, **opts),
+        "changes": lambda: sj.start_photo_changes(spark, args.landing, boxes, args.root, **opts),
         "hourly-photos": lambda: sj.start_hourly_country_photos(spark, args.landing, boxes, args.root, **opts),
         "daily-upload-counts": lambda: sj.start_daily_upload_counts(spark, args.landing, boxes, args.root, **opts),
     }
@@ -147,6 +158,9 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
     boxes = jobs.read_boxes(spark, args.boxes) if hasattr(args, "boxes") else None
     if args.job == "tag-count":
         jobs.tag_count_job(_dump_lines(spark, args.input, args.table).select("value"), boxes, args.output)
+    elif args.job == "region-photos":
+        counts = jobs.region_photo_counts(_dump_lines(spark, args.input, args.table).select("value"), boxes)
+        write_table(counts, args.output, "country", "photos", order_by=["ordinal"], bounded=True)
     elif args.job == "top-k-from-counts":
         jobs.top_k_from_counts_job(jobs.input_lines(spark, [args.input], args.table), args.output, args.k)
     elif args.job == "top-tags":

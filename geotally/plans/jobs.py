@@ -28,9 +28,11 @@ from pyspark.sql import functions as F
 from geotally.operators.ranking import effective_k, top_k
 from geotally.plans.pipelines import tag_counts_by_country, top_tags_by_country
 from geotally.operators.words import counts_with_line_marks, fold_line_marks, word_count
+from geotally.operators.tags import located_records
 from geotally.sources import storage
 from geotally.sources.counts import load_counts
 from geotally.sources.lines import read_lines, read_value_lines
+from geotally.sources.regions import read_regions
 from geotally.sources.sinks import write_lines
 from geotally.sources.tables import COUNTRY_BOXES_SCHEMA
 
@@ -52,7 +54,9 @@ def input_lines(spark: SparkSession, paths: Sequence[str], table: bool = False)
 
 
 def read_boxes(spark: SparkSession, path: str) -> DataFrame:
-    """The region table stored as Parquet."""
+    """The region table stored as Parquet, or as text in a ``.tsv`` or ``.txt`` file."""
+    if path.endswith((".tsv", ".txt")):
+        return read_regions(spark, path)
     return spark.read.schema(COUNTRY_BOXES_SCHEMA).parquet(path)
 
 
@@ -91,6 +95,12 @@ def tag_count_job(dump_lines: DataFrame, boxes: DataFrame, output: str) -> JobRe
     return JobResult(counts, output, {})
 
 
+def region_photo_counts(dump_lines: DataFrame, boxes: DataFrame) -> DataFrame:
+    """``(ordinal, country, photos)``: the records placed in every region, also where there are none."""
+    photos = located_records(dump_lines, boxes).groupBy("ordinal").agg(F.count(F.lit(1)).alias("photos"))
+    return boxes.select("ordinal", "country").join(photos, "ordinal", "left").fillna(0, ["photos"])
+
+
 def rank_stored_counts(count_lines: DataFrame, k: int) -> DataFrame:
     """Parse stored count lines and keep each country's K best rows, unmerged."""
     parsed = load_counts(count_lines).select("country", "tag", "cnt")

@@ -1,15 +1,11 @@
-"""Small file-system helpers over Hadoop's FileSystem API.
-
-They work on any storage the cluster can reach (HDFS, object stores, local
-files) through the session's Hadoop configuration, and only read metadata.
-"""
+"""Folders on the storage that the cluster shares, and tables written there between steps."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -48,6 +44,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/geotally/{name}/{uuid.uuid4().hex[:16]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh work folder and read it back, which cuts its lineage."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
