@@ -27,9 +27,11 @@ CELL_DEGREES = 10.0
 # Cell index ranges after clamping: lon -190..190, lat -100..100 in degrees.
 _LON_CELLS = (-19, 19)
 _LAT_CELLS = (-10, 10)
-# Largest region table broadcast to every task: about 2 MB of cell arrays at
-# the worst case of 819 cells per box, far below the broadcast limits.
+# Most rows of a region table that are broadcast.
 MAX_BROADCAST_BOXES = 5000
+# Most entries of the cell table that are broadcast. An entry is a box in one of
+# the cells it touches and takes about 100 bytes, so the table has at most 20 MB.
+MAX_BROADCAST_ENTRIES = 200_000
 # The lookup only accepts distances below this bound, as a scan that starts
 # from Double.MAX_VALUE and keeps strictly smaller distances does.
 _MAX_DOUBLE = 1.7976931348623157e308
@@ -109,7 +111,7 @@ def _join_cells(df: DataFrame, boxes: DataFrame, lon: str, lat: str) -> DataFram
     # the bound, so the fact side is never shuffled. A larger table falls back
     # to a shuffled equi-join on the cell, which adaptive execution can split
     # when a few cells hold most points.
-    small = is_bounded(boxes, MAX_BROADCAST_BOXES)
+    small = is_bounded(box_cells(boxes), MAX_BROADCAST_ENTRIES)
     cells = cell_table(boxes, single_partition=small).withColumnRenamed("cell_x", "_cx").withColumnRenamed("cell_y", "_cy")
     if small:
         cells = F.broadcast(cells)

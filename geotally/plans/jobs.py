@@ -2,7 +2,8 @@
 
 Each job takes input paths and an output folder, refuses to write into an
 existing folder, and returns its result DataFrame (and counters) so callers
-can inspect what was written.
+can inspect what was written. A result is computed once and kept as Parquet,
+from which both the text and the returned rows are read.
 
 * :func:`word_count_job` - word counts into 3 files sorted by word, with the
   blank-line total as a counter.
@@ -21,13 +22,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.operators.ranking import effective_k, top_k
 from geotally.plans.pipelines import tag_counts_by_country, top_tags_by_country
-from geotally.operators.words import counts_with_line_marks, fold_line_marks, word_count
+from geotally.operators.words import counts_with_line_marks, fold_line_marks
 from geotally.operators.tags import located_records
 from geotally.sources import storage
 from geotally.sources.counts import load_counts
@@ -65,31 +65,26 @@ def word_count_job(lines: DataFrame, output: str) -> JobResult:
 
     The counts carry one extra row for blank lines (see
     :func:`~geotally.operators.words.counts_with_line_marks`); it is kept
-    for the line and blank-line counters and left out of the files. The
-    aggregate is persisted while both are taken from it, so the input is
-    scanned once.
+    for the line and blank-line counters and left out of the files.
     """
-    marked = counts_with_line_marks(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = marked.where(F.col("word").isNotNull()).select("word", F.col("n").alias("cnt"))
-        write_lines(
-            counts,
-            output,
-            F.concat_ws("\t", F.col("word"), F.col("cnt").cast("string")),
-            partitions=WORD_COUNT_FILES,
-            order_by=["word"],
-            partition_by=["word"],
-        )
-        totals = fold_line_marks(marked).collect()[0]
-    finally:
-        marked.unpersist()
+    marked = storage.written(counts_with_line_marks(lines), "word_counts")
+    counts = marked.where(F.col("word").isNotNull()).select("word", F.col("n").alias("cnt"))
+    write_lines(
+        counts,
+        output,
+        F.concat_ws("\t", F.col("word"), F.col("cnt").cast("string")),
+        partitions=WORD_COUNT_FILES,
+        order_by=["word"],
+        partition_by=["word"],
+    )
+    totals = fold_line_marks(marked).collect()[0]
     counters = {"lines": int(totals["lines"]), "empty_lines": int(totals["empty_lines"])}
-    return JobResult(word_count(lines), output, counters)
+    return JobResult(counts, output, counters)
 
 
 def tag_count_job(dump_lines: DataFrame, boxes: DataFrame, output: str) -> JobResult:
     """Per-country tag counts written as 'COUNTRY:tag TAB cnt', one sorted file."""
-    counts = tag_counts_by_country(dump_lines, boxes)
+    counts = storage.written(tag_counts_by_country(dump_lines, boxes), "tag_counts")
     line = F.concat(F.col("country"), F.lit(":"), F.col("tag"), F.lit("\t"), F.col("cnt").cast("string"))
     write_lines(counts.withColumn("_line", line), output, F.col("_line"), partitions=1, order_by=["_line"])
     return JobResult(counts, output, {})
@@ -109,7 +104,7 @@ def rank_stored_counts(count_lines: DataFrame, k: int) -> DataFrame:
 
 def top_k_from_counts_job(count_lines: DataFrame, output: str, k: int) -> JobResult:
     """Ranked lines 'COUNTRY TAB tag:cnt' by country then rank; tabs become ':'."""
-    ranked = rank_stored_counts(count_lines, effective_k(k))
+    ranked = storage.written(rank_stored_counts(count_lines, effective_k(k)), "ranked_counts")
     line = F.concat(
         F.col("country"), F.lit("\t"), F.replace(F.col("tag"), F.lit("\t"), F.lit(":")), F.lit(":"), F.col("cnt").cast("string")
     )
@@ -129,7 +124,7 @@ def top_tags_pruned(dump_lines: DataFrame, boxes: DataFrame, k: int, shard: str
 
 def top_tags_job(dump: DataFrame, boxes: DataFrame, output: str, k: int) -> JobResult:
     """Packed top K per country from raw records, pruned per source file."""
-    packed = top_tags_pruned(dump, boxes, effective_k(k))
+    packed = storage.written(top_tags_pruned(dump, boxes, effective_k(k)), "top_tags")
     # One row per country: a small result.
     write_lines(packed, output, F.concat(F.col("country"), F.lit("\t"), F.col("top_tags")), partitions=1, order_by=["country"], bounded=True)
     return JobResult(packed, output, {})
@@ -163,7 +158,7 @@ def top_tags_two_stage_job(
         done = attempt
         ran_stage_1 = True
     stored = read_lines(spark, done)
-    ranked = rank_stored_counts(stored, effective_k(k))
+    ranked = storage.written(rank_stored_counts(stored, effective_k(k)), "ranked_counts")
     if output is not None:
         line = F.concat(
             F.col("country"), F.lit("\t"), F.replace(F.col("tag"), F.lit("\t"), F.lit(":")), F.lit(":"), F.col("cnt").cast("string")

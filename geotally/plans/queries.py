@@ -294,11 +294,15 @@ def top_tags_by_country_engine_splits(spark: SparkSession, d: str) -> DataFrame:
     return ranking.pack_ranking(ranked, "country")
 
 
-def top_tags_two_stage_job(spark: SparkSession, d: str) -> DataFrame:
-    """Exact counts stored as text, then ranked (K = 10) from the stored text."""
+def top_tags_two_stage_job(spark: SparkSession, d: str, counts_folder: str | None = None, k: int = K) -> DataFrame:
+    """Exact counts stored as text, then ranked from the stored text.
+
+    With the ``counts_folder`` of an earlier call the counts are reused, so
+    another ``k`` needs no new scan.
+    """
     root = storage.work_dir(spark, "top_tags_two_stage_job")
     res = jobs.top_tags_two_stage_job(
-        spark, _dump(spark, d).select("value"), _boxes(spark, d), f"{root}/counts", f"{root}/ranked", K
+        spark, _dump(spark, d).select("value"), _boxes(spark, d), counts_folder or f"{root}/counts", f"{root}/ranked", k
     )
     return res.result.select("country", "tag", "cnt", "rank")
 
@@ -632,15 +636,20 @@ def photo_edit_history(spark: SparkSession, d: str) -> DataFrame:
         F.coalesce(tag_array(F.get(f, 8)), F.array().cast("array<string>")).alias("_tags"),
         F.struct(F.get(f, 10).alias("lon"), F.get(f, 11).alias("lat")).alias("_xy"),
     ).where(F.col("photo_id") != "")
-    per_photo = staged.groupBy("photo_id").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("_line").alias("distinct_lines"),
-        F.count_distinct("_tags").alias("tag_versions"),
-        F.count_distinct("_xy").alias("coordinate_versions"),
-        F.min("arrived_at").alias("first_arrived"),
-        F.max("arrived_at").alias("last_arrived"),
-        F.min(F.struct("_at", "_tags", "_xy")).alias("_first"),
-        F.max(F.struct("_at", "_tags", "_xy")).alias("_last"),
+    # Equal lines are merged first; the few versions of a photo that are left are then told apart in one place.
+    versions = staged.groupBy("photo_id", "_line").agg(
+        F.count(F.lit(1)).alias("n"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"),
+        F.min("_at").alias("_from"), F.max("_at").alias("_to"), F.first("_tags").alias("_tags"), F.first("_xy").alias("_xy"),
+    )
+    per_photo = versions.groupBy("photo_id").agg(
+        F.sum("n").alias("deliveries"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.size(F.collect_set("_tags")).cast("bigint").alias("tag_versions"),
+        F.size(F.collect_set("_xy")).cast("bigint").alias("coordinate_versions"),
+        F.min("first").alias("first_arrived"),
+        F.max("last").alias("last_arrived"),
+        F.min(F.struct("_from", "_tags", "_xy")).alias("_first"),
+        F.max(F.struct("_to", "_tags", "_xy")).alias("_last"),
     )
     return per_photo.where(F.col("deliveries") >= 2).select(
         "photo_id",
