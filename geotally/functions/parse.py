@@ -49,3 +49,14 @@ def java_int(c: Column | str) -> Column:
     s = _col(c)
     value = s.try_cast("bigint")
     return F.when(s.rlike(_INT_PATTERN) & value.between(_INT_MIN, _INT_MAX), value)
+
+
+# The last second of the year 9999, where dates end.
+_LAST_SECOND = 253_402_300_799
+
+
+def unix_seconds(c: Column | str) -> Column:
+    """Read ASCII digits as Unix seconds; null for anything else and beyond the year 9999."""
+    s = _col(c)
+    value = F.when(s.rlike("^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(value <= _LAST_SECOND, value)

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geotally.functions.parse import java_double
+from geotally.functions.parse import java_double, unix_seconds
 from geotally.functions.tags import tag_array
 from geotally.functions.text import java_trim, split_words
 from geotally.operators import geo, ranking, sketches, words
@@ -563,7 +563,7 @@ def tag_first_seen_by_country(spark: SparkSession, d: str) -> DataFrame:
     """
     dump = _dump(spark, d).select("arrived_at", "value")
     located = located_records(dump, _boxes(spark, d), extra=["date_uploaded"])
-    secs = F.when(F.col("date_uploaded").rlike("^0*[0-9]{1,12}$"), F.col("date_uploaded").cast("bigint"))
+    secs = unix_seconds("date_uploaded")
     occ = explode_tags(located.select("arrived_at", "country", secs.alias("_up"), "user_tags"), "user_tags", "tag")
     agg = occ.groupBy("country", "tag").agg(F.min("_up").alias("_up"), F.min("arrived_at").alias("first_landed"))
     return agg.select("country", "tag", F.timestamp_seconds("_up").alias("first_uploaded"), "first_landed")
@@ -600,7 +600,7 @@ def late_arrival_profile_by_country(spark: SparkSession, d: str) -> DataFrame:
     two-day lateness rule of the daily upload counts.
     """
     located = located_records(_dump(spark, d).select("arrived_at", "value"), _boxes(spark, d), extra=["date_uploaded"])
-    up = F.when(F.col("date_uploaded").rlike("^0*[0-9]{1,12}$"), F.col("date_uploaded").cast("bigint"))
+    up = unix_seconds("date_uploaded")
     delay = (F.unix_micros("arrived_at") - up * F.lit(1_000_000)) / F.lit(1_000_000)
     timed = located.select("country", delay.alias("_d")).where(F.col("_d").isNotNull())
     day = 86_400
@@ -674,7 +674,7 @@ def tag_trend_by_week(spark: SparkSession, d: str) -> DataFrame:
     """
     dump = _dump(spark, d).select("value")
     located = located_records(dump, _boxes(spark, d), extra=["date_uploaded"])
-    up = F.when(F.col("date_uploaded").rlike("^0*[0-9]{1,12}$"), F.col("date_uploaded").cast("bigint"))
+    up = unix_seconds("date_uploaded")
     # Day 0 was a Thursday, so Mondays are the days 4, 11, 18, ...
     week = F.date_from_unix_date((F.floor((F.floor(up / 86400) + 3) / 7) * 7 - 3).cast("int"))
     occ = explode_tags(located.select("country", week.alias("week"), "user_tags").where(F.col("week").isNotNull()), "user_tags", "tag")
