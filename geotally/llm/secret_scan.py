@@ -35,8 +35,10 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Base64 lines joined by single line breaks.
-WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]+)+={0,2}")
+#: What stands between the separators of a path, which are base64 digits too.
+PATH_PART = re.compile(r"[A-Za-z0-9+]{16,}={0,2}")
+#: Base64 lines joined by single line breaks; only whole lines are tried, so long runs take linear time.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[A-Za-z0-9+/_-]++)+={0,2}")
 LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 
@@ -212,11 +214,13 @@ def _inner(layer: Layer) -> Iterator[Layer]:
     if "\\u" in layer.text and (new := _unescaped(layer, UNICODE_ESCAPES, _unicode)):
         yield new
     for m in BASE64_RUN.finditer(layer.text):
-        run = m[0].rstrip("=")
-        if len(run) % 4 != 1:
-            start, end = layer.place(*m.span())
-            for text in _texts(_base64(run)):
-                yield Layer(text, [0], [start], [end], [False])
+        parts = [p.span() for p in PATH_PART.finditer(layer.text, *m.span())]
+        for span in dict.fromkeys([m.span(), *parts]):
+            run = layer.text[slice(*span)].rstrip("=")
+            if len(run) % 4 != 1:
+                start, end = layer.place(*span)
+                for text in _texts(_base64(run)):
+                    yield Layer(text, [0], [start], [end], [False])
     for m in WRAPPED.finditer(layer.text) if "\n" in layer.text else ():
         for data, *span in _unwrapped(layer.text, *m.span()):
             start, end = layer.place(*span)

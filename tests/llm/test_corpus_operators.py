@@ -5,6 +5,7 @@ import gzip
 import itertools
 import os
 import random
+import time
 import urllib.parse
 
 import numpy as np
@@ -139,6 +140,19 @@ def test_wrapped_base64_is_decoded_together(line_break):
             assert (len(before), 0, len(before) + len(run)) in secret_scan.find_secrets(text)[1]
 
 
+def test_encoded_secrets_in_paths_and_beside_images():
+    """Made-up secrets in a URL path, and after an embedded image of 5 MB with line breaks around it."""
+    run = base64.b64encode(b"my password = hunter2222").decode()
+    for before, after in (("login/", ""), ("https://example.org/a-b/", "/end"), ("x_", "-y")):
+        found = secret_scan.find_secrets(before + run + after)[1]
+        assert (len(before), 0, len(before) + len(run)) in found
+    image = base64.b64encode(random.Random(1).randbytes(3_750_000)).decode()
+    started = time.monotonic()
+    found = secret_scan.find_secrets(f"text\n{image}\n\n{run}")[1]
+    assert [s for s in found if s[0] > len(image)] == [(len(image) + 7, 0, len(image) + 7 + len(run))]
+    assert time.monotonic() - started < 60
+
+
 def test_secrets_across_pieces(monkeypatch):
     """The credentials are made up for the test."""
     monkeypatch.setattr(secret_scan, "PIECE", 5000)
