@@ -11,7 +11,6 @@ composed as a tree.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import pickle
 import re
@@ -34,11 +33,13 @@ from geotally.llm.frames import stored
 RANGE = 1 << 18
 #: Fragments that a task composes at once.
 FAN_IN = 8
-TEXTS_AT_ONCE = 200
+TEXTS_AT_ONCE = 100
 #: About the bytes of alignments that a Python worker remembers.
-MEMORY = 80_000_000
+MEMORY = 40_000_000
 #: Id pairs whose counts a task holds at once, 16 bytes each.
 PAIRS_AT_ONCE = 4_000_000
+#: Links that a task counts at once.
+LINKS_AT_ONCE = 1_000_000
 PAIR = np.dtype("<i8")
 
 
@@ -152,9 +153,8 @@ class Aligner:
         self.a.no_truncation()
         self.a.no_padding()
         self.a.encode_special_tokens = True
-        spec = json.loads(first)
         byte = {letter: b for b, letter in enumerate(byte_letters())}
-        self.a_bytes = {i: bytes(map(byte.__getitem__, t)) for t, i in spec["model"]["vocab"].items() if all(c in byte for c in t)}
+        self.a_bytes = {i: bytes(map(byte.__getitem__, t)) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
         self.b = sentencepiece.SentencePieceProcessor(model_proto=second)
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
@@ -187,7 +187,8 @@ class Aligner:
             self.held = 0
         new = list(pieces - self.known.keys())
         for piece, tokens in zip(new, self.tokens(new), strict=True):
-            groups = self.known[piece] = tokens and close(tokens)
+            groups = close(tokens) if tokens else None
+            self.known[piece] = groups and tuple(groups)  # plain tuples of plain values cost the garbage collector nothing
             self.held += 500 + 2 * len(piece) + (len(groups.text) + len(groups.links) if groups else 0)
 
     def align(self, texts: Iterable[str]) -> Iterator[Groups | None]:
@@ -348,6 +349,7 @@ def link_strengths(aligned: DataFrame) -> DataFrame:
     aligned = stored(aligned, "aligned_tokens")
 
     def count(batches):
+        _ALIGNERS.clear()  # this worker may hold one from the stage before
         held, size = [], 0
 
         def flush():
@@ -357,7 +359,7 @@ def link_strengths(aligned: DataFrame) -> DataFrame:
         for batch in batches:
             held += [np.frombuffer(x.as_py(), PAIR) for x in batch["links"]]
             size += sum(map(len, held[-batch.num_rows :]))
-            if size > PAIRS_AT_ONCE:
+            if size > LINKS_AT_ONCE:
                 yield flush()
                 held, size = [], 0
         yield flush()
