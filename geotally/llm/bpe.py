@@ -28,8 +28,8 @@ SPACES = r"\t-\r \x85\xa0  -     　"
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
 WORD_END = "</w>"
-#: Distinct words whose encoding a task keeps; then it starts anew.
-KEPT_WORDS = 500_000
+#: Distinct words whose encoding a task keeps, about 100 MB in all; then it starts anew.
+KEPT_WORDS = 200_000
 TEXTS_AT_ONCE = 500
 
 
@@ -159,11 +159,12 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``token_ids``: the text's ids, each 4 bytes, little-endian.
 
     ``tokenizer`` is the JSON text of a word-end BPE tokenizer; a vocabulary is
-    a few MB and goes to every executor. Null and empty texts have no ids.
+    a few MB and goes to every executor. Null and empty texts have no ids. The
+    text stays unless ``keep_text`` is false.
     """
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -172,7 +173,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
         for (texts,) in batches:
             yield [pa.array(bpe.encode(texts.to_pylist()), pa.binary())]
 
-    return with_columns(docs, [text], [T.StructField("token_ids", T.BinaryType())], run)
+    return with_columns(docs, [text], [T.StructField("token_ids", T.BinaryType())], run, () if keep_text else (text,))
 
 
 def decode_texts(encoded: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFrame:

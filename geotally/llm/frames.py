@@ -63,13 +63,14 @@ def long_rows(df: DataFrame, rows: int = 1000) -> DataFrame:
     return df
 
 
-def with_columns(df: DataFrame, inputs: list[str], fields: list[T.StructField], make: Callable[[Iterator[list[pa.Array]]], Iterator[list[pa.Array]]]) -> DataFrame:
+def with_columns(df: DataFrame, inputs: list[str], fields: list[T.StructField], make: Callable[[Iterator[list[pa.Array]]], Iterator[list[pa.Array]]], drop: tuple[str, ...] = ()) -> DataFrame:
     """Add columns that ``make`` computes in Python from Arrow columns.
 
     ``make`` gets, for each batch, the ``inputs`` columns and yields the new
-    ones. Columns of ``df`` with the name of a new one are replaced.
+    ones. Columns of ``df`` with the name of a new one are replaced. Columns in
+    ``drop`` are left out, so long texts needn't come back from Python.
     """
-    new = {f.name.lower() for f in fields}
+    new = {f.name.lower() for f in fields} | {c.lower() for c in drop}
     kept = [f for f in df.schema.fields if f.name.lower() not in new]
     hidden = [f"_input_{i}" for i in range(len(inputs))]
     source = long_rows(df).select(*[F.col(f"`{f.name}`") for f in kept], *[F.col(f"`{c}`").alias(h) for c, h in zip(inputs, hidden, strict=True)])

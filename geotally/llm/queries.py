@@ -58,7 +58,7 @@ def secret_spans(spark: SparkSession, d: str) -> DataFrame:
 def token_digests(spark: SparkSession, d: str) -> DataFrame:
     """Checksums of every document's token ids and of the text they decode to."""
     tokenizer = bpe.read_tokenizer()
-    encoded = bpe.encode_texts(_table(spark, d, "documents").select("doc_id", "text"), tokenizer).drop("text")
+    encoded = bpe.encode_texts(_table(spark, d, "documents").select("doc_id", "text"), tokenizer, keep_text=False)
     decoded = bpe.decode_texts(encoded, tokenizer)
     return decoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), _sha256("decoded").alias("decoded_sha256"))
 
