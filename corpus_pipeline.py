@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, token_ids)``: the texts as 4-byte little-endian token ids."""
-    encoded = bpe.encode_texts(docs.select("doc_id", "text"), bpe.read_tokenizer())
+    encoded = bpe.encode_texts(docs.select("doc_id", "text"), bpe.read_tokenizer(), keep_text=False)
     return encoded.select("doc_id", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids")
 
 
