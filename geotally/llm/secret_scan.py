@@ -214,12 +214,15 @@ def _inner(layer: Layer) -> Iterator[Layer]:
     if "\\u" in layer.text and (new := _unescaped(layer, UNICODE_ESCAPES, _unicode)):
         yield new
     for m in BASE64_RUN.finditer(layer.text):
-        parts = [p.span() for p in PATH_PART.finditer(layer.text, *m.span())]
-        for span in dict.fromkeys([m.span(), *parts]):
+        opened = False
+        for span in (m.span(), *(p.span() for p in PATH_PART.finditer(layer.text, *m.span()))):
+            if opened:  # the whole run is a text, so it isn't a path
+                break
             run = layer.text[slice(*span)].rstrip("=")
             if len(run) % 4 != 1:
                 start, end = layer.place(*span)
                 for text in _texts(_base64(run)):
+                    opened = span == m.span()
                     yield Layer(text, [0], [start], [end], [False])
     for m in WRAPPED.finditer(layer.text) if "\n" in layer.text else ():
         for data, *span in _unwrapped(layer.text, *m.span()):

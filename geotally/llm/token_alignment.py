@@ -35,11 +35,11 @@ RANGE = 1 << 18
 FAN_IN = 8
 TEXTS_AT_ONCE = 100
 #: About the bytes of alignments that a Python worker remembers.
-MEMORY = 40_000_000
+MEMORY = 200_000_000
 #: Id pairs whose counts a task holds at once, 16 bytes each.
 PAIRS_AT_ONCE = 4_000_000
-#: Links that a task counts at once.
-LINKS_AT_ONCE = 1_000_000
+#: Aligned texts whose links a task looks at together.
+ROWS_AT_ONCE = 500
 PAIR = np.dtype("<i8")
 
 
@@ -339,6 +339,15 @@ def align_tokens(docs: DataFrame, first: str, second: bytes, text: str = "text")
     return aligned.select("doc.*", *new.names).drop("_filler")
 
 
+def _unpacked(links: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The packed numbers of all rows, without a copy, and where each row starts and ends in them."""
+    _, offsets, data = links.buffers()
+    if not len(links) or data is None:
+        return np.zeros(0, PAIR), np.zeros(len(links) + 1, np.int64)
+    edges = np.frombuffer(offsets, np.int32)[links.offset : links.offset + len(links) + 1] // PAIR.itemsize
+    return np.frombuffer(data, PAIR, edges[-1])[edges[0] :], edges - edges[0]
+
+
 def link_strengths(aligned: DataFrame) -> DataFrame:
     """Replace ``links`` by figures of how usual they are in the whole table.
 
@@ -350,19 +359,10 @@ def link_strengths(aligned: DataFrame) -> DataFrame:
 
     def count(batches):
         _ALIGNERS.clear()  # this worker may hold one from the stage before
-        held, size = [], 0
-
-        def flush():
-            pairs, n = np.unique(np.concatenate([np.zeros(0, PAIR), *held]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
         for batch in batches:
-            held += [np.frombuffer(x.as_py(), PAIR) for x in batch["links"]]
-            size += sum(map(len, held[-batch.num_rows :]))
-            if size > LINKS_AT_ONCE:
-                yield flush()
-                held, size = [], 0
-        yield flush()
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                pairs, n = np.unique(_unpacked(batch["links"].slice(at, ROWS_AT_ONCE))[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
     pairs = aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     pairs = stored(pairs.withColumn("b", F.col("pair").bitwiseAND(2**32 - 1)), "linked_pairs")
@@ -384,10 +384,8 @@ def _add_counts(aligned: DataFrame, table: pa.Table) -> DataFrame:
 
     def add(batches):
         pairs, counts, is_best = shared.value
-        for batch in batches:
-            links = [np.frombuffer(x.as_py(), PAIR) for x in batch["links"]]
-            edges = np.cumsum([0, *map(len, links)])
-            asked = np.concatenate([np.zeros(0, PAIR), *links])
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+            asked, edges = _unpacked(batch["links"])
             at = np.minimum(np.searchsorted(pairs, asked), len(pairs) - 1)
             held = pairs[at] == asked
 
