@@ -35,3 +35,31 @@ def travel_flows(photos: DataFrame) -> DataFrame:
     """``(from_country, to_country, moves, users)``: moves between regions and the users who made them."""
     per_user = region_moves(photos).groupBy("from_country", "to_country", "user").agg(F.count(F.lit(1)).alias("moves"))
     return per_user.groupBy("from_country", "to_country").agg(F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("users"))
+
+
+def without_repeats(items: Column) -> Column:
+    """The array with items that repeat the one just before them left out."""
+    return F.filter(items, lambda x, i: (i == 0) | (x != F.get(items, i - 1)))
+
+
+def user_trips(photos: DataFrame, pause_hours: int = 24) -> DataFrame:
+    """``(user, started_at, ended_at, photos, route)`` of each user's trips.
+
+    A trip ends when the next photo was taken more than ``pause_hours`` later, 24
+    at least. So a day's photos are always one trip: they are summed first, and
+    only days are then put in order, which spreads the photos of an active user.
+    ``route`` has the countries of the photos in order, without nulls and repeats.
+    """
+    if pause_hours < 24:
+        raise ValueError("a pause must have at least 24 hours")
+    stops = F.array_sort(F.collect_list(F.when(F.col("country").isNotNull(), F.struct("taken", "photo_id", "country"))))
+    days = photos.groupBy("user", F.floor(F.unix_seconds("taken") / 86_400).alias("day")).agg(
+        F.min("taken").alias("first"), F.max("taken").alias("last"), F.count(F.lit(1)).alias("photos"), stops.alias("stops")
+    )
+    days = days.withColumn("stops", F.transform("stops", lambda s: s["country"])).withColumn("stops", without_repeats(F.col("stops")))
+    in_order = Window.partitionBy("user").orderBy("day")
+    starts = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) > pause_hours * 3_600_000_000
+    numbered = days.withColumn("starts", F.coalesce(starts, F.lit(True)).cast("int")).withColumn("trip", F.sum("starts").over(in_order))
+    route = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("day", "stops"))), lambda d: d["stops"]))
+    trips = numbered.groupBy("user", "trip").agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("photos").alias("photos"), route.alias("route"))
+    return trips.select("user", "started_at", "ended_at", "photos", without_repeats(F.col("route")).alias("route"))

@@ -62,3 +62,25 @@ def item_pairs(records: DataFrame, group: str, items: str) -> DataFrame:
     dealt = blocks(sets.where(~is_long)).union(blocks(sets.where(is_long)).repartition(records.sparkSession.sparkContext.defaultParallelism))
     pairs = dealt.select(group, "y", F.explode("x").alias("a")).select(group, "a", F.explode("y").alias("b")).where("a < b")
     return pairs.groupBy(group, "a", "b").agg(F.count(F.lit(1)).alias("records"))
+
+
+def phrases(lines: DataFrame, group: str, words: str, k: int) -> DataFrame:
+    """Each group's ``k`` pairs of neighbouring words that occur together far more often than by chance.
+
+    ``words`` is the array of a line's words. Pairs are scored by the
+    log-likelihood ratio of their 2 by 2 table, rounded to 3 decimals; ties go to
+    the lower words. Null is a group too.
+    """
+    w = F.col(words)
+    neighbours = F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.struct(F.get(w, i).alias("first_word"), x.alias("second_word")))
+    pairs = lines.select(F.struct(group).alias("g"), F.explode(neighbours).alias("p")).groupBy("g", "p.first_word", "p.second_word").agg(F.count(F.lit(1)).alias("cnt"))
+    firsts = pairs.groupBy("g", "first_word").agg(F.sum("cnt").alias("a"))
+    seconds = pairs.groupBy("g", "second_word").agg(F.sum("cnt").alias("b"))
+    totals = firsts.groupBy("g").agg(F.sum("a").alias("n"))
+    counted = pairs.join(firsts, ["g", "first_word"]).join(seconds, ["g", "second_word"]).join(totals, "g")
+    a, b, n, cnt = (F.col(c).cast("double") for c in ("a", "b", "n", "cnt"))
+    cells = [(cnt, a * b), (a - cnt, a * (n - b)), (b - cnt, (n - a) * b), (n - a - b + cnt, (n - a) * (n - b))]
+    score = sum((F.when(seen > 0, seen * F.log(seen * n / expected)).otherwise(0.0) for seen, expected in cells), F.lit(0.0))
+    scored = counted.where(cnt * n > a * b).withColumn("score", F.round(2 * score, 3)).withColumn("pair", F.struct("first_word", "second_word"))
+    top = top_k(scored, "g", "pair", k=k, cnt="score")
+    return top.select(F.col(f"g.{group}").alias(group), "rank", "first_word", "second_word", "cnt", "score")

@@ -6,11 +6,12 @@ Every function takes ``(spark, data_dir)`` like those in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.functions.parse import java_double
+from geotally.functions.parse import java_double, unix_seconds
 from geotally.functions.tags import tag_array
+from geotally.functions.text import java_trim, split_words
 from geotally.operators import geo, locate, places, travel, vocabulary, words
 from geotally.operators.keyed import latest_per_key
 from geotally.operators.tags import dump_fields
@@ -92,3 +93,59 @@ def reconcile_stored_counts(spark: SparkSession, d: str) -> DataFrame:
     fresh = country_tag_counts(spark, d).withColumnRenamed("cnt", "recounted")
     both = stored.join(fresh, ["country", "tag"], "full").fillna(0, ["stored", "recounted"]).where("stored != recounted")
     return both.select("country", "tag", "stored", "recounted", (F.col("recounted") - F.col("stored")).alias("difference"))
+
+
+def _filled(column: str) -> Column:
+    return F.when(F.col(column) != "", F.col(column))
+
+
+def _decoded(column: str) -> Column:
+    """A URL-encoded text; as it is if an escape is malformed."""
+    return F.coalesce(F.try_url_decode(_filled(column)), _filled(column))
+
+
+def photo_catalog(spark: SparkSession, d: str, folder: str | None = None) -> DataFrame:
+    """One typed and decoded row per photo, for analysts; also written to ``folder`` if one is named."""
+    raw = ["user_nsid", "user_nickname", "date_taken", "date_uploaded", "capture_device", "title", "description", "user_tags", "lon", "lat", "accuracy", "page_url", "license_name", "media_marker"]
+    photos = latest_photos(spark, d, raw).withColumns({"_lon": java_double("lon"), "_lat": java_double("lat")})
+    both = F.col("_lon").isNotNull() & F.col("_lat").isNotNull()
+    placed = geo.assign_country(photos.withColumns({"lon": F.when(both, F.col("_lon")), "lat": F.when(both, F.col("_lat"))}), read_table(spark, d, "country_boxes"), how="left")
+    catalog = placed.select(
+        "photo_id", _filled("user_nsid").alias("user_nsid"), _decoded("user_nickname").alias("nickname"),
+        F.when(travel.taken_at("date_taken").isNotNull(), F.concat("date_taken", F.lit("Z")).try_cast("timestamp")).alias("taken_at"),
+        F.timestamp_seconds(unix_seconds("date_uploaded")).alias("uploaded_at"),
+        _decoded("capture_device").alias("device"), _decoded("title").alias("title"), _decoded("description").alias("description"),
+        F.coalesce(tag_array("user_tags"), F.array().cast("array<string>")).alias("tags"), "lon", "lat", "country",
+        F.when(F.col("accuracy").rlike("^[0-9]+$"), F.col("accuracy").try_cast("int")).alias("accuracy"),
+        _filled("page_url").alias("page_url"), _filled("license_name").alias("license_name"),
+        F.when(F.col("media_marker").isin("0", "1"), F.col("media_marker") == "1").alias("is_video"),
+    )
+    if folder is None:
+        return catalog
+    catalog.write.parquet(folder)
+    return spark.read.schema(catalog.schema).parquet(folder)
+
+
+def user_trips(spark: SparkSession, d: str) -> DataFrame:
+    """Each user's trips, parted by pauses of more than a day, with the regions passed through."""
+    photos = photo_catalog(spark, d).where("user_nsid IS NOT NULL AND taken_at IS NOT NULL")
+    trips = travel.user_trips(photos.select(F.col("user_nsid").alias("user"), F.col("taken_at").alias("taken"), "photo_id", "country"))
+    return trips.withColumnRenamed("user", "user_nsid")
+
+
+def photo_credits(spark: SparkSession, d: str) -> DataFrame:
+    """Whom to credit for photos and videos, and under which license."""
+    names = ["user_nsid", "user_nickname", "license_name", "license_url", "media_marker"]
+    photos = latest_photos(spark, d, names).fillna("", names)
+    marker = F.col("media_marker")
+    at = F.struct("arrived_at", "source_file", "line_no", "user_nickname")
+    rows = photos.groupBy("user_nsid", "license_name", "license_url").agg(F.count_if(marker == "0").alias("photos"), F.count_if(marker == "1").alias("videos"), F.max(at).alias("latest"))
+    users = rows.groupBy("user_nsid").agg(F.max("latest")["user_nickname"].alias("raw"))
+    nickname = F.coalesce(F.try_url_decode("raw"), "raw").alias("nickname")
+    return rows.join(users, "user_nsid").select("user_nsid", "license_name", "license_url", nickname, "photos", "videos")
+
+
+def corpus_phrases(spark: SparkSession, d: str) -> DataFrame:
+    """The 10 set phrases of each corpus folder: neighbouring words that chance doesn't explain."""
+    lines = read_table(spark, d, "corpus_lines").select(words.genre_of("source_file").alias("genre"), java_trim("value").alias("line"))
+    return vocabulary.phrases(lines.select("genre", split_words("line").alias("words")), "genre", "words", K)

@@ -57,12 +57,17 @@ def country(f, boxes):
     return hit and hit[0]
 
 
+def comparable(found):
+    """Sorted rows with rounded numbers; NaN equals itself."""
+    return sorted((tuple(("NaN" if math.isnan(v) else round(v, 5)) if isinstance(v, float) else v for v in r) for r in found), key=repr)
+
+
 def rows(df):
-    return sorted((tuple(round(v, 5) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+    return comparable(df.collect())
 
 
 def same(df, want):
-    assert rows(df) == sorted((tuple(round(v, 5) if isinstance(v, float) else v for v in r) for r in want), key=repr)
+    assert rows(df) == comparable(want)
     assert want
 
 
@@ -203,3 +208,67 @@ def test_region_text_file(spark, scratch_dir):
             file.write("\n".join([*lines, bad]))
         with pytest.raises(PySparkException, match="region line 7"):
             read_regions(spark, path).collect()
+
+
+def decoded(text):
+    return None if not text else text if brute.jurl_decode(text) is None else brute.jurl_decode(text)
+
+
+def taken(text):
+    try:
+        return datetime.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?", text or "") else None
+    except ValueError:
+        return None
+
+
+def test_photo_catalog(spark, folder, tables, scratch_dir):
+    want = []
+    for pid, f in latest(tables["photo_dump"]).items():
+        f = f + [None] * (23 - len(f))
+        up = datetime.fromtimestamp(int(f[4])) if re.fullmatch("[0-9]+", f[4]) and int(f[4]) < 253402300800 else None
+        accuracy = int(f[12]) if re.fullmatch("[0-9]+", f[12] or "") else None
+        rest = [f[13] or None, f[15] or None, {"0": False, "1": True}.get(f[22])]
+        want.append((pid, f[1] or None, decoded(f[2]), taken(f[3]), up, *map(decoded, f[5:8]), brute.kept_tags(f[8]) or [], *(point(f) or (None, None)), country(f, tables["country_boxes"]), accuracy, *rest))
+    same(reports.photo_catalog(spark, folder, os.path.join(scratch_dir, "catalog")), want)
+
+
+def test_user_trips_and_credits(spark, folder, tables):
+    users, credits, names = defaultdict(list), defaultdict(Counter), {}
+    newest = {r["f"][0]: (r["arrived_at"], r["source_file"], r["line_no"]) for r in sorted(records(tables["photo_dump"]), key=lambda r: (r["arrived_at"], r["source_file"], r["line_no"]))}
+    for pid, f in latest(tables["photo_dump"]).items():
+        f = f + [""] * (23 - len(f))
+        credits[f[1], f[15], f[16]][f[22]] += 1
+        names[f[1]] = max(names.get(f[1], (newest[pid], f[2])), (newest[pid], f[2]))
+        if f[1] and taken(f[3]):
+            users[f[1]].append((taken(f[3]), pid, country(f, tables["country_boxes"])))
+    trips = []
+    for user, photos in users.items():
+        for at, _, c in sorted(photos, key=lambda p: p[:2]):
+            if not trips or trips[-1][0] != user or (at - trips[-1][2]).total_seconds() > 86400:
+                trips.append([user, at, at, 0, []])
+            trips[-1][2] = at
+            trips[-1][3] += 1
+            if c and trips[-1][4][-1:] != [c]:
+                trips[-1][4].append(c)
+    same(reports.user_trips(spark, folder), trips)
+    same(reports.photo_credits(spark, folder), [(*k, decoded(names[k[0]][1]) or "", n["0"], n["1"]) for k, n in credits.items()])
+
+
+def test_corpus_phrases(spark, folder, tables):
+    pairs = defaultdict(Counter)
+    for r in tables["corpus_lines"]:
+        parts, found = r["source_file"].split("/"), brute.words(r["value"])
+        pairs[parts[1] if len(parts) > 2 else None].update(zip(found, found[1:], strict=False))
+    want = []
+    for genre, counts in pairs.items():
+        n, a, b = sum(counts.values()), Counter(), Counter()
+        for (x, y), c in counts.items():
+            a[x] += c
+            b[y] += c
+        scored = []
+        for (x, y), c in counts.items():
+            if c * n > a[x] * b[y]:
+                cells = [(c, a[x] * b[y]), (a[x] - c, a[x] * (n - b[y])), (b[y] - c, (n - a[x]) * b[y]), (n - a[x] - b[y] + c, (n - a[x]) * (n - b[y]))]
+                scored.append((-round(2 * sum(o * math.log(o * n / e) for o, e in cells if o), 3), x, y, c))
+        want += [(genre, rank, x, y, c, -s) for rank, (s, x, y, c) in enumerate(sorted(scored)[:10], start=1)]
+    same(reports.corpus_phrases(spark, folder), want)
