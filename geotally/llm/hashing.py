@@ -4,13 +4,16 @@ A batch of strings is one byte buffer plus offsets, as Arrow keeps it. One
 running sum over the buffer, ``S[i] = sum(T[byte_j] * B**j for j < i)`` modulo
 2**64, gives the hash of any byte range as ``(S[end] - S[start]) * B**-start``,
 so ranges with equal bytes have equal hashes wherever they stand. ``T`` maps
-bytes to fixed random numbers. Two given different ranges agree with a chance
-of about 2**-64.
+bytes to fixed random numbers. Two given different short ranges agree with a
+chance of about 2**-64. That does not hold for long ones: some pairs of ranges of
+about 1,000 bytes agree for every ``B`` and ``T``. Long words are therefore
+hashed with BLAKE2.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,8 @@ BASE = 0x9E3779B97F4A7C15 | 1
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 #: Text handled at once, in bytes; working arrays take about 50 times this.
 CHUNK_BYTES = 1 << 20
+#: Longest word, in bytes, that is hashed by running sums.
+LONG_WORD = 64
 
 _random = np.random.Generator(np.random.PCG64(20240229))
 BYTE_CODES = _random.integers(1, 2**64, 256, dtype=np.uint64)
@@ -102,7 +107,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ending[edges - 1] = inside[1:-1][edges - 1]
     starts, ends = np.flatnonzero(starting), np.flatnonzero(ending) + 1
     sums = prefix_sums(data, FOLDED_CODES)
-    return mix(range_hashes(sums, starts, ends)), np.searchsorted(starts, offsets)
+    hashes = mix(range_hashes(sums, starts, ends))
+    for at in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        word = data[starts[at] : ends[at]].tobytes().lower()  # folds A-Z only
+        hashes[at] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def shingle_sets(column: pa.Array | pa.ChunkedArray, size: int) -> Iterator[np.ndarray]:

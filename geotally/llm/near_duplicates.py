@@ -3,8 +3,8 @@
 Prefix filtering: with shingles in one global order, rare ones first, two sets
 that are similar enough share shingles among the first of both. The prefixes
 are adaptive. A document whose rare shingles are still common elsewhere takes
-a longer prefix and in turn asks for more shared shingles (2, 3 or 4 instead
-of 1) before a pair is verified; the estimated number of candidates decides.
+a longer prefix and in turn asks for more shared shingles before a pair is
+verified; the estimated number of candidates decides how many.
 
 Large groups of near copies are not compared pair by pair. First every set is
 verified against one that stands for most of its shared shingles. Only pairs
@@ -27,17 +27,16 @@ from geotally.llm.shared_keys import shared_keys
 
 #: Counters of the frequency sketch; a fixed 2 MB whatever the corpus.
 COUNTERS = 1 << 18
-LONGEST = 4
 #: Work of verifying a candidate, in rows of the candidate join.
 VERIFY_COST = 20
+#: Work of sending one more shingle of a prefix, in the same unit.
+SEND_COST = 1
 #: Bits that tell which texts may be asked for; a fixed 1 MB.
 MARKED_BITS = 1 << 23
 #: Least bits of the sketch that rules candidates out before their texts are fetched.
 #: A larger set has as many as it has shingles, rounded up to a power of two.
 SKETCH_BITS = 2048
-#: The document whose text stands for a set is found by this number.
-PICKED = "coalesce(doc_id, 0L)"
-SIGNATURE = "doc_id long, n int, node long, need int, b0 long, b1 long, b2 long, b3 long, sketch array<long>, keys binary"
+SIGNATURE = "doc_id long, picked long, n int, node long, need int, b0 long, b1 long, b2 long, b3 long, sketch array<long>, keys binary"
 
 
 def _set_hash(shingles: np.ndarray) -> int:
@@ -77,8 +76,8 @@ def adaptive_prefix(shingles: np.ndarray, frequencies: np.ndarray, percent: int)
     overlap = -(-percent * len(shingles) // 100)  # what a similar set shares at least
     rows = np.cumsum(often[order])
     first = len(shingles) - overlap
-    options = range(1, min(LONGEST, overlap) + 1)
-    need = min(options, key=lambda k: rows[first + k - 1] * (1 + VERIFY_COST / k))
+    needs = np.arange(1, overlap + 1)
+    need = int(needs[np.argmin(rows[first:] * (1 + VERIFY_COST / needs) + SEND_COST * needs)])
     return shingles[order[: first + need]], need
 
 
@@ -88,7 +87,7 @@ def _signatures(docs: DataFrame, size: int, percent: int, frequencies: np.ndarra
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for shingles in shingle_sets(batch.column(1), size):
+            for shingles in shingle_sets(batch.column(2), size):
                 keys, need = adaptive_prefix(shingles, shared.value, percent) if len(shingles) else (shingles, 0)
                 bits = max(SKETCH_BITS, 1 << len(shingles).bit_length())
                 odd = (np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)
@@ -96,7 +95,7 @@ def _signatures(docs: DataFrame, size: int, percent: int, frequencies: np.ndarra
                 rows.append((len(shingles), _set_hash(shingles), need, *np.packbits(short).view(np.int64).tolist(), np.packbits(odd).view(np.int64), keys.tobytes()))
             types = [pa.int32(), pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.list_(pa.int64()), pa.binary()]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 9, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n", "node", "need", "b0", "b1", "b2", "b3", "sketch", "keys"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["doc_id", "picked", "n", "node", "need", "b0", "b1", "b2", "b3", "sketch", "keys"])
 
     return docs.mapInArrow(sign, SIGNATURE)
 
@@ -115,7 +114,9 @@ def _asked_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             at = batch.column(0).to_numpy(zero_copy_only=False) % MARKED_BITS
             yield batch.filter(pa.array(shared.value[at // 32] >> (at % 32).astype(np.uint32) & 1 == 1))
 
-    return docs.select(F.expr(PICKED).alias("picked"), "text").mapInArrow(pick, "picked long, text string")
+    texts = stored(docs.select("picked", "text", F.isnull("doc_id").alias("_no_id")).mapInArrow(pick, "picked long, text string, _no_id boolean"), "candidate_texts")
+    # Copies without an id have the same number; one of them is enough.
+    return texts.where("not _no_id").drop("_no_id").union(texts.where("_no_id").drop("_no_id").distinct())
 
 
 def _similar(overlap: Column, a: Column, b: Column, percent: int) -> Column:
@@ -152,7 +153,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, size: int, pe
     most = F.floor((F.col("_own_a.n") + F.col("_own_b.n") - _differing(F.col("_own_a.sketch"), F.col("_own_b.sketch"))) / 2)
     pairs = pairs.where(_similar(most, F.col("_own_a.n"), F.col("_own_b.n"), percent))
     pairs = stored(pairs.select("a", "b", F.col("_own_a.picked").alias("_a"), F.col("_own_b.picked").alias("_b")), "candidates")
-    texts = stored(_asked_texts(docs, pairs.select(F.explode(F.array("_a", "_b")).alias("picked"))), "candidate_texts")
+    texts = _asked_texts(docs, pairs.select(F.explode(F.array("_a", "_b")).alias("picked")))
     both = pairs.join(texts.select(F.col("picked").alias("_a"), F.col("text").alias("_ta")), "_a")
     both = both.join(texts.select(F.col("picked").alias("_b"), F.col("text").alias("_tb")), "_b")
 
@@ -176,13 +177,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Two documents link when the Jaccard similarity of their sets of ``size``
     word shingles is at least ``percent`` / 100. A component is all that links
     reach; its id is its smallest document id. Texts with fewer words are one
-    shingle; null, empty and blank texts have none and link with nothing.
+    shingle; null, empty and blank texts have none and link with nothing. Rows
+    that repeat an id are compared each by its own text. Rows without an id are
+    compared too; a group of only such rows has no component id.
     """
     docs = long_rows(docs).select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    # The text that stands for a set is found by this number.
+    docs = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("picked"), "text")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     signed = stored(_signatures(docs, size, percent, shingle_frequencies(docs.select("text"), size)), "signatures")
     own = ("n", "need", "b0", "b1", "b2", "b3", "sketch")
-    nodes = signed.where("n > 0").groupBy("node").agg(F.min(F.expr(PICKED)).alias("picked"), *[F.first(c).alias(c) for c in own])
+    nodes = signed.where("n > 0").groupBy("node").agg(F.min("picked").alias("picked"), *[F.first(c).alias(c) for c in own])
     nodes = stored(nodes, "shingle_sets")
     held = shared_keys(signed.where("n > 0").select(F.col("node").alias("owner"), "keys"), buckets)
     postings = stored(held.select(F.col("owner").alias("node"), "key").distinct().join(nodes.drop("picked", "sketch"), "node"), "postings")

@@ -153,6 +153,8 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     last = F.lit((1 << 63) - 1).cast("bigint")
     docs = long_rows(docs).select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", last).alias("owner"), F.xxhash64("text").alias("text_id"))
+    # Texts are the same if 60 bits of their SHA-256 agree too.
+    digest = F.conv(F.substring(F.sha2("text", 256), 1, 15), 16, 10).cast("bigint").alias("digest")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,10 +167,10 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary())], ["owner", "keys"])
 
     # Of equal texts only the first is looked at; it has all that the others could match.
-    firsts = stored(docs.groupBy("text_id").agg(F.min("owner").alias("owner")), "first_texts")
+    firsts = stored(docs.select("owner", "text_id", digest).groupBy("text_id", "digest").agg(F.min("owner").alias("owner")), "first_texts")
     shared = shared_keys(docs.select("text_id", "text").mapInArrow(keys_of, "owner long, keys binary"), buckets)
     shared = shared.groupBy(F.col("owner").alias("text_id")).agg(F.collect_set("key").alias("keys"))
-    shared = stored(shared.join(firsts, "text_id"), "shared_anchors")
+    shared = stored(shared.join(firsts.drop("digest"), "text_id"), "shared_anchors")
 
     def contexts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -209,7 +211,7 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     runs = sent.groupBy("bucket").applyInArrow(owners_of, "context_id long, first long, end long, least long")
     spans = found.select("owner", "text_id", "start", "context_id").join(runs, "context_id").where("least < owner")
     spans = spans.groupBy("owner", "text_id").agg(F.flatten(F.collect_list(F.array(F.col("start") + F.col("first"), F.col("start") + F.col("end")))).alias("spans"))
-    later = docs.select("owner", "text_id", F.octet_length("text").cast("bigint").alias("_n")).distinct().join(firsts.withColumnRenamed("owner", "_first"), "text_id")
+    later = docs.select("owner", "text_id", digest, F.octet_length("text").cast("bigint").alias("_n")).distinct().join(firsts.withColumnRenamed("owner", "_first"), ["text_id", "digest"])
     later = later.where((F.col("owner") > F.col("_first")) & (F.col("_n") >= length)).select("owner", "text_id", F.array(F.lit(0).cast("bigint"), F.col("_n")).alias("spans"))
     spans = stored(spans.union(later), "repeated_spans")
 

@@ -59,6 +59,23 @@ def test_near_duplicates_among_long_texts(spark):
     assert {r.doc_id: r.component_id for r in got} == {7: 3, 3: 3, 5: 5, 9: 9}
 
 
+def test_long_words_with_equal_running_sums_stay_apart(spark):
+    """The Thue-Morse word and its complement agree in every polynomial hash modulo 2**64."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    rows = [(1, word), (2, word.translate({97: "b", 98: "a"})), (3, word.upper())]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 2, 3: 1}
+
+
+def test_near_duplicates_without_ids(spark):
+    """Rows without an id link by their own texts, and only with similar ones."""
+    texts = [words(100 + i, 30) for i in range(40)]
+    rows = [(None, t) for t in texts for _ in range(5)] + [(i, f"{t} more") for i, t in enumerate(texts[:10])]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.component_id for r in got if r.doc_id is None and r.component_id is not None) == [i for i in range(10) for _ in range(5)]
+    assert all(r.component_id == r.doc_id for r in got if r.doc_id is not None)
+
+
 def test_repeated_strings_equal_brute_force(spark, rows):
     texts = [((1 << 63) - 1 if r[0] is None else r[0], (r[1] or "").encode()) for r in rows]
     first = {}
