@@ -6,7 +6,7 @@ its column and then its row, so the least number of an area names its first cell
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotally.operators.graph import connected_components
@@ -16,6 +16,8 @@ CELLS_PER_DEGREE = 16
 # Cell numbers are column * _ROWS + row, both counted from the map's corner with a margin.
 _ROWS = 1 << 13
 _WEST, _SOUTH = 180 * CELLS_PER_DEGREE + 1, 90 * CELLS_PER_DEGREE + 1
+#: Steps in a degree by which medians are narrowed down.
+_STEPS = 64
 #: Half of a cell's neighbours; the other half are the same contacts seen from there.
 _NEIGHBOURS = [(0, 1), (1, -1), (1, 0), (1, 1)]
 
@@ -99,3 +101,43 @@ def photo_events(photos: DataFrame, min_users: int = 3, burst: float = 3.0) -> D
         F.col("event.tag").alias("tag"), *[F.date_from_unix_date(F.col(c).cast("int")).alias(c) for c in ("first_day", "last_day")],
         *[(F.col(c) / F.col("photos")).alias(c) for c in ("lon", "lat")], "cells", "photos", "users",
     )
+
+
+def exact_medians(values: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """The exact median of ``value`` (degrees) in each group, as ``median``.
+
+    Values are counted in small steps first, which shows the steps that hold the
+    middle; only their values are then looked at in order. So the values of a
+    large group are never sorted or held by one task.
+    """
+    counted = values.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("n")).withColumn("step", F.floor(F.col(value) * _STEPS))
+    counted = written(counted, "value_counts")
+    group = Window.partitionBy(*groups)
+    steps = counted.groupBy(*groups, "step").agg(F.sum("n").alias("n"))
+    steps = steps.withColumns({"before": F.sum("n").over(group.orderBy("step")) - F.col("n"), "total": F.sum("n").over(group)})
+    low, high = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)  # places of the middle values, from 0
+    middle = (F.col("before") <= high) & (F.col("before") + F.col("n") > low)
+    near = counted.join(steps.where(middle).drop("n"), [*groups, "step"])
+    near = near.withColumn("before", F.col("before") + F.sum("n").over(Window.partitionBy(*groups, "step").orderBy(value)) - F.col("n"))
+    return near.where(middle).groupBy(*groups).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+
+
+def tag_gazetteer(photos: DataFrame) -> DataFrame:
+    """Where each tag is used and how tightly: ``tag, photos, users, lon, lat, spread``.
+
+    ``photos`` has ``user, tags, lon, lat``. The point is the median of longitude
+    and of latitude, the spread the median distance to it in degrees. A place
+    name has a small spread, a general word a large one. A tag that repeats on a
+    photo counts once.
+    """
+    tagged = written(on_map(photos).select(F.explode(F.array_distinct("tags")).alias("tag"), "user", "lon", "lat"), "tag_points")
+    sizes = tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("photos"), F.count_distinct("user").alias("users"))
+    axes = tagged.select("tag", F.explode(F.array(F.struct(F.lit("lon").alias("axis"), F.col("lon").alias("at")), F.struct(F.lit("lat").alias("axis"), F.col("lat").alias("at")))).alias("p"))
+    medians = exact_medians(axes.select("tag", "p.*"), ["tag", "axis"], "at")
+    point = [F.max(F.when(F.col("axis") == a, F.col("median"))).alias(f"mid_{a}") for a in ("lon", "lat")]
+    points = written(medians.groupBy("tag").agg(*point), "tag_middles")
+    distance = F.sqrt((F.col("lon") - F.col("mid_lon")) ** 2 + (F.col("lat") - F.col("mid_lat")) ** 2)
+    # Written before it is grouped, so that Spark may split the join of a very common tag.
+    distances = written(tagged.join(points, "tag").select("tag", distance.alias("distance")), "tag_distances")
+    spreads = exact_medians(distances, ["tag"], "distance").withColumnRenamed("median", "spread")
+    return sizes.join(points, "tag").join(spreads, "tag").select("tag", "photos", "users", F.col("mid_lon").alias("lon"), F.col("mid_lat").alias("lat"), "spread")

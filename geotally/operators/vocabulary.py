@@ -5,13 +5,20 @@ The operators take counts ``(group, item, cnt)``, one row for each group and ite
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotally.operators.ranking import top_k
+from geotally.sources.storage import work_dir, written
 
 #: Tags of a record that one row pairs with as many others.
 BLOCK = 128
+#: What spellings may differ in besides case: Unicode white space, hyphen and underscore.
+_JOINERS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000_-]+")
 
 
 def distinctive_items(counts: DataFrame, group: str, item: str, k: int, groups: str = "groups") -> DataFrame:
@@ -84,3 +91,32 @@ def phrases(lines: DataFrame, group: str, words: str, k: int) -> DataFrame:
     scored = counted.where(cnt * n > a * b).withColumn("score", F.round(2 * score, 3)).withColumn("pair", F.struct("first_word", "second_word"))
     top = top_k(scored, "g", "pair", k=k, cnt="score")
     return top.select(F.col(f"g.{group}").alias(group), "rank", "first_word", "second_word", "cnt", "score")
+
+
+def spelling_form(item: str) -> str:
+    """What all spellings of an item have in common; the item itself if that is nothing."""
+    folded = unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", item).casefold())
+    return _JOINERS.sub("", folded) or item
+
+
+def merge_spellings(counts: DataFrame, group: str, item: str, folder: str | None = None) -> DataFrame:
+    """``(group, item, cnt, spellings)`` with the counts of an item's spellings added up.
+
+    Spellings differ in case, blanks, hyphens and underscores only. The one with
+    the greatest count over all groups stands for all, ties to the lower one.
+    The table ``(spelling, main, cnt)`` of every spelling is written to ``folder``
+    for other jobs, or to the work area.
+    """
+
+    @F.pandas_udf("string")
+    def form(items: pd.Series) -> pd.Series:
+        return items.map(spelling_form)
+
+    counts = written(counts.select(group, F.col(item).alias("spelling"), "cnt"), "item_counts")
+    totals = written(counts.groupBy("spelling").agg(F.sum("cnt").alias("cnt")).withColumn("form", form("spelling")), "spelling_forms")
+    main = totals.groupBy("form").agg(F.min(F.struct((-F.col("cnt")).alias("n"), "spelling"))["spelling"].alias("main"))
+    folder = folder or work_dir(counts.sparkSession, "spellings")
+    totals.join(main, "form").select("spelling", "main", "cnt").write.parquet(folder)
+    spellings = counts.sparkSession.read.schema("spelling string, main string, cnt bigint").parquet(folder)
+    merged = counts.join(spellings.drop("cnt"), "spelling").groupBy(group, F.col("main").alias(item))
+    return merged.agg(F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("spellings"))

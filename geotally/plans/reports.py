@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from geotally.functions.parse import java_double, unix_seconds
 from geotally.functions.tags import tag_array
 from geotally.functions.text import java_trim, split_words
-from geotally.operators import geo, locate, places, travel, vocabulary, words
+from geotally.operators import geo, locate, places, search, suggest, travel, vocabulary, words
 from geotally.operators.keyed import latest_per_key
 from geotally.operators.tags import dump_fields
 from geotally.plans.queries import K, country_tag_counts, merge_count_shards
+from geotally.sources.storage import work_dir, written
 from geotally.sources.tables import read_table
 
 
@@ -149,3 +150,40 @@ def corpus_phrases(spark: SparkSession, d: str) -> DataFrame:
     """The 10 set phrases of each corpus folder: neighbouring words that chance doesn't explain."""
     lines = read_table(spark, d, "corpus_lines").select(words.genre_of("source_file").alias("genre"), java_trim("value").alias("line"))
     return vocabulary.phrases(lines.select("genre", split_words("line").alias("words")), "genre", "words", K)
+
+
+def merge_tag_spellings(spark: SparkSession, d: str, folder: str | None = None) -> DataFrame:
+    """Each region's tag counts with spellings such as 'New York' and 'new-york' added up.
+
+    The table of all spellings goes to ``folder`` if one is named.
+    """
+    return vocabulary.merge_spellings(country_tag_counts(spark, d), "country", "tag", folder)
+
+
+def tag_gazetteer(spark: SparkSession, d: str) -> DataFrame:
+    """Where on the map each tag is used and how tightly, to tell place names from general words."""
+    return places.tag_gazetteer(_mapped(latest_photos(spark, d, ["user_nsid", "user_tags", "lon", "lat"])).withColumn("user", _filled("user_nsid")))
+
+
+def photo_search_index(spark: SparkSession, d: str, folder: str | None = None) -> DataFrame:
+    """A ranked word index over titles, descriptions and tags, for :func:`geotally.operators.search.search`.
+
+    It is stored in ``folder`` if one is named.
+    """
+    photos = latest_photos(spark, d, ["title", "description", "user_tags"])
+    texts = F.concat(F.array(_decoded("title"), _decoded("description")), F.coalesce(tag_array("user_tags"), F.array().cast("array<string>")))
+    return search.build_index(photos.select("photo_id", texts.alias("texts")), "photo_id", "texts", folder)
+
+
+def suggest_tags(spark: SparkSession, d: str, folder: str | None = None) -> DataFrame:
+    """10 further tags for every photo with two tags or more, its last tag being held back to test them.
+
+    What is learned from the other tags is stored in ``folder`` if one is named;
+    :func:`geotally.operators.suggest.suggest_tags` uses it for further photos.
+    """
+    photos = photo_catalog(spark, d).where(F.size(F.array_distinct("tags")) > 1)
+    hidden = F.element_at("tags", -1)
+    photos = photos.select("photo_id", F.col("user_nsid").alias("user"), "country", hidden.alias("hidden_tag"), F.array_distinct(F.array_remove("tags", hidden)).alias("tags"))
+    photos, folder = written(photos, "visible_tags"), folder or work_dir(spark, "tag_suggestions")
+    suggest.learn_tags(photos, folder)
+    return suggest.suggest_tags(spark, folder, photos, "photo_id").select("photo_id", "hidden_tag", "suggestions")
