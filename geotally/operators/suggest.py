@@ -2,8 +2,9 @@
 
 A record's traits are its tags and, if known, its user and region. What is
 learned is a table: for each trait, the tags that records with it carry most,
-each with the share of those records. A record's suggestions are the tags with
-the greatest sum of shares over its traits; the tags used most fill the rest.
+each with the share of those records. The share of a rare trait is drawn towards
+the tag's share of all records. A record's suggestions are the tags with the
+greatest share for any one of its traits, or of all records.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from geotally.sources.storage import written
 
 #: Tags that are remembered for a trait.
 REMEMBERED = 100
-#: Records that a trait is thought to have had before, without any tag: rare traits say less.
-DOUBT = 2.0
+#: Average records that are added to those of each trait, so that rare traits say less.
+DOUBT = 20
 _TAG, _USER, _REGION = "t", "u", "r"
 
 
@@ -28,6 +29,10 @@ def _traits() -> Column:
     return F.concat(tags, F.array_compact(F.array(F.concat(F.lit(_USER), "user"), F.concat(F.lit(_REGION), "country"))))
 
 
+def _name() -> Column:
+    return F.expr("substr(tag, 2)")
+
+
 def learn_tags(records: DataFrame, folder: str) -> None:
     """Learn from ``records`` with ``tags``, ``user`` and ``country``; store it in ``folder``."""
     traits = written(records.select(F.lit(0).alias("g"), _traits().alias("traits")), "record_traits")
@@ -35,11 +40,12 @@ def learn_tags(records: DataFrame, folder: str) -> None:
     pairs = item_pairs(traits, "g", "traits")
     both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("trait"), F.col("b").alias("tag")), F.struct(F.col("b").alias("trait"), F.col("a").alias("tag")))).alias("p"), "records")
     both = both.select("p.*", "records").where(F.col("tag").startswith(_TAG))
-    best = top_k(both, "trait", "tag", k=REMEMBERED, cnt="records").join(used, "trait")
-    share = F.struct(F.expr("substr(tag, 2)").alias("tag"), (F.col("records") / (F.col("n") + DOUBT)).alias("share"))
-    best.groupBy("trait").agg(F.collect_list(share).alias("tags")).write.parquet(f"{folder}/traits")
-    tags = used.where(F.col("trait").startswith(_TAG)).select(F.expr("substr(trait, 2)").alias("tag"), F.col("n").alias("records"))
-    tags.write.parquet(f"{folder}/tags")
+    share = F.col("records") / records.count()
+    tags = written(used.where(F.col("trait").startswith(_TAG)).select(F.col("trait").alias("tag"), F.col("n").alias("records")).withColumn("share", share), "tag_shares")
+    best = top_k(both, "trait", "tag", k=REMEMBERED, cnt="records").join(used, "trait").join(tags.select("tag", "share"), "tag")
+    share = (F.col("records") + DOUBT * F.col("share")) / (F.col("n") + DOUBT)
+    best.groupBy("trait").agg(F.collect_list(F.struct(_name().alias("tag"), share.alias("share"))).alias("tags")).write.parquet(f"{folder}/traits")
+    tags.select(_name().alias("tag"), "records", "share").write.parquet(f"{folder}/tags")
 
 
 def suggest_tags(spark: SparkSession, folder: str, records: DataFrame, key: str, k: int = 10) -> DataFrame:
@@ -50,13 +56,14 @@ def suggest_tags(spark: SparkSession, folder: str, records: DataFrame, key: str,
     the tag used most, then to the lower one.
     """
     learned = spark.read.schema("trait string, tags array<struct<tag: string, share: double>>").parquet(f"{folder}/traits")
-    used = spark.read.schema("tag string, records bigint").parquet(f"{folder}/tags")
+    used = spark.read.schema("tag string, records bigint, share double").parquet(f"{folder}/tags")
     asked = records.select(key, F.explode(_traits()).alias("trait"))
-    found = asked.join(learned, "trait").select(key, F.explode("tags").alias("t")).groupBy(key, "t.tag").agg(F.round(F.sum("t.share"), 9).alias("score"))
-    found = found.join(used, "tag").groupBy(key).agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("s"), (-F.col("records")).alias("r"), "tag"))).alias("found"))
-    # Enough common tags for the record with most tags: it may have them all, or have them suggested.
+    found = asked.join(learned, "trait").select(key, F.explode("tags").alias("t")).groupBy(key, "t.tag").agg(F.max("t.share").alias("score"))
+    place = F.struct((-F.col("score")).alias("score"), (-F.col("records")).alias("records"), "tag")
+    found = found.join(used.drop("share"), "tag").groupBy(key).agg(F.collect_list(place).alias("found"))
+    # One row with enough common tags for the record with most tags, which may have them all.
     most = records.agg(F.max(F.size("tags"))).first()[0] or 0
-    common = [r.tag for r in used.orderBy(F.desc("records"), "tag").limit(most + k).collect()]
-    spare = F.lit(common) if common else F.array().cast("array<string>")
-    ranked = F.concat(F.coalesce(F.transform("found", lambda f: f["tag"]), F.array().cast("array<string>")), F.slice(spare, 1, F.size("tags") + k))
-    return records.join(found, key, "left").withColumn("suggestions", F.slice(F.array_except(ranked, "tags"), 1, k)).drop("found")
+    common = used.withColumnRenamed("share", "score").orderBy(F.desc("records"), "tag").limit(most + k).agg(F.array_sort(F.collect_list(place)).alias("common"))
+    both = records.join(found, key, "left").join(F.broadcast(common))
+    ranked = F.array_sort(F.concat(F.coalesce("found", F.slice("common", 1, 0)), F.slice("common", 1, F.size("tags") + k)))
+    return both.withColumn("suggestions", F.slice(F.array_except(F.transform(ranked, lambda r: r["tag"]), "tags"), 1, k)).drop("found", "common")
