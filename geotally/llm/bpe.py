@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 import struct
-import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,13 +19,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from geotally.llm.frames import with_columns
 
 SPACES = r"\t-\r \x85\xa0  -     　"
 #: Control characters that str.split() takes for white space and the tokenizer doesn't.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
-PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
+#: How printable ASCII in lower case is cut; other text is left to the library.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 WORD_END = "</w>"
 #: Distinct words whose encoding a task keeps, about 100 MB in all; then it starts anew.
 KEPT_WORDS = 200_000
@@ -44,6 +45,8 @@ class WordBpe:
     """Encoder for a vocabulary whose words end in ``</w>``; from a tokenizer's JSON text."""
 
     def __init__(self, spec: str):
+        tokenizer = Tokenizer.from_str(spec)
+        self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         spec = json.loads(spec)
         self.ids: dict[str, int] = spec["model"]["vocab"]
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
@@ -51,7 +54,6 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.longest = max(len(t.removesuffix(WORD_END)) for t in self.ids)
-        self.letters = byte_letters()
         self.joins: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
@@ -120,15 +122,13 @@ class WordBpe:
             self.words.clear()
         if len(self.joins) > KEPT_WORDS:
             self.joins.clear()
-        letters, words = self.letters, self.words
-        pieces = {}
+        words, pieces = self.words, {}
         for chunk in chunks - self.known.keys():
             if chunk.isascii() and chunk.isprintable():  # these bytes stand for themselves
                 pieces[chunk] = PIECES.findall(chunk.lower())
             else:
-                # Lower case letter by letter: a final capital sigma has no form of its own here.
-                plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-                pieces[chunk] = ["".join([letters[b] for b in p.encode()]) for p in PIECES.findall(plain)]
+                # The library's own rules, as letters and case depend on its version of Unicode.
+                pieces[chunk] = [p for p, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
         words.update(self.encode_words({p for ps in pieces.values() for p in ps} - words.keys()))
         for chunk, ps in pieces.items():
             self.known[chunk] = b"".join([words[p] for p in ps])
