@@ -16,8 +16,10 @@ from geotally.llm.frames import broadcast_if_small, stored
 #: Word offsets that each mask compares. Wherever 3 of 12 words are replaced, one
 #: mask fits between them; so it does for 3 of 13 and for 2 of 11.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 5, 6, 7), (0, 1, 2, 9, 10, 11), (0, 1, 3, 4, 6, 7), (0, 1, 3, 5, 7, 9), (0, 1, 3, 8, 10, 11), (0, 1, 4, 6, 8, 9))
-#: Items of fewer words are too short to tell from chance.
-LEAST_WORDS = 11
+#: Items of at least so many words are found with words replaced; the masks fit between them.
+TOLERANT_WORDS = 11
+#: Shorter items must agree in every word, and need as many as a mask compares.
+LEAST_WORDS = len(MASKS[0])
 SPACES = " \t\n\x0b\x0c\r"
 
 
@@ -49,9 +51,9 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     Returns ``doc_id``, ``item_id``, ``equal_words`` (the most words that agree
     in ``window`` aligned ones) and ``start_word`` (where that window starts in
     the document, from 0). A pair counts when at least ``min_equal`` of the
-    window agrees. Items shorter than the window are compared whole; items of
-    fewer than 11 words are too short to tell from chance and never match, nor
-    do null or empty texts. Of repeated ids each row is compared, and a pair is
+    window agrees. Items shorter than the window are compared whole; items of 6
+    to 10 words must agree in every word. Fewer words are too short to tell from
+    chance and never match, nor do null or empty texts. Of repeated ids each row is compared, and a pair is
     reported once with its best window.
     """
     items = stored(items.select(F.col(item_id).alias("item_id"), word_codes(text).alias("_words")), "benchmark_words")
@@ -66,12 +68,13 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     length = F.size("_words")
     span = F.least(F.lit(window), length)
     equal = F.transform("_words", lambda w, i: F.when((i + F.col("_shift") >= 0) & (F.get(F.col("_doc"), i + F.col("_shift")) == w), 1).otherwise(0))
-    again = again.select("doc_id", "item_id", "_shift", span.alias("_span"), equal.alias("_equal"))
+    least = F.when(length < TOLERANT_WORDS, length).otherwise(min_equal * span)
+    again = again.select("doc_id", "item_id", "_shift", span.alias("_span"), least.alias("_least"), equal.alias("_equal"))
     sums = F.transform(
         F.sequence(F.lit(0), F.size("_equal") - F.col("_span")),
         lambda i: F.struct(F.aggregate(F.slice("_equal", i + 1, F.col("_span")), F.lit(0), lambda a, x: a + x).alias("equal_words"), (-i).alias("_start")),
     )
-    best = again.select("doc_id", "item_id", "_shift", "_span", F.array_max(sums).alias("_best")).where(F.col("_best.equal_words") >= min_equal * F.col("_span"))
+    best = again.select("doc_id", "item_id", "_shift", "_least", F.array_max(sums).alias("_best")).where(F.col("_best.equal_words") >= F.col("_least"))
     best = best.select("doc_id", "item_id", F.struct("_best.equal_words", (F.col("_best._start") - F.col("_shift")).alias("_start")).alias("_best"))
     best = best.groupBy("doc_id", "item_id").agg(F.max("_best").alias("_best"))
     return best.select("doc_id", "item_id", "_best.equal_words", (-F.col("_best._start")).alias("start_word"))
