@@ -7,21 +7,26 @@ from pyspark.sql import functions as F
 
 from geotally.llm.frames import broadcast_if_small, stored
 
+#: On a site of fewer pages than ``min_pages``, a line must be on all of them and on at least so many.
+LEAST_PAGES = 3
+
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", max_share: float = 0.05, min_pages: int = 5) -> DataFrame:
     """``(site, lines)``: hashes of each site's boilerplate lines.
 
     A line is boilerplate when more than ``max_share`` of the site's pages and
-    at least ``min_pages`` of them hold it. Blank lines never are. A site has
+    at least ``min_pages`` of them hold it. On a site of fewer pages all of them
+    must, and a site of one or two has none. Blank lines never are. A site has
     at most ``1 / max_share`` times as many such lines as a mean page has
     lines, so one site's list is short.
     """
     lines = F.array_distinct(F.transform(F.filter(F.split(F.col(text), "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
     pages = docs.select(F.col(site).alias("site"), lines.alias("lines"))
     held = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
-    held = held.where(F.col("n") >= min_pages)
+    held = held.where(F.col("n") >= min(LEAST_PAGES, min_pages))
     totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages")).withColumnRenamed("site", "_site")
     often = held.join(totals, F.col("site").eqNullSafe(F.col("_site"))).where(F.col("n") > max_share * F.col("pages"))
+    often = often.where(F.col("n") >= F.least(F.lit(min_pages), F.col("pages")))
     return often.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 

@@ -192,6 +192,18 @@ def test_bpe_equals_the_tokenizer_library(spark, rows):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_bpe_equals_the_tokenizer_library_on_every_code_point():
+    from tokenizers import Tokenizer
+
+    spec = bpe.read_tokenizer()
+    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}1b {c}" for c in points[i : i + 512]) for i in range(0, len(points), 512)]
+    library = Tokenizer.from_str(spec).encode_batch(texts, add_special_tokens=False)
+    for text, ids, expected in zip(texts, bpe.WordBpe(spec).encode(texts), library, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == expected.ids, f"from U+{ord(text[1]):04X}"
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     passage = words(5, 30).split()
     changed = [w if i % 9 else "other" for i, w in enumerate(passage)]
@@ -217,6 +229,41 @@ def test_benchmark_passages_with_words_replaced_anywhere(spark, length, replaced
     assert {r.doc_id: r.equal_words for r in found} == expected
 
 
+def test_short_benchmark_items_match_whole(spark):
+    """Items of 6 to 10 words are found where every word agrees, shorter ones never."""
+    items = [(n, " ".join(words(40 + n, n).split())) for n in range(1, 11)]
+    docs = [(n, f"{words(90, 20)} {text.upper()} {words(91, 8)}") for n, text in items]
+    docs += [(100 + n, f"{words(90, 20)} {text.rsplit(' ', 1)[0]} other") for n, text in items if n > 1] + [(10, None)]
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.equal_words, r.start_word) for r in found.collect()) == [(n, n, n, 20) for n in range(6, 11)]
+
+
+def test_site_boilerplate_equals_brute_force(spark):
+    """Sites of 1 to 120 pages, one without a name; lines differ in how many pages hold them."""
+    rng, docs = random.Random(8), []
+    for site, pages in (("a", 120), ("b", 40), ("c", 5), ("d", 4), ("e", 3), ("f", 2), ("g", 1), (None, 30)):
+        for _ in range(pages):
+            lines = [f"line {k}" for k in range(12) if rng.random() < 1.5 ** -k] + ["", " ", f"own {len(docs)}"]
+            rng.shuffle(lines)
+            docs.append((len(docs), "\n".join(lines + lines[:1]), site, "x"))
+    docs += [docs[0], (None, None, "a", "x"), (9000, "", "b", "x")]
+    dropped = {}
+    for site in {r[2] for r in docs}:
+        texts = [set((r[1] or "").split("\n")) for r in docs if r[2] == site]
+        for line in set().union(*texts):
+            n = sum(line in t for t in texts)
+            if line.strip(" ") and n > 0.05 * len(texts) and (n >= 5 or n == len(texts) >= 3):
+                dropped.setdefault(site, set()).add(line)
+    want = []
+    for r in docs:
+        lines = None if r[1] is None else r[1].split("\n")
+        kept = None if lines is None else [x for x in lines if x not in dropped.get(r[2], ())]
+        want.append((r[0], None if kept is None else "\n".join(kept), r[2], r[3], 0 if kept is None else len(lines) - len(kept)))
+    got = line_frequency.drop_site_boilerplate(spark.createDataFrame(docs, DOCS)).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+    assert {"d", "e"} <= dropped.keys() and not {"f", "g"} & dropped.keys()
+
+
 def test_site_boilerplate(spark):
     docs = [(i, f"page {i}\nmenu\n\n", "a", "x") for i in range(20)] + [(30, "menu\nonly here", "b", "x"), (31, None, None, "x")]
     got = {r.doc_id: r for r in line_frequency.drop_site_boilerplate(spark.createDataFrame(docs, DOCS)).collect()}
