@@ -94,18 +94,25 @@ NOTHING = Fragment(NO_TOKENS, None, NO_TOKENS)
 def close(tokens: Tokens) -> Groups:
     """The groups of tokens that start and end together."""
     a, a_ends, b, b_ends = tokens
-    if len(a) == len(b) == 1:
-        return Groups(1, 1, 1, f"{a[0]}|{b[0]}", array("q", [a[0] << 32 | b[0]]).tobytes())
+    if a_ends == b_ends:
+        pairs = list(zip(a, b, strict=True))
+        return Groups(len(a), len(b), len(a), ";".join([f"{x}|{y}" for x, y in pairs]), array("q", [x << 32 | y for x, y in pairs]).tobytes())
     i = j = a_from = b_from = 0
     links, groups = [], []
     while i < len(a):
-        links.append(a[i] << 32 | b[j])
-        a_end, b_end = a_ends[i], b_ends[j]
-        i += a_end <= b_end
-        j += b_end <= a_end
-        if a_end == b_end:
-            groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-            a_from, b_from = i, j
+        x, y, a_end, b_end = a[i], b[j], a_ends[i], b_ends[j]
+        links.append(x << 32 | y)
+        if a_end < b_end:
+            i += 1
+        elif b_end < a_end:
+            j += 1
+        else:
+            # Most groups have one token on a side, which needs no joining.
+            xs = x if i == a_from else ",".join(map(str, a[a_from : i + 1]))
+            ys = y if j == b_from else ",".join(map(str, b[b_from : j + 1]))
+            groups.append(f"{xs}|{ys}")
+            a_from = i = i + 1
+            b_from = j = j + 1
     return Groups(len(a), len(b), len(groups), ";".join(groups), array("q", links).tobytes())
 
 
@@ -158,6 +165,7 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=second)
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_lengths, self.b_lengths = {i: len(t) for i, t in self.a_bytes.items()}, list(map(len, self.b_bytes))
         self.space = self.b.piece_to_id("▁")
         blanks = " " * (not any(re.search("[^▁]▁", p) for p in pieces)) + "\n" * (not any("\n" in p for p in pieces))
         self.cut = re.compile(rf"(?<=\S)(?=[{blanks}]\S)" if blanks else "(?!)")
@@ -167,6 +175,7 @@ class Aligner:
     def tokens(self, pieces: list[str], start: int = 0) -> Iterator[Tokens | None]:
         """The tokens of each piece on its own; None if they don't spell it."""
         b_texts = [p.removeprefix(" ") for p in pieces]  # the model puts the space back
+        a_bytes, b_bytes, a_length, b_length = (t.__getitem__ for t in (self.a_bytes, self.b_bytes, self.a_lengths, self.b_lengths))
         for piece, text, a, b in zip(pieces, b_texts, self.a.encode_batch_fast(pieces, add_special_tokens=False), self.b.encode(b_texts, num_threads=1), strict=True):
             if text is piece or text == piece:
                 if b[:1] != [self.space]:
@@ -174,9 +183,8 @@ class Aligner:
                     continue
                 del b[0]
             ids = a.ids
-            a_bytes, b_bytes = [self.a_bytes[i] for i in ids], [self.b_bytes[i] for i in b]
-            if b"".join(a_bytes) == piece.encode() == b"".join(b_bytes):
-                yield Tokens(ids, list(accumulate(map(len, a_bytes))), b, list(accumulate(map(len, b_bytes))))
+            if b"".join(map(a_bytes, ids)) == piece.encode() == b"".join(map(b_bytes, b)):
+                yield Tokens(ids, list(accumulate(map(a_length, ids))), b, list(accumulate(map(b_length, b))))
             else:
                 yield None
 
