@@ -27,10 +27,12 @@ def read_regions(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path, wholetext=True).select(F.posexplode(split_text_lines(F.make_valid_utf8("value"))).alias("at", "line"))
     values = F.split("line", "\t", -1)
     numbers = F.transform(F.slice(values, 2, len(_NUMBERS)), java_double)
+    listed = F.col("line").rlike("^[A-Z]{2}")
     readable = (F.size(values) == len(_NUMBERS) + 1) & F.forall(numbers, lambda x: x.isNotNull())
     error = F.concat(F.lit("region line "), (F.col("at") + 1).cast("string"), F.lit(f" needs a code and {len(_NUMBERS)} numbers: "), F.col("line"))
-    checked = F.when(readable, numbers).otherwise(F.raise_error(error).cast("array<double>"))
-    rows = text.where(F.col("line").rlike("^[A-Z]{2}")).select("at", F.get(values, F.lit(0)).alias("country"), checked.alias("n"))
+    # Spark may evaluate this before it filters the lines, so skipped lines must pass here too.
+    checked = F.when(~listed | readable, numbers).otherwise(F.raise_error(error).cast("array<double>"))
+    rows = text.where(listed).select("at", F.get(values, F.lit(0)).alias("country"), checked.alias("n"))
     ordinal = F.row_number().over(Window.orderBy("country", "at")) - 1
     fields = {"ordinal": ordinal, "country": F.col("country")} | {name: F.get("n", F.lit(i)) for i, name in enumerate(_NUMBERS)}
     return rows.select(*[fields[f.name].cast(f.dataType).alias(f.name) for f in COUNTRY_BOXES_SCHEMA])
