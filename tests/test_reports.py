@@ -210,6 +210,14 @@ def test_region_text_file(spark, scratch_dir):
             read_regions(spark, path).collect()
 
 
+def test_photos_are_placed_with_a_region_file_that_has_a_header(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "regions.tsv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("code\tbox and centre in degrees\nAA\t0\t0\t9\t9\t1\t1\n")
+    photo = "\t".join([*["1"] * 10, "7", "8"])
+    assert rows(region_photo_counts(spark.createDataFrame([(photo,)], "value string"), read_regions(spark, path))) == [(0, "AA", 1)]
+
+
 def decoded(text):
     return None if not text else text if brute.jurl_decode(text) is None else brute.jurl_decode(text)
 
