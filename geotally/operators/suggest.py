@@ -42,9 +42,10 @@ def learn_tags(records: DataFrame, folder: str) -> None:
     both = both.select("p.*", "records").where(F.col("tag").startswith(_TAG))
     share = F.col("records") / records.count()
     tags = written(used.where(F.col("trait").startswith(_TAG)).select(F.col("trait").alias("tag"), F.col("n").alias("records")).withColumn("share", share), "tag_shares")
-    best = top_k(both, "trait", "tag", k=REMEMBERED, cnt="records").join(used, "trait").join(tags.select("tag", "share"), "tag")
+    best = top_k(both, "trait", "tag", k=REMEMBERED, cnt="records").join(used, "trait").join(tags.select("tag", "share", F.col("records").alias("used")), "tag")
     share = (F.col("records") + DOUBT * F.col("share")) / (F.col("n") + DOUBT)
-    best.groupBy("trait").agg(F.collect_list(F.struct(_name().alias("tag"), share.alias("share"))).alias("tags")).write.parquet(f"{folder}/traits")
+    place = F.struct((-share).alias("score"), (-F.col("used")).alias("records"), _name().alias("tag"))
+    best.groupBy("trait").agg(F.array_sort(F.collect_list(place)).alias("best")).write.parquet(f"{folder}/traits")
     tags.select(_name().alias("tag"), "records", "share").write.parquet(f"{folder}/tags")
 
 
@@ -55,12 +56,12 @@ def suggest_tags(spark: SparkSession, folder: str, records: DataFrame, key: str,
     ``country``. A record gets fewer only if there are no more tags. Ties go to
     the tag used most, then to the lower one.
     """
-    learned = spark.read.schema("trait string, tags array<struct<tag: string, share: double>>").parquet(f"{folder}/traits")
+    learned = spark.read.schema("trait string, best array<struct<score: double, records: bigint, tag: string>>").parquet(f"{folder}/traits")
     used = spark.read.schema("tag string, records bigint, share double").parquet(f"{folder}/tags")
-    asked = records.select(key, F.explode(_traits()).alias("trait"))
-    found = asked.join(learned, "trait").select(key, F.explode("tags").alias("t")).groupBy(key, "t.tag").agg(F.max("t.share").alias("score"))
+    asked = records.select(key, F.size("tags").alias("n"), F.explode(_traits()).alias("trait"))
+    # Besides the record's own n tags, only the k best of each trait can be among the k best of all.
+    found = asked.join(learned, "trait").select(key, F.slice("best", 1, F.col("n") + k).alias("best")).groupBy(key).agg(F.flatten(F.collect_list("best")).alias("found"))
     place = F.struct((-F.col("score")).alias("score"), (-F.col("records")).alias("records"), "tag")
-    found = found.join(used.drop("share"), "tag").groupBy(key).agg(F.collect_list(place).alias("found"))
     # One row with enough common tags for the record with most tags, which may have them all.
     most = records.agg(F.max(F.size("tags"))).first()[0] or 0
     common = used.withColumnRenamed("share", "score").orderBy(F.desc("records"), "tag").limit(most + k).agg(F.array_sort(F.collect_list(place)).alias("common"))

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from geotally.operators import places, vocabulary
+from geotally.operators import locate, places, search, suggest, vocabulary
 from geotally.operators.graph import connected_components
 from geotally.plans import queries as q
 from geotally.plans import reports
@@ -280,3 +280,34 @@ def test_corpus_phrases(spark, folder, tables):
                 scored.append((-round(2 * sum(o * math.log(o * n / e) for o, e in cells if o), 3), x, y, c))
         want += [(genre, rank, x, y, c, -s) for rank, (s, x, y, c) in enumerate(sorted(scored)[:10], start=1)]
     same(reports.corpus_phrases(spark, folder), want)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_locating_by_tags_broadcasts_no_table_that_grows_with_the_records(spark):
+    training = spark.createDataFrame([("AA", ["x", "y"]), ("AA", ["x"]), ("BB", ["z"])], "country string, tags array<string>")
+    lost = spark.createDataFrame([(1, ["x"]), (2, ["z", "z"]), (3, ["unseen"]), (4, [])], "id int, tags array<string>")
+    located = locate.locate_by_tags(training, lost)
+    assert "Broadcast" not in plan_of(located)
+    assert {r["id"]: r["country"] for r in located.collect()} == {1: "AA", 2: "BB", 3: None, 4: None}
+
+
+def test_suggesting_tags_moves_one_row_for_each_trait(spark, scratch_dir):
+    photos = spark.createDataFrame([(1, ["a", "b"], "u", "AA"), (2, ["a", "b", "c"], "v", "AA"), (3, ["a"], "v", None)], "id int, tags array<string>, user string, country string")
+    suggest.learn_tags(photos, f"{scratch_dir}/learned")
+    suggested = suggest.suggest_tags(spark, f"{scratch_dir}/learned", photos, "id", k=1)
+    assert plan_of(suggested).count("Generate explode") == 1
+    assert {r["id"]: r["suggestions"] for r in suggested.collect()} == {1: ["c"], 2: [], 3: ["b"]}
+
+
+def test_word_index_is_the_same_however_its_texts_are_dealt(spark, monkeypatch):
+    docs = spark.createDataFrame([(f"{i}", ["the Cat", "the hat " * (i % 3), None]) for i in range(9)] + [("x", ["--"])], "id string, texts array<string>")
+    indexes = []
+    for texts, share in ((20_000, 1000), (2, 1)):
+        monkeypatch.setattr(search, "TEXTS_AT_ONCE", texts)
+        monkeypatch.setattr(search, "COMMON_SHARE", share)
+        indexes.append(sorted(map(tuple, search.build_index(docs, "id", "texts").collect())))
+    assert indexes[0] == indexes[1]
+    assert [r[1:3] for r in indexes[0] if r[0] == "the"] == [(f"{i}", 1 + i % 3) for i in range(9)]
