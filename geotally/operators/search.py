@@ -14,6 +14,10 @@ from geotally.sources.storage import work_dir, written
 
 SATURATION = 1.2
 LENGTH_SHARE = 0.75
+#: Texts whose words one task counts, so its memory doesn't grow with the number of texts.
+TEXTS_AT_ONCE = 20_000
+#: A word is common if more than one text in this many has it.
+COMMON_SHARE = 1000
 SCHEMA = "word string, {key} string, hits bigint, relevance double"
 
 
@@ -30,15 +34,18 @@ def build_index(docs: DataFrame, key: str, texts: str, folder: str | None = None
     folder the index goes to a fresh one of the work area. Texts without words
     are in no row and don't count for the averages.
     """
-    listed = docs.select(key, words_of(texts).alias("words")).where(F.size("words") > 0)
-    rows = listed.select(key, F.size("words").alias("length"), F.explode("words").alias("word"))
-    hits = written(rows.groupBy(key, "length", "word").agg(F.count(F.lit(1)).alias("hits")), "word_hits")
+    listed = written(docs.select(key, words_of(texts).alias("words")).where(F.size("words") > 0), "text_words")
     # Two numbers: the texts that have words, and their words.
-    n, total = hits.groupBy(key).agg(F.sum("hits").alias("words")).agg(F.count(F.lit(1)), F.sum("words")).first()
-    spread = hits.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    n, total = listed.agg(F.count(F.lit(1)), F.sum(F.size("words"))).first()
+    rows = listed.repartition(n // TEXTS_AT_ONCE + 1, key).select(key, F.size("words").alias("length"), F.explode("words").alias("word"))
+    hits = written(rows.groupBy(key, "length", "word").agg(F.count(F.lit(1)).alias("hits")), "word_hits")
+    spread = written(hits.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "word_spread")
+    # The few very common words are joined where their rows lie, so no task gets all rows of one.
+    common = F.broadcast(spread.where(F.col("df") * COMMON_SHARE > n))
+    counted = hits.join(common, "word").unionByName(hits.join(common.select("word"), "word", "left_anti").join(spread, "word"))
     rarity = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     damped = F.col("hits") + SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.lit((total or 0) / max(n, 1)))
-    index = hits.join(spread, "word").select("word", key, "hits", (rarity * F.col("hits") * (SATURATION + 1) / damped).alias("relevance"))
+    index = counted.select("word", key, "hits", (rarity * F.col("hits") * (SATURATION + 1) / damped).alias("relevance"))
     folder = folder or work_dir(docs.sparkSession, "word_index")
     # A very common word is split by key, so it fills several files.
     index.repartitionByRange("word", key).sortWithinPartitions("word", key).write.parquet(folder)
