@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,17 @@ from geotally.llm.frames import with_columns
 SPACES = r"\t-\r \x85\xa0  -     　"
 #: Control characters that str.split() takes for white space and the tokenizer doesn't.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
-#: How printable ASCII in lower case is cut; other text is left to the library.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: How lower-case text of the characters in LATIN is cut; other text is left to the library.
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: Printable ASCII and the letters of Latin-1, whose lower case is the same in every version of Unicode.
+LATIN = re.compile("[ -~À-ÖØ-öø-ÿ]+")
 WORD_END = "</w>"
+#: Stands before the first token of a word; no token has this id.
+NO_TOKEN = (1 << 31) - 1
 #: Distinct words whose encoding a task keeps, about 100 MB in all; then it starts anew.
 KEPT_WORDS = 200_000
+#: Pairs of tokens that a task remembers, each about 100 bytes.
+KEPT_JOINS = 500_000
 TEXTS_AT_ONCE = 500
 
 
@@ -53,8 +61,15 @@ class WordBpe:
         self.ranks = {tuple(m): rank for rank, m in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        self.longest = max(len(t.removesuffix(WORD_END)) for t in self.ids)
-        self.joins: dict[tuple[str, str], bool] = {}
+        self.longest: dict[str, int] = {}  # token length by the token's last three letters, and the word end if it has one
+        for token in self.ids:
+            letters = token.removesuffix(WORD_END)
+            tail = letters[-3:] + token[len(letters) :]
+            self.longest[tail] = max(self.longest.get(tail, 0), len(letters))
+        self.tokens = {i: t for t, i in self.ids.items()}
+        self.lengths = {i: len(t.removesuffix(WORD_END)) for i, t in self.tokens.items()}
+        self.letters = {b: "".join(byte_letters()[x] for x in chr(b).encode()) for b in range(192, 256)}
+        self.joins: dict[int, bool] = {}  # by the ids of both tokens, packed
         self.words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
@@ -74,16 +89,16 @@ class WordBpe:
             letters[-1] += WORD_END
         return self.merged(letters) == ([before, token] if before else [token])
 
-    def last_token(self, path: str, lasts: list[str], end: str = "") -> str:
+    def last_token(self, path: str, lasts: list[int], end: str = "") -> int:
         """The last token of the encoding of ``path + end``; ``lasts`` has those of the shorter prefixes."""
-        ids, joins = self.ids, self.joins
-        for start in range(max(0, len(path) - self.longest), len(path)):
-            token = path[start:] + end
-            if token in ids:
-                pair = lasts[start], token
+        find, joins = self.ids.get, self.joins
+        for start in range(max(0, len(path) - self.longest.get(path[-3:] + end, 2)), len(path)):
+            token = find(path[start:] + end)
+            if token is not None:
+                pair = lasts[start] << 32 | token
                 stands = joins.get(pair)
                 if stands is None:
-                    stands = joins[pair] = self.stands(*pair)
+                    stands = joins[pair] = self.stands(self.tokens[lasts[start]] if start else "", self.tokens[token])
                 if stands:
                     return token
         raise ValueError(f"the vocabulary cannot encode {path!r}")
@@ -95,8 +110,8 @@ class WordBpe:
         a word shares with the one before it is the path down to their common
         node, whose last tokens are still at hand.
         """
-        ids = self.ids
-        before, lasts = "", [""]  # the last token of each prefix of the path
+        lengths = self.lengths
+        before, lasts = "", [NO_TOKEN]  # the last token of each prefix of the path
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word, strict=False):
@@ -107,10 +122,10 @@ class WordBpe:
             for depth in range(len(lasts), len(word)):
                 lasts.append(self.last_token(word[:depth], lasts))
             token = self.last_token(word, lasts, WORD_END)
-            out, at = [ids[token]], len(word) - len(token) + len(WORD_END)
+            out, at = [token], len(word) - lengths[token]
             while at:
-                out.append(ids[lasts[at]])
-                at -= len(lasts[at])
+                out.append(lasts[at])
+                at -= lengths[lasts[at]]
             yield word, struct.pack(f"<{len(out)}I", *out[::-1])
             before = word
 
@@ -120,12 +135,13 @@ class WordBpe:
             self.known.clear()
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        if len(self.joins) > KEPT_WORDS:
+        if len(self.joins) > KEPT_JOINS:
             self.joins.clear()
-        words, pieces = self.words, {}
+        words, pieces, latin = self.words, {}, LATIN.fullmatch
         for chunk in chunks - self.known.keys():
-            if chunk.isascii() and chunk.isprintable():  # these bytes stand for themselves
-                pieces[chunk] = PIECES.findall(chunk.lower())
+            if latin(chunk):
+                found = PIECES.findall(chunk.lower())
+                pieces[chunk] = found if chunk.isascii() else [p.translate(self.letters) for p in found]
             else:
                 # The library's own rules, as letters and case depend on its version of Unicode.
                 pieces[chunk] = [p for p, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
@@ -153,6 +169,12 @@ class WordBpe:
                 yield b"".join(map(self.known.__getitem__, chunks))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(spec: str) -> WordBpe:
+    """The encoder of this Python worker, which keeps what it knows for the tasks that follow."""
+    return WordBpe(spec)
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """A tokenizer's JSON text; by default ``word_bpe_49k.json`` in TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
@@ -169,7 +191,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", keep_text:
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches):
-        bpe = WordBpe(spec.value)
+        bpe = worker_encoder(spec.value)
         for (texts,) in batches:
             yield [pa.array(bpe.encode(texts.to_pylist()), pa.binary())]
 
