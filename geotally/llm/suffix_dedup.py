@@ -30,6 +30,12 @@ ANCHOR = 20
 REMEMBERED = 1_000_000
 #: Groups of anchors for each shuffle partition; a task sorts one group at a time.
 GROUPS = 8
+#: Contexts of one anchor that a task may get together; those of commoner anchors are split up.
+CONTEXTS_TOGETHER = 1000
+#: One context in this many is looked at to find the common anchors.
+LOOKED_AT = 16
+#: Neighbouring windows that stay together when a context is split.
+WINDOWS_TOGETHER = 4
 
 
 def anchored_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -130,6 +136,29 @@ def first_owners(contexts: list[bytes], anchors: np.ndarray, keys: np.ndarray, o
     return context[first], window[first], window[last], least[first]
 
 
+def split_common(sent: DataFrame, length: int) -> DataFrame:
+    """Split the contexts of common anchors, so that their windows spread over many tasks.
+
+    A part holds a few neighbouring windows. Its ``key`` is a hash of the bytes
+    that these share, which are nearly all of a window, where an anchor is only
+    20 bytes. Windows that are equal lie equally far from the anchor, so they
+    are in parts with one key. New columns are ``part_id``, the same for equal
+    parts, and ``at``, where the part starts in its context.
+    """
+    looked_at = sent.where(F.pmod("context_id", F.lit(LOOKED_AT)) == 0).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    common = looked_at.where(F.col("n") * LOOKED_AT > CONTEXTS_TOGETHER).select("key", F.lit(True).alias("common"))
+    parts = F.sequence(F.lit(0), F.lit((length - ANCHOR) // WINDOWS_TOGETHER))
+    sent = sent.join(F.broadcast(common), "key", "left").withColumn("part", F.explode(F.when(F.col("common"), parts).otherwise(F.array(F.lit(-1)))))
+    whole, size = F.col("part") < 0, F.octet_length("context")
+    last = (F.col("anchor") - F.col("part") * WINDOWS_TOGETHER).cast("int")  # where the part's last window starts
+    sent = sent.withColumns({"at": F.when(whole, 0).otherwise(F.greatest(F.lit(0), last - WINDOWS_TOGETHER + 1)), "end": F.when(whole, size).otherwise(F.least(size, last + length))})
+    sent = sent.where(F.col("end") - F.col("at") >= length)
+    sent = sent.withColumn("key", F.when(whole, F.col("key")).otherwise(F.xxhash64("part", F.substring("context", last + 1, F.lit(length - WINDOWS_TOGETHER + 1)))))
+    sent = sent.withColumns({"context": F.when(whole, F.col("context")).otherwise(F.substring("context", F.col("at") + 1, F.col("end") - F.col("at"))), "anchor": F.col("anchor") - F.col("at")})
+    part_id = F.when(whole, F.col("context_id")).otherwise(F.xxhash64("anchor", "context"))
+    return sent.select("context_id", F.col("at").cast("bigint").alias("at"), part_id.alias("part_id"), "owner", "anchor", "key", "context")
+
+
 def _cut(text: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:
     """The text without the spans, the bytes removed and the number of runs."""
     if not len(spans):
@@ -200,15 +229,23 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     def owners_of(table: pa.Table) -> pa.Table:
         # Every task may have sent the same context once; the least owner stands for all.
-        order = np.lexsort((table["owner"].to_numpy(), table["context_id"].to_numpy()))
-        ids = table["context_id"].to_numpy()[order]
-        table = table.take(pa.array(order[np.r_[True, ids[1:] != ids[:-1]]]))
-        ids, owners, anchors, keys = (table[c].to_numpy() for c in ("context_id", "owner", "anchor", "key"))
-        context, first, end, least = first_owners(table["context"].to_pylist(), anchors, keys, owners, length)
-        return pa.table({"context_id": ids[context], "first": first, "end": end + length, "least": least})
-
-    sent = found.where(F.col("context").isNotNull()).select("context_id", "owner", "anchor", "key", "context", F.pmod("key", F.lit(buckets * GROUPS)).alias("bucket"))
-    runs = sent.groupBy("bucket").applyInArrow(owners_of, "context_id long, first long, end long, least long")
+        ids, contexts, at, owners = (table[c].to_numpy() for c in ("part_id", "context_id", "at", "owner"))
+        order = np.lexsort((at, contexts, ids))
+        ids, contexts, at, owners = ids[order], contexts[order], at[order], owners[order]
+        new = np.r_[True, ids[1:] != ids[:-1]]
+        one = table.select(["anchor", "key", "context"]).take(pa.array(order[new]))
+        part, first, end, least = first_owners(one["context"].to_pylist(), one["anchor"].to_numpy(), one["key"].to_numpy(), np.minimum.reduceat(owners, np.flatnonzero(new)), length)
+        # Equal parts may come from several contexts, each of which gets what was found.
+        distinct = new | np.r_[True, (contexts[1:] != contexts[:-1]) | (at[1:] != at[:-1])]
+        asking, contexts, at = (np.cumsum(new) - 1)[distinct], contexts[distinct], at[distinct]
+        begins = np.searchsorted(part, asking)
+        n = np.searchsorted(part, asking, side="right") - begins
+        found = np.arange(n.sum()) + np.repeat(begins - np.cumsum(n) + n, n)
+        at = np.repeat(at, n)
+        return pa.table({"context_id": np.repeat(contexts, n), "first": at + first[found], "end": at + end[found] + length, "least": least[found]})
+
+    sent = split_common(found.where(F.col("context").isNotNull()).select("context_id", "owner", "anchor", "key", "context"), length)
+    runs = sent.withColumn("bucket", F.pmod("key", F.lit(buckets * GROUPS))).groupBy("bucket").applyInArrow(owners_of, "context_id long, first long, end long, least long")
     spans = found.select("owner", "text_id", "start", "context_id").join(runs, "context_id").where("least < owner")
     spans = spans.groupBy("owner", "text_id").agg(F.flatten(F.collect_list(F.array(F.col("start") + F.col("first"), F.col("start") + F.col("end")))).alias("spans"))
     later = docs.select("owner", "text_id", digest, F.octet_length("text").cast("bigint").alias("_n")).distinct().join(firsts.withColumnRenamed("owner", "_first"), ["text_id", "digest"])

@@ -93,6 +93,24 @@ def test_repeated_strings_equal_brute_force(spark, rows):
     assert sorted(repr((a, b, c, bytes(d))) for a, b, c, d in got) == sorted(map(repr, want))
 
 
+def test_strings_at_a_common_anchor_are_spread(spark, monkeypatch):
+    """A line that stands after many different ones: few of its contexts meet in one group, and the result stays exact."""
+    monkeypatch.setattr(suffix_dedup, "CONTEXTS_TOGETHER", 20)
+    monkeypatch.setattr(suffix_dedup, "LOOKED_AT", 1)
+    groups, split = [], suffix_dedup.split_common
+
+    def watched(sent, length):
+        parts = split(sent, length)
+        groups.extend(n for f in (sent, parts) for (n,) in f.groupBy("key").count().agg({"count": "max"}).collect())
+        return parts
+
+    monkeypatch.setattr(suffix_dedup, "split_common", watched)
+    line = "the line that all of these texts have"
+    rows = [(i, f"{words(100 + i // 2, 30)} {line} {words(500 + i // 3, 30)}", "a", "x") for i in range(120)]
+    test_repeated_strings_equal_brute_force(spark, rows)
+    assert groups[1] < groups[0] / 2
+
+
 def test_toxicity_finds_unseen_misspellings():
     common, rng = words(0, 150).split(), random.Random(2)
 
