@@ -9,6 +9,7 @@ vectors with the words it resembles.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -28,6 +29,10 @@ BUCKETS = 1 << 17
 SHARPNESS = 100.0
 #: Distinct words whose weight a task keeps; then it starts anew.
 KEPT_WORDS = 500_000
+#: Counts of words in texts that a training step handles at once.
+BLOCK = 1 << 16
+#: Words whose n-grams are handled at once in training.
+WORDS_AT_ONCE = 1 << 13
 
 
 def grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -82,48 +87,74 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(means + self.bias, -500, 500)))
 
 
-def train(texts: list[str | None], labels: list[int], size: int = 4, steps: int = 80, rate: float = 0.1, min_texts: int = 3, seed: int = 7) -> ToxicityModel:
+def train(texts: Iterable[str | None], labels: Iterable[int], **options) -> ToxicityModel:
+    """Fit a model to texts and their labels, 1 for toxic; see ``train_examples``."""
+    return train_examples(zip(texts, labels, strict=True), **options)
+
+
+def train_examples(examples: Iterable[tuple[str | None, int]], size: int = 4, steps: int = 80, rate: float = 0.1, min_texts: int = 3, seed: int = 7) -> ToxicityModel:
     """Fit n-gram vectors of ``size`` and the softmax over them with Adam on all texts at once.
 
     Words in fewer than ``min_texts`` texts teach nothing that generalises;
     they count in a text's length only. With no texts the score is always one
-    half; with one label it leans to it.
+    half; with one label it leans to it. A text is only held until its words
+    are counted, and every step goes over the counts in blocks, so working
+    memory doesn't grow with the number of texts.
     """
     number: dict[str, int] = {}
-    found, counts, lengths = [], [], []
-    for text in texts:
+    found, counts, distinct, lengths, labels = array("i"), array("i"), array("i"), array("q"), array("d")
+    for text, label in examples:
         bag = Counter(words_of(text))
-        found.append(np.fromiter((number.setdefault(w, len(number)) for w in bag), dtype=np.int32, count=len(bag)))
-        counts.append(np.fromiter(bag.values(), dtype=np.int32, count=len(bag)))
+        found.extend([number.setdefault(w, len(number)) for w in bag])
+        counts.extend(bag.values())
+        distinct.append(len(bag))
         lengths.append(bag.total())
+        labels.append(label)
     if not number:
         return ToxicityModel(np.zeros(BUCKETS), 0.0)
-    text_of = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    share = np.concatenate(counts) / np.array(lengths)[text_of]
-    word_of = np.concatenate(found)
-    common = np.bincount(word_of) >= min(min_texts, len(texts))
+    n, target = len(labels), np.array(labels)
+    ends = np.cumsum(distinct)
+    word_of, times = np.frombuffer(found, np.int32), np.frombuffer(counts, np.int32)
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, len(word_of), BLOCK), side="left"))
+    spans = list(zip(cuts.tolist(), [*cuts[1:].tolist(), n], strict=True))  # texts of each block
+    texts_with = np.zeros(len(number), np.int64)
+    for first, end in spans:
+        texts_with += np.bincount(word_of[ends[first] - distinct[first] : ends[end - 1]], minlength=len(number))
+    common = texts_with >= min(min_texts, n)
     words = [w for w, keep in zip(number, common, strict=True) if keep]
-    keep = common[word_of]
-    text_of, share, word_of = text_of[keep], share[keep], (np.cumsum(common) - 1)[word_of[keep]]
-    del found, counts, number, keep, common  # a large part of the memory that training takes
-    buckets, owners = grams(words)
-    per_word = (1 / np.maximum(np.bincount(owners, minlength=len(words)), 1))
-    target = np.array(labels, dtype=np.float64)
+    place = (np.cumsum(common) - 1).astype(np.int32)
+    blocks = []
+    for first, end in spans:
+        part = slice(ends[first] - distinct[first], ends[end - 1])
+        text = np.repeat(np.arange(end - first, dtype=np.int32), distinct[first:end])
+        keep = common[word_of[part]]
+        share = times[part] / np.array(lengths[first:end])[text]
+        blocks.append((slice(first, end), text[keep], place[word_of[part][keep]], share[keep]))
+    del number, word_of, times, found, counts, texts_with, common, place  # a large part of the memory that training takes
+    pieces = []
+    for first in range(0, len(words), WORDS_AT_ONCE):
+        some = words[first : first + WORDS_AT_ONCE]
+        buckets, owners = grams(some)
+        per_word = 1 / np.maximum(np.bincount(owners, minlength=len(some)), 1)
+        pieces.append((slice(first, first + len(some)), buckets.astype(np.int32), owners.astype(np.int32), per_word))
 
     def down(vectors):  # n-grams to texts
-        out = np.empty((len(texts), vectors.shape[1]))
+        out, word = np.empty((n, vectors.shape[1])), np.empty(len(words))
         for k in range(vectors.shape[1]):
-            word = np.bincount(owners, vectors[buckets, k], minlength=len(words)) * per_word
-            parts = word[word_of]
-            parts *= share
-            out[:, k] = np.bincount(text_of, parts, minlength=len(texts))
+            values = vectors[:, k].copy()
+            for some, buckets, owners, per_word in pieces:
+                word[some] = np.bincount(owners, values[buckets], minlength=len(per_word)) * per_word
+            for rows, text, word_of, share in blocks:
+                out[rows, k] = np.bincount(text, word[word_of] * share, minlength=rows.stop - rows.start)
         return out * SHARPNESS
 
     def up(error):  # the same averages, transposed: an error per text to one per n-gram
-        parts = error[text_of]
-        parts *= share
-        word = np.bincount(word_of, parts, minlength=len(words)) * per_word
-        return np.bincount(buckets, word[owners], minlength=BUCKETS) * SHARPNESS
+        word, out = np.zeros(len(words)), np.zeros(BUCKETS)
+        for rows, text, word_of, share in blocks:
+            np.add.at(word, word_of.astype(np.intp), error[rows][text] * share)
+        for some, buckets, owners, per_word in pieces:
+            np.add.at(out, buckets.astype(np.intp), (word[some] * per_word)[owners])
+        return out * SHARPNESS
 
     rng = np.random.default_rng(seed)
     values = [rng.normal(0, 0.01, (BUCKETS, size)), rng.normal(0, 1, (size, 2)), np.zeros(2)]
@@ -136,7 +167,7 @@ def train(texts: list[str | None], labels: list[int], size: int = 4, steps: int
         chances = np.exp(logits)
         chances /= chances.sum(axis=1, keepdims=True)
         error = chances - np.stack([1 - target, target], axis=1)
-        error /= len(texts)
+        error /= n
         # Two labels: the errors are opposite, so one pass up serves both columns.
         slopes = [np.outer(up(error[:, 1]), softmax[:, 1] - softmax[:, 0]), means.T @ error, error.sum(axis=0)]
         for k, slope in enumerate(slopes):
@@ -156,14 +187,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 10_000) ->
     """Train on at most ``max_texts`` labelled texts outside the held-out fifth.
 
     The texts are picked by a hash of their id, so any order of the rows gives
-    the same ones. Only this bounded sample comes to the driver. Rows without a
+    the same ones. Only this bounded sample comes to the driver, a partition at
+    a time. Rows without a
     label or an id are left out, as are all but one of the rows of an id.
     """
     chosen = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
-    rows = texts.orderBy("doc_id").toPandas()
-    return train(rows["text"].tolist(), rows["toxic"].tolist())
+    rows = texts.orderBy("doc_id").select("text", "toxic").toLocalIterator()
+    return train_examples(rows)
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

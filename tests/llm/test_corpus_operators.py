@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import time
+import tracemalloc
 import urllib.parse
 
 import numpy as np
@@ -126,6 +127,17 @@ def test_toxicity_finds_unseen_misspellings():
     assert scores[40] == scores[41] and 0 < scores[40] < 1
 
 
+def test_toxicity_training_holds_one_text_at_a_time():
+    long_texts = (f"{'word' * 250}{i} " * 1000 for i in range(100))  # 100 MB, made as they are read
+    tracemalloc.start()
+    try:
+        model = toxicity.train(long_texts, [i % 2 for i in range(100)], steps=1, min_texts=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.weights.any() and peak < 60e6
+
+
 def test_secrets_in_nested_layers():
     """All credentials here are made up for the test."""
     inner = base64.b64encode(gzip.compress(b"my password = hunter2222")).decode()
