@@ -60,6 +60,23 @@ def test_near_duplicates_among_long_texts(spark):
     assert {r.doc_id: r.component_id for r in got} == {7: 3, 3: 3, 5: 5, 9: 9}
 
 
+def test_a_shared_passage_is_looked_at_once(spark, monkeypatch):
+    """Two sets that share a passage meet at one of its shingles, not at each."""
+    looked_at = {}
+
+    def counting(df, name, stored=near_duplicates.stored):
+        table = stored(df, name)
+        looked_at[name] = table.count()
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", counting)
+    ends = words(100, 60), words(101, 60)
+    docs = [(2 * i + k, f"{words(110 + i, 30)} {ends[k]}") for i in range(10) for k in range(2)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found) and len(found) == 20
+    assert 0 < looked_at["mixed_postings"] <= 40
+
+
 def test_long_words_with_equal_running_sums_stay_apart(spark):
     """The Thue-Morse word and its complement agree in every polynomial hash modulo 2**64."""
     word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
