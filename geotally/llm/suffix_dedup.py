@@ -246,6 +246,8 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     sent = split_common(found.where(F.col("context").isNotNull()).select("context_id", "owner", "anchor", "key", "context"), length)
     runs = sent.withColumn("bucket", F.pmod("key", F.lit(buckets * GROUPS))).groupBy("bucket").applyInArrow(owners_of, "context_id long, first long, end long, least long")
+    # Written first, so that the contexts' shuffle files are gone when the joins make theirs.
+    runs = stored(runs, "least_owners")
     spans = found.select("owner", "text_id", "start", "context_id").join(runs, "context_id").where("least < owner")
     spans = spans.groupBy("owner", "text_id").agg(F.flatten(F.collect_list(F.array(F.col("start") + F.col("first"), F.col("start") + F.col("end")))).alias("spans"))
     later = docs.select("owner", "text_id", digest, F.octet_length("text").cast("bigint").alias("_n")).distinct().join(firsts.withColumnRenamed("owner", "_first"), ["text_id", "digest"])

@@ -129,6 +129,19 @@ def test_strings_at_a_common_anchor_are_spread(spark, monkeypatch):
     assert groups[1] < groups[0] / 2
 
 
+def test_strings_are_sorted_before_their_documents_are_joined(spark, rows, monkeypatch):
+    """Each step has its own job, so the shuffle files of both are never there together."""
+    plans = {}
+
+    def noting(df, name, stored=suffix_dedup.stored):
+        plans[name] = df._jdf.queryExecution().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(suffix_dedup, "stored", noting)
+    suffix_dedup.drop_repeated_strings(spark.createDataFrame(rows, DOCS))
+    assert "FlatMapGroupsInArrow" not in plans["repeated_spans"]
+
+
 def test_toxicity_finds_unseen_misspellings():
     common, rng = words(0, 150).split(), random.Random(2)
 
