@@ -78,6 +78,24 @@ def test_a_shared_passage_is_looked_at_once(spark, monkeypatch):
     assert 0 < looked_at["mixed_postings"] <= 40
 
 
+def test_small_sets_are_told_apart_by_their_sketches(spark, monkeypatch):
+    """Copies just short of the bound share rare shingles, but don't pass for similar where groups meet."""
+    kept = {}
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, name, stored=near_duplicates.stored: kept.setdefault((name, len(kept)), stored(df, name)))
+    docs = []
+    for i in range(40):
+        text = words(200 + i, 150).split()
+        edited = [f"new{i}x{at}" if at % 28 == 14 else w for at, w in enumerate(text)]  # 5 words, 25 of 146 shingles
+        docs += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(edited))]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found) and len(found) == 80
+    (met,) = [t for (name, _), t in kept.items() if name == "mixed_postings"]
+    x, y = met.alias("x"), met.alias("y")
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")))
+    assert pairs.select("x.node", "y.node").distinct().count() == 40
+    assert pairs.where(near_duplicates._sketches_allow("x", "y", 75)).select("x.node", "y.node").distinct().count() <= 4
+
+
 def test_long_words_with_equal_running_sums_stay_apart(spark):
     """The Thue-Morse word and its complement agree in every polynomial hash modulo 2**64."""
     word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
