@@ -16,7 +16,7 @@ import pickle
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geotally.llm.bpe import byte_letters
-from geotally.llm.frames import stored
+from geotally.llm.frames import free_worker, kept_by_worker, long_rows, stored
 
 #: Texts beyond this many bytes are read in ranges of this size, each by any task.
 RANGE = 1 << 18
@@ -41,6 +41,8 @@ PAIRS_AT_ONCE = 4_000_000
 #: Aligned texts whose links a task looks at together.
 ROWS_AT_ONCE = 500
 PAIR = np.dtype("<i8")
+#: What follows a token in the text of groups: another of its side, the other side, a group, another piece.
+MARKS = np.array([",", "|", ";", "\n"], object)
 
 
 class Tokens(NamedTuple):
@@ -116,6 +118,27 @@ def close(tokens: Tokens) -> Groups:
     return Groups(len(a), len(b), len(groups), ";".join(groups), array("q", links).tobytes())
 
 
+def close_each(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, ends: np.ndarray) -> Iterator[Groups]:
+    """The groups of each of many pieces that follow each other and end at the bytes ``ends``."""
+    edges = np.union1d(a_ends, b_ends)  # one link for each
+    at_a, at_b = np.searchsorted(a_ends, edges), np.searchsorted(b_ends, edges)
+    links = (a[at_a] << 32 | b[at_b]).astype(PAIR).tobytes()
+    closing = edges[a_ends[at_a] == b_ends[at_b]]
+    # A group's tokens side by side: those of the first tokenizer have even numbers.
+    side = np.r_[2 * np.searchsorted(closing, a_ends), 2 * np.searchsorted(closing, b_ends) + 1]
+    order = np.argsort(side, kind="stable")
+    side, ids = side[order], np.r_[a, b][order]
+    last = np.isin(closing, ends)[side // 2]
+    mark = np.where(side == np.r_[side[1:], -1], 0, np.where(side % 2 == 0, 1, np.where(last, 3, 2)))
+    written = [""] * (2 * len(ids))
+    written[::2], written[1::2] = map(str, ids.tolist()), MARKS[mark].tolist()
+    texts = "".join(written).split("\n")[:-1]
+    n_a, n_b, n_groups = (np.diff(np.searchsorted(x, ends, "right"), prepend=0).tolist() for x in (a_ends, b_ends, closing))
+    to = (np.searchsorted(edges, ends, "right") * PAIR.itemsize).tolist()
+    for counts, text, start, end in zip(zip(n_a, n_b, n_groups, strict=True), texts, [0, *to[:-1]], to, strict=True):
+        yield Groups(*counts, text, links[start:end])
+
+
 def fragment(tokens: Tokens) -> Fragment:
     """The fragment of all tokens that end in a byte range."""
     both = set(tokens.a_ends) & set(tokens.b_ends)
@@ -169,7 +192,12 @@ class Aligner:
         self.space = self.b.piece_to_id("▁")
         blanks = " " * (not any(re.search("[^▁]▁", p) for p in pieces)) + "\n" * (not any("\n" in p for p in pieces))
         self.cut = re.compile(rf"(?<=\S)(?=[{blanks}]\S)" if blanks else "(?!)")
-        self.known: dict[str, Groups | None] = {}
+        self.word = re.compile(rf"[{blanks}]\S+" if blanks else "(?!)")
+        self.a_sizes = np.zeros(max(self.a_bytes, default=0) + 1, np.int64)
+        self.a_sizes[list(self.a_lengths)] = list(self.a_lengths.values())
+        self.b_sizes = np.array(self.b_lengths)
+        self.known: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
         self.held = 0
 
     def tokens(self, pieces: list[str], start: int = 0) -> Iterator[Tokens | None]:
@@ -188,16 +216,49 @@ class Aligner:
             else:
                 yield None
 
+    def words(self, pieces: list[str]) -> Iterator[Groups | None]:
+        """The groups of pieces that are a blank and a word each.
+
+        Such pieces may follow each other in a text, so the first tokenizer
+        reads them as one text, which takes less time than as many short ones.
+        """
+        found, b_bytes = [], self.b_bytes.__getitem__
+        for piece, b in zip(pieces, self.b.encode([p.removeprefix(" ") for p in pieces], num_threads=1), strict=True):
+            if piece[0] != " ":
+                b = b[1:] if b[:1] == [self.space] else []
+            found.append(b if b"".join(map(b_bytes, b)) == piece.encode() else None)
+        spelled = [p for p, b in zip(pieces, found, strict=True) if b]
+        if not spelled:
+            yield from found
+            return
+        text = "".join(spelled)
+        ids = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        b = np.fromiter(chain.from_iterable(filter(None, found)), np.int64)
+        a, ends = np.array(ids, np.int64), np.cumsum([len(p.encode()) for p in spelled])
+        a_ends = np.cumsum(self.a_sizes[a])
+        if b"".join(map(self.a_bytes.__getitem__, ids)) == text.encode() and np.isin(ends, a_ends).all():
+            groups = close_each(a, a_ends, b, np.cumsum(self.b_sizes[b]), ends)
+            yield from (b and next(groups) for b in found)
+        else:
+            yield from (tokens and close(tokens) for tokens in self.tokens(pieces))
+
     def learn(self, pieces: set[str]) -> None:
         """Align pieces that aren't known yet."""
-        if self.held > MEMORY:
-            self.known.clear()
-            self.held = 0
-        new = list(pieces - self.known.keys())
-        for piece, tokens in zip(new, self.tokens(new), strict=True):
-            groups = close(tokens) if tokens else None
-            self.known[piece] = groups and tuple(groups)  # plain tuples of plain values cost the garbage collector nothing
-            self.held += 500 + 2 * len(piece) + (len(groups.text) + len(groups.links) if groups else 0)
+        if self.held > MEMORY // 2:  # usual pieces are met again and come over
+            self.older, self.known, self.held = self.known, {}, 0
+        new = pieces - self.known.keys()
+        for piece in new & self.older.keys():
+            self._remember(piece, self.older[piece])
+        new -= self.known.keys()
+        words = list(filter(self.word.fullmatch, new))
+        others = list(new.difference(words))
+        closed = (tokens and close(tokens) for tokens in self.tokens(others))
+        for piece, groups in chain(zip(words, self.words(words), strict=True), zip(others, closed, strict=True)):
+            self._remember(piece, groups and tuple(groups))  # plain tuples of plain values cost the garbage collector nothing
+
+    def _remember(self, piece: str, groups: tuple | None) -> None:
+        self.known[piece] = groups
+        self.held += 500 + 2 * len(piece) + (len(groups[3]) + len(groups[4]) if groups else 0)
 
     def align(self, texts: Iterable[str]) -> Iterator[Groups | None]:
         """The groups of whole texts; None if a tokenizer doesn't spell the text."""
@@ -252,15 +313,9 @@ class Aligner:
         return out
 
 
-_ALIGNERS: dict[str, Aligner] = {}
-
-
 def worker_aligner(version: str, tokenizers: Broadcast) -> Aligner:
     """The aligner of this Python worker, which keeps what it knows for the tasks that follow."""
-    if version not in _ALIGNERS:
-        _ALIGNERS.clear()
-        _ALIGNERS[version] = Aligner(*tokenizers.value)
-    return _ALIGNERS[version]
+    return kept_by_worker(version, lambda: Aligner(*tokenizers.value))
 
 
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, links binary"
@@ -330,7 +385,7 @@ def align_tokens(docs: DataFrame, first: str, second: bytes, text: str = "text")
     """
     new = T.StructType.fromDDL(ALIGNED)
     others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in {text.lower(), *new.names}]
-    rows = docs.select(F.struct(*others, F.lit(0).alias("_filler")).alias("doc"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    rows = long_rows(docs).select(F.struct(*others, F.lit(0).alias("_filler")).alias("doc"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     schema = T.StructType([rows.schema["doc"], *new])
     tokenizers = docs.sparkSession.sparkContext.broadcast((first, second))
     version = hashlib.sha256(first.encode() + second).hexdigest()
@@ -363,10 +418,10 @@ def link_strengths(aligned: DataFrame) -> DataFrame:
     the number of a text's links, ``count_sum`` the sum of their counts, and
     ``n_best`` the number of those whose count is the highest of their second id.
     """
-    aligned = stored(aligned, "aligned_tokens")
+    aligned = long_rows(stored(aligned, "aligned_tokens"))
 
     def count(batches):
-        _ALIGNERS.clear()  # this worker may hold one from the stage before
+        free_worker()
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 pairs, n = np.unique(_unpacked(batch["links"].slice(at, ROWS_AT_ONCE))[0], return_counts=True)
@@ -391,6 +446,7 @@ def _add_counts(aligned: DataFrame, table: pa.Table) -> DataFrame:
     names = aligned.columns
 
     def add(batches):
+        free_worker()
         pairs, counts, is_best = shared.value
         for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             asked, edges = _unpacked(batch["links"])

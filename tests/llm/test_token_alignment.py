@@ -101,3 +101,24 @@ def test_long_texts_are_read_by_ranges(spark, files, monkeypatch):
 def test_empty_table(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ta.link_strengths(ta.align_tokens(docs, *files)).collect() == []
+
+
+def test_words_together_align_as_each_alone(aligner, monkeypatch):
+    """Also when a tokenizer doesn't spell one of them, and when known ones are forgotten meanwhile."""
+    rng = random.Random(5)
+    pieces = [rng.choice(" \n") + "".join(rng.choices("abcdeé▁ﬁ日.,'$0123", k=rng.randint(1, 12))) for _ in range(800)]
+    alone = [tokens and ta.close(tokens) for tokens in aligner.tokens(pieces)]
+    assert None in alone
+    assert list(aligner.words(pieces)) == alone
+    monkeypatch.setattr(ta, "MEMORY", 20_000)
+    for at in range(0, 800, 10):
+        known = pieces[:5] + pieces[at : at + 10]
+        aligner.learn(set(known))
+        assert [aligner.known[p] for p in known] == alone[:5] + alone[at : at + 10]
+        assert len(aligner.known) + len(aligner.older) < 100
+
+
+def test_texts_reach_python_in_small_batches(spark, files):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    ta.link_strengths(ta.align_tokens(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), *files)).collect()
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1000
