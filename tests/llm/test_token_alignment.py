@@ -103,8 +103,9 @@ def test_empty_table(spark, files):
     assert ta.link_strengths(ta.align_tokens(docs, *files)).collect() == []
 
 
-def test_words_together_align_as_each_alone(aligner, monkeypatch):
+def test_words_together_align_as_each_alone(files, monkeypatch):
     """Also when a tokenizer doesn't spell one of them, and when known ones are forgotten meanwhile."""
+    aligner = ta.Aligner(*files)
     rng = random.Random(5)
     pieces = [rng.choice(" \n") + "".join(rng.choices("abcdeé▁ﬁ日.,'$0123", k=rng.randint(1, 12))) for _ in range(800)]
     alone = [tokens and ta.close(tokens) for tokens in aligner.tokens(pieces)]
